@@ -91,7 +91,7 @@ def format_timestamp(ts: Column) -> Column:
     """Render a whole-second timestamp as ``YYYY-MM-DD HH:MM:SS``.
 
     Built from the date parts, so no time-zone rule can shift the value."""
-    return F.format_string(
+    return F.when(ts.isNotNull(), F.format_string(
         "%04d-%02d-%02d %02d:%02d:%02d",
         F.year(ts),
         F.month(ts),
@@ -99,4 +99,4 @@ def format_timestamp(ts: Column) -> Column:
         F.hour(ts),
         F.minute(ts),
         F.second(ts),
-    )
+    ))

@@ -148,3 +148,37 @@ def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def shared_names_after_merge(
+    dims: DataFrame, departments: DataFrame, jobs: DataFrame
+) -> DataFrame:
+    """Names held by two or more ids once a dimension file is merged into its table.
+
+    ``dims`` are typed dimension records (``file_id, feed, record_no, id,
+    name``).  Files with an invalid id are skipped, as their load fails
+    earlier.  Each file's last record per id overwrites the stored name of
+    that id.  Only names that appear in the file can become shared, since
+    the stored names are unique, so the stored table is joined on those
+    names alone rather than copied per file.
+    """
+    from talentflow.operators.cleaning import latest_dimension_per_file
+
+    bad_files = dims.where(F.col("id").isNull()).select("file_id").distinct()
+    file_rows = latest_dimension_per_file(dims.join(bad_files, "file_id", "left_anti"))
+    stored = departments.select(
+        F.lit("departments").alias("feed"), "id", F.col("department").alias("name")
+    ).unionByName(jobs.select(F.lit("jobs").alias("feed"), "id", F.col("job").alias("name")))
+    names = file_rows.select("file_id", "feed", "name").distinct()
+    stored_holders = (
+        names.join(stored, ["feed", "name"])
+        .join(file_rows.select("file_id", "feed", "id"), ["file_id", "feed", "id"], "left_anti")
+    )
+    holders = file_rows.select("file_id", "feed", "name", "id").unionByName(
+        stored_holders.select("file_id", "feed", "name", "id")
+    )
+    return (
+        holders.groupBy("file_id", "feed", "name")
+        .agg(F.array_sort(F.collect_set("id")).alias("ids"))
+        .where(F.size("ids") > 1)
+    )
