@@ -142,3 +142,52 @@ def running_count(
         .withColumn(name, F.col("_local_n") + F.coalesce(F.col("_offset"), F.lit(0)))
         .drop("_local_n", "_offset")
     )
+
+
+def previous_value(
+    df: DataFrame,
+    part: list[str],
+    order: str,
+    value: str,
+    name: str,
+    chunk_size: int = DEFAULT_CHUNK,
+) -> DataFrame:
+    """Add ``name``: ``value`` of the nearest earlier row (by ``order``) of the same ``part``.
+
+    Chunked like :func:`entry_states`, so a key with a very long history is
+    scanned by many tasks: the last value within each chunk, the last value
+    of the earlier chunks, and the nearer of the two.
+    """
+    chunked = with_chunk(df, order, chunk_size)
+    cpart = [*part, CHUNK]
+    tagged = F.struct(F.col(order).alias("o"), F.col(value).alias("v"))
+    w_local = Window.partitionBy(*cpart).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = chunked.withColumn("_prev_local", F.max(tagged).over(w_local))
+    chunk_last = chunked.groupBy(*cpart).agg(F.max(tagged).alias("_chunk_last"))
+    w_chunks = Window.partitionBy(*part).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunk_last.select(*cpart, F.max("_chunk_last").over(w_chunks).alias("_prev_chunks"))
+    return (
+        local.join(offsets, cpart, "left")
+        .withColumn(name, F.greatest(F.col("_prev_local"), F.col("_prev_chunks"))["v"])
+        .withColumn(f"{name}_found", F.greatest(F.col("_prev_local"), F.col("_prev_chunks")).isNotNull())
+        .drop("_prev_local", "_prev_chunks", CHUNK)
+    )
+
+
+def dense_sequence(df: DataFrame, order: list[str], name: str, partitions: int = 64) -> DataFrame:
+    """Add ``name``: 1, 2, ... in ``order``, numbered without a single-task sort.
+
+    Rows are range-partitioned by ``order``; each range is numbered by its
+    own window, and the row counts of the earlier ranges are added.
+    """
+    ranged = df.repartitionByRange(partitions, *order).withColumn("_range", F.spark_partition_id())
+    w_local = Window.partitionBy("_range").orderBy(*order)
+    local = ranged.withColumn("_local_seq", F.row_number().over(w_local))
+    counts = local.groupBy("_range").agg(F.max("_local_seq").alias("_n"))
+    w_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(w_ranges), F.lit(0)).alias("_offset"))
+    return (
+        local.join(offsets, "_range")
+        .withColumn(name, (F.col("_local_seq") + F.col("_offset")).cast("bigint"))
+        .drop("_range", "_local_seq", "_offset")
+    )

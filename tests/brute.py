@@ -196,3 +196,84 @@ def feed_outputs(files_rows, lines_rows, stored_hire_ids):
             latest[key] = r
     out["latest"] = latest
     return out
+
+
+def sequential_load(files_rows, lines_rows, departments, jobs, hires):
+    """Apply uploads one at a time, as the loader is specified.
+
+    ``files_rows``: (file_id, upload_id, form_field, received_at);
+    ``departments``/``jobs``: {id: name}; ``hires``: {id: (name, ts, dept, job)}.
+    """
+    out = feed_outputs([(f, u, ff) for f, u, ff, _ in files_rows], lines_rows, set(hires))
+    status = out["status"]
+    uploads = {}
+    for f, u, ff, at in files_rows:
+        uploads.setdefault(u, {"at": at, "files": []})
+        uploads[u]["at"] = min(uploads[u]["at"], at)
+        uploads[u]["files"].append((f, ff))
+    order = sorted(uploads, key=lambda u: (uploads[u]["at"], u))
+    dims_by_file, hires_by_file, records_by_file_ = {}, {}, {}
+    for d in out["dims"]:
+        records_by_file_.setdefault(d["file_id"], []).append(d)
+    for h in out["hires"]:
+        records_by_file_.setdefault(h["file_id"], []).append(h)
+    state = {"departments": dict(departments), "jobs": dict(jobs)}
+    hire_state = dict(hires)
+    outcomes, metrics, renames = [], [], []
+    for seq, u in enumerate(order, start=1):
+        by_form = {}
+        for f, ff in uploads[u]["files"]:
+            by_form.setdefault(ff, []).append(f)
+        reason = None
+        forms = ("file_departments", "file_jobs", "file_hired_employees")
+        if any(len(by_form.get(ff, [])) != 1 for ff in forms):
+            reason = "missing_file"
+        elif any(status[by_form[ff][0]][3] != "ok" for ff in forms):
+            reason = "bad_file"
+        else:
+            dim_files = {"departments": by_form["file_departments"][0], "jobs": by_form["file_jobs"][0]}
+            recs = {k: [r for r in records_by_file_.get(f, []) if not r["empty"]] for k, f in dim_files.items()}
+            if any(r["id"] is None for k in recs for r in recs[k]):
+                reason = "bad_dimension_id"
+            else:
+                new_state = {}
+                for k in recs:
+                    merged = dict(state[k])
+                    for r in sorted(recs[k], key=lambda r: r["record_no"]):
+                        merged[r["id"]] = r["name"]
+                    new_state[k] = merged
+                    if len(set(merged.values())) != len(merged):
+                        reason = "duplicate_name"
+        outcomes.append((u, uploads[u]["at"], seq, "applied" if reason is None else "refused", reason))
+        if reason is not None:
+            continue
+        for k, f in (("departments", by_form["file_departments"][0]), ("jobs", by_form["file_jobs"][0])):
+            rs = records_by_file_.get(f, [])
+            kept = {}
+            for r in rs:
+                if not r["empty"]:
+                    kept[r["id"]] = r["name"]
+            ins = sum(1 for i in kept if i not in state[k])
+            for i, n in kept.items():
+                if i in state[k] and state[k][i] != n:
+                    renames.append((u, seq, k, i, state[k][i], n))
+            metrics.append((u, seq, k, len(rs), sum(r["empty"] for r in rs), 0, ins, len(kept) - ins))
+            state[k] = new_state[k]
+        f = by_form["file_hired_employees"][0]
+        rs = records_by_file_.get(f, [])
+        kept = {}
+        for r in sorted(rs, key=lambda r: r["record_no"]):
+            if not r["empty"] and r["reject_reason"] is None:
+                kept[r["id"]] = (r["name"], r["hire_datetime"], r["department_id"], r["job_id"])
+        ins = sum(1 for i in kept if i not in hire_state)
+        rej = sum(1 for r in rs if not r["empty"] and r["reject_reason"] is not None)
+        metrics.append((u, seq, "hired_employees", len(rs), sum(r["empty"] for r in rs), rej, ins, len(kept) - ins))
+        hire_state.update(kept)
+    return {
+        "outcomes": outcomes,
+        "departments": state["departments"],
+        "jobs": state["jobs"],
+        "hires": hire_state,
+        "metrics": metrics,
+        "renames": renames,
+    }
