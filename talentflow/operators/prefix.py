@@ -64,71 +64,78 @@ def _compose(
     return out.withColumn(f"{prefix}_entry", entry)
 
 
-def entry_states(
+def line_scan(
     df: DataFrame,
     part: list[str],
     order: str,
-    toggle: str,
-    is_const: str,
-    const_value: str,
-    chunk_size: int = DEFAULT_CHUNK,
+    from_out: str,
+    from_in: str,
+    blank: str,
 ) -> DataFrame:
-    """Add ``entry_state``: the boolean state entering each row of each sequence.
-
-    Each sequence (rows sharing ``part``) starts in state false; each row
-    applies identity, toggle or a constant (see :func:`_compose`).  The scan is
-    chunked: rows are composed within their chunk from an unknown start, chunks
-    are summarised as functions of the same kind, composed per sequence, and
-    each chunk's true entry state is joined back.
-
-    ``df`` must carry the chunk column from :func:`with_chunk`.
+    """Quote state and record number of every line, scanned in order per ``part``.
+
+    Each line maps the "inside quotes" state through a function given by
+    ``from_out`` (state after the line when entered outside quotes) and
+    ``from_in`` (when entered inside).  A line starts a record when entered
+    outside quotes and not ``blank``.  Adds ``entry_state``, ``exit_state`` and
+    ``record_no`` (records started up to and including the line).
+
+    One window pass per chunk computes every value under both possible chunk
+    entry states; the short sequence of chunk summaries is then scanned per
+    ``part`` to find each chunk's true entry state and record offset, and the
+    matching values are picked after one join.  No task ever holds more than
+    one chunk of lines.  ``df`` must carry the chunk column from
+    :func:`with_chunk`.
     """
     cpart = [*part, CHUNK]
-    local = _compose(
-        df, cpart, order, F.col(toggle), F.col(is_const), F.col(const_value), F.lit(False), "l"
+    toggle = F.col(from_out) & ~F.col(from_in)
+    is_const = F.col(from_out) == F.col(from_in)
+    local = _compose(df, cpart, order, toggle, is_const, F.col(from_out), F.lit(False), "h0")
+    local = local.withColumn(
+        "h1_entry",
+        F.when(F.max("h0_k").over(_excl(cpart, order)).isNull(), ~F.col("h0_entry")).otherwise(
+            F.col("h0_entry")
+        ),
     )
-    # Chunk summary: the function the whole chunk applies to its entry state.
-    w_last = Window.partitionBy(*cpart).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    last_const = F.max(F.col("l_k")).over(w_last)
-    local = local.withColumn("l_last", last_const)
+    w_incl = Window.partitionBy(*cpart).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    for h in ("h0", "h1"):
+        local = local.withColumn(
+            f"{h}_exit", F.when(F.col(f"{h}_entry"), F.col(from_in)).otherwise(F.col(from_out))
+        ).withColumn(
+            f"{h}_starts", (~F.col(f"{h}_entry") & ~F.col(blank)).cast("long")
+        ).withColumn(f"{h}_n", F.sum(f"{h}_starts").over(w_incl))
     summary = local.groupBy(*cpart).agg(
-        F.max_by(F.col("l_p"), F.col(order)).alias("c_p"),
-        F.max_by(F.col("l_last"), F.col(order)).alias("c_last"),
-    )
-    summary = summary.select(
-        *cpart,
-        (F.col("c_last").isNull() & F.col("c_p")).alias("c_toggle"),
-        F.col("c_last").isNotNull().alias("c_const"),
-        F.coalesce(_xor(F.col("c_last")["k"], F.col("c_p")), F.lit(False)).alias("c_value"),
+        *[F.max_by(F.col(f"{h}_exit"), F.col(order)).alias(f"{h}_exit") for h in ("h0", "h1")],
+        *[F.sum(f"{h}_starts").alias(f"{h}_total") for h in ("h0", "h1")],
     )
-    chunk_entry = _compose(
-        summary,
-        list(part),
-        CHUNK,
-        F.col("c_toggle"),
-        F.col("c_const"),
-        F.col("c_value"),
-        F.lit(False),
-        "c",
-    ).select(*cpart, F.col("c_entry"))
-    joined = local.join(chunk_entry, cpart, "left")
-    w_excl = Window.partitionBy(*cpart).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    last_key = F.max(F.col("l_k")).over(w_excl)["k"]
-    p_excl = _xor(F.col("l_p"), F.col(toggle))
-    entry = F.when(last_key.isNotNull(), _xor(last_key, p_excl)).otherwise(
-        _xor(F.coalesce(F.col("c_entry"), F.lit(False)), p_excl)
+    chunk_toggle = F.col("h0_exit") & ~F.col("h1_exit")
+    chunk_const = F.col("h0_exit") == F.col("h1_exit")
+    chunks = _compose(summary, list(part), CHUNK, chunk_toggle, chunk_const, F.col("h0_exit"), F.lit(False), "c")
+    chunk_starts = F.when(F.col("c_entry"), F.col("h1_total")).otherwise(F.col("h0_total"))
+    w_chunks = Window.partitionBy(*part).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("c_offset", F.coalesce(F.sum(chunk_starts).over(w_chunks), F.lit(0))).select(
+        *cpart, "c_entry", "c_offset"
     )
-    return joined.withColumn("entry_state", entry).drop(
-        "l_p", "l_k", "l_entry", "l_last", "c_entry"
+    joined = local.join(chunks, cpart, "left")
+    pick = F.col("c_entry")
+    return joined.select(
+        *df.columns,
+        F.when(pick, F.col("h1_entry")).otherwise(F.col("h0_entry")).alias("entry_state"),
+        F.when(pick, F.col("h1_exit")).otherwise(F.col("h0_exit")).alias("exit_state"),
+        (F.col("c_offset") + F.when(pick, F.col("h1_n")).otherwise(F.col("h0_n"))).alias("record_no"),
     )
 
 
+def _excl(part: list[str], order: str):
+    return Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def running_count(
     df: DataFrame, part: list[str], order: str, flag: str, name: str
 ) -> DataFrame:
     """Add ``name``: how many rows up to and including this one have ``flag``.
 
-    Chunked like :func:`entry_states`: a running count inside each chunk plus
+    Chunked like :func:`line_scan`: a running count inside each chunk plus
     the total of the earlier chunks of the same sequence.
     """
     cpart = [*part, CHUNK]
@@ -154,7 +161,7 @@ def previous_value(
 ) -> DataFrame:
     """Add ``name``: ``value`` of the nearest earlier row (by ``order``) of the same ``part``.
 
-    Chunked like :func:`entry_states`, so a key with a very long history is
+    Chunked like :func:`line_scan`, so a key with a very long history is
     scanned by many tasks: the last value within each chunk, the last value
     of the earlier chunks, and the nearer of the two.
     """

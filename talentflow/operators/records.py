@@ -20,6 +20,7 @@ lines are grouped to join their lines.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,27 +80,18 @@ def file_decodable(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_id").agg(F.bool_and("valid").alias("decodable"))
 
 
-def quote_states(lines: DataFrame, chunk_size: int = prefix.DEFAULT_CHUNK) -> DataFrame:
-    """Add ``entry_state`` (line starts inside a quoted field) and ``exit_state``."""
+def quote_states(lines: DataFrame) -> DataFrame:
+    """Add ``entry_state`` (line starts inside a quoted field), ``exit_state`` and ``record_no``."""
     text = F.col("text")
-    from_out = text.rlike(_ENDS_OPEN_FROM_OUTSIDE)
-    from_in = text.rlike(_STAYS_OPEN) | text.rlike(_REOPENS)
     classified = lines.withColumns(
         {
-            "_from_out": from_out,
-            "_from_in": from_in,
-        }
-    ).withColumns(
-        {
-            "_toggle": F.col("_from_out") & ~F.col("_from_in"),
-            "_const": F.col("_from_out") == F.col("_from_in"),
+            "_from_out": text.rlike(_ENDS_OPEN_FROM_OUTSIDE),
+            "_from_in": text.rlike(_STAYS_OPEN) | text.rlike(_REOPENS),
+            "_blank": text == F.lit(""),
         }
     )
-    states = prefix.entry_states(
-        classified, ["file_id"], "line_no", "_toggle", "_const", "_from_out", chunk_size
-    )
-    exit_state = F.when(F.col("entry_state"), F.col("_from_in")).otherwise(F.col("_from_out"))
-    return states.withColumn("exit_state", exit_state).drop("_from_out", "_from_in", "_toggle", "_const")
+    states = prefix.line_scan(classified, ["file_id"], "line_no", "_from_out", "_from_in", "_blank")
+    return states.drop("_from_out", "_from_in")
 
 
 def split_fields(record_text):
@@ -114,37 +106,26 @@ def split_fields(record_text):
     return F.transform(raw_fields, unquote)
 
 
-def feed_records(feed_lines: DataFrame, chunk_size: int = prefix.DEFAULT_CHUNK) -> DataFrame:
-    """Records of every decodable file.
-
-    Columns ``file_id, line_no`` (first physical line), ``record_no`` (1-based
-    within the file), ``fields`` and ``n_fields``.
-    """
-    lines = decoded_lines(distinct_lines(feed_lines, chunk_size))
-    good = file_decodable(lines).where("decodable").select("file_id")
-    lines = lines.join(good, "file_id", "left_semi")
-    states = quote_states(lines, chunk_size)
-    starts = states.withColumn(
-        "_starts", ~F.col("entry_state") & (F.col("text") != F.lit(""))
-    ).withColumn("_continues", F.col("entry_state"))
-    numbered = prefix.running_count(starts, ["file_id"], "line_no", "_starts", "record_no")
-    numbered = numbered.where(F.col("_starts") | F.col("_continues"))
-
-    single = numbered.where(F.col("_starts") & ~F.col("exit_state")).select(
-        "file_id", "line_no", "record_no", F.col("text").alias("record")
-    )
-    multi_parts = numbered.where(~(F.col("_starts") & ~F.col("exit_state")))
-    multi = multi_parts.groupBy("file_id", "record_no").agg(
-        F.min("line_no").alias("line_no"),
-        F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"),
-    )
-    multi = multi.select(
-        "file_id",
-        "line_no",
-        "record_no",
-        F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("record"),
+def _assemble(states: DataFrame, bad: DataFrame) -> DataFrame:
+    starts = ~F.col("entry_state") & ~F.col("_blank")
+    kept = states.where(starts | F.col("entry_state"))
+    one_line = starts & ~F.col("exit_state")
+    single = kept.where(one_line).select("file_id", "line_no", "record_no", F.col("text").alias("record"))
+    multi = (
+        kept.where(~one_line)
+        .groupBy("file_id", "record_no")
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"),
+        )
+        .select(
+            "file_id",
+            "line_no",
+            "record_no",
+            F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("record"),
+        )
     )
-    records = single.unionByName(multi)
+    records = single.unionByName(multi).join(bad, "file_id", "left_anti")
     fields = split_fields(F.col("record"))
     return records.select(
         "file_id",
@@ -152,3 +133,41 @@ def feed_records(feed_lines: DataFrame, chunk_size: int = prefix.DEFAULT_CHUNK)
         "record_no",
         fields.alias("fields"),
     ).withColumn("n_fields", F.size("fields"))
+
+
+def _scanned(feed_lines: DataFrame, chunk_size: int) -> tuple[DataFrame, DataFrame]:
+    lines = decoded_lines(distinct_lines(feed_lines, chunk_size))
+    bad = file_decodable(lines).where(~F.col("decodable")).select("file_id")
+    return quote_states(lines), bad
+
+
+def feed_records(feed_lines: DataFrame, chunk_size: int = prefix.DEFAULT_CHUNK) -> DataFrame:
+    """Records of every decodable file.
+
+    Columns ``file_id, line_no`` (first physical line), ``record_no`` (1-based
+    within the file), ``fields`` and ``n_fields``.  Lines of files that turn
+    out not to be UTF-8 are scanned like the rest and their records dropped
+    at the end against the (small) set of such files, so the scan keeps the
+    (file, chunk) partitioning of the lines throughout.  Single-line records
+    need no grouping; only records that span lines are grouped to join them.
+    """
+    states, bad = _scanned(feed_lines, chunk_size)
+    return _assemble(states, bad)
+
+
+def materialized_records(
+    feed_lines: DataFrame, chunk_size: int = prefix.DEFAULT_CHUNK
+) -> DataFrame:
+    """:func:`feed_records`, checkpointed to the shared checkpoint folder.
+
+    The per-line scan feeds several branches (chunk summaries, single-line
+    and multi-line records), so it is persisted while the records are
+    written, then released.  The checkpoint cuts the lineage: later jobs and
+    retries after a lost executor start from the written records.
+    """
+    states, bad = _scanned(feed_lines, chunk_size)
+    states = states.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _assemble(states, bad).checkpoint(eager=True)
+    finally:
+        states.unpersist()

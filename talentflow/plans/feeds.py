@@ -47,11 +47,10 @@ class Feeds:
     @cached_property
     def records(self) -> DataFrame:
         """``file_id, line_no, record_no, fields, n_fields`` of every decodable file."""
-        out = records.feed_records(self.lines, self.chunk_size)
-        if self.checkpoint:
-            ensure_checkpoint_dir(self.spark)
-            out = out.checkpoint(eager=True)
-        return out
+        if not self.checkpoint:
+            return records.feed_records(self.lines, self.chunk_size)
+        ensure_checkpoint_dir(self.spark)
+        return records.materialized_records(self.lines, self.chunk_size)
 
     @cached_property
     def status(self) -> DataFrame:
