@@ -50,13 +50,15 @@ def null_if_token(field: Column) -> Column:
 
 def parse_feed_id(text: Column) -> Column:
     """Parse an id: trim ASCII spaces, accept ``[+-]digits[.digits]``, truncate
-    toward zero; null when the text does not match or does not fit 64 bits."""
+    toward zero; null when the text does not match or does not fit 64 bits.
+
+    One pattern match validates the text; the integer part before the point
+    is then cast, which also rejects values outside 64 bits.
+    """
     trimmed = F.btrim(text, F.lit(" "))
-    sign = F.regexp_extract(trimmed, _ID_PATTERN, 1)
-    digits = F.regexp_extract(trimmed, _ID_PATTERN, 2)
     return F.when(
         trimmed.rlike(_ID_PATTERN),
-        F.concat(sign, digits).try_cast("bigint"),
+        F.substring_index(trimmed, ".", 1).try_cast("bigint"),
     )
 
 
@@ -67,15 +69,15 @@ def parse_feed_timestamp(text: Column) -> Column:
     a lower-case ``t`` and ``z``.  Year 0000, impossible dates, hour 24, minute
     or second 60, fractions, offsets and surrounding spaces give null.  The
     value never depends on the session time zone.
+
+    One pattern match validates the shape; the six numbers are then split
+    out on the separators and a real calendar date is left to
+    ``try_make_timestamp_ntz``.
     """
-    part = [F.regexp_extract(text, _TIMESTAMP_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    year, month, day, hour, minute, second = part
-    in_range = (
-        (year > 0)
-        & hour.between(0, 23)
-        & minute.between(0, 59)
-        & second.between(0, 59)
-    )
+    body = F.substring(text, F.lit(1), F.length(text) - 1)
+    parts = F.split(body, "[-:Tt]")
+    year, month, day, hour, minute, second = [F.get(parts, i).try_cast("int") for i in range(6)]
+    in_range = (year > 0) & (hour <= 23) & (minute <= 59) & (second <= 59)
     return F.when(
         text.rlike(_TIMESTAMP_PATTERN) & in_range,
         F.try_make_timestamp_ntz(year, month, day, hour, minute, second),

@@ -155,19 +155,19 @@ def feed_records(feed_lines: DataFrame, chunk_size: int = prefix.DEFAULT_CHUNK)
     return _assemble(states, bad)
 
 
-def materialized_records(
-    feed_lines: DataFrame, chunk_size: int = prefix.DEFAULT_CHUNK
-) -> DataFrame:
-    """:func:`feed_records`, checkpointed to the shared checkpoint folder.
+def write_records(feed_lines: DataFrame, path: str, chunk_size: int = prefix.DEFAULT_CHUNK) -> DataFrame:
+    """Write :func:`feed_records` as a Parquet table at ``path`` and read it back.
 
     The per-line scan feeds several branches (chunk summaries, single-line
     and multi-line records), so it is persisted while the records are
-    written, then released.  The checkpoint cuts the lineage: later jobs and
-    retries after a lost executor start from the written records.
+    written, then released.  The written table cuts the lineage: later jobs
+    and retries after a lost executor start from the records, and they read
+    only the columns they need.
     """
     states, bad = _scanned(feed_lines, chunk_size)
     states = states.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _assemble(states, bad).checkpoint(eager=True)
+        _assemble(states, bad).write.mode("errorifexists").parquet(path)
     finally:
         states.unpersist()
+    return feed_lines.sparkSession.read.parquet(path)

@@ -10,6 +10,7 @@ the checkpoint rather than from the raw lines.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from talentflow.operators import cleaning, records, validation
 from talentflow.operators.prefix import DEFAULT_CHUNK
 from talentflow.sources.tables import read_table
-from talentflow.sources.workspace import ensure_checkpoint_dir
+from talentflow.sources.workspace import new_output_dir
 
 
 class Feeds:
@@ -31,12 +32,18 @@ class Feeds:
         feed_lines: DataFrame,
         chunk_size: int = DEFAULT_CHUNK,
         checkpoint: bool = True,
+        work_dir: str | None = None,
     ):
         self.spark = spark
         self.files = feed_files
         self.lines = feed_lines
         self.chunk_size = chunk_size
         self.checkpoint = checkpoint
+        self._work_dir = work_dir
+
+    @cached_property
+    def work_dir(self) -> str:
+        return self._work_dir or new_output_dir(self.spark, "feeds")
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str, **kwargs) -> "Feeds":
@@ -49,13 +56,17 @@ class Feeds:
         """``file_id, line_no, record_no, fields, n_fields`` of every decodable file."""
         if not self.checkpoint:
             return records.feed_records(self.lines, self.chunk_size)
-        ensure_checkpoint_dir(self.spark)
-        return records.materialized_records(self.lines, self.chunk_size)
+        return records.write_records(self.lines, os.path.join(self.work_dir, "records"), self.chunk_size)
 
     @cached_property
     def status(self) -> DataFrame:
         """``file_id, upload_id, form_field, status, n_records`` per received file."""
-        return validation.validate_files(self.files, self.lines, self.records)
+        status = validation.validate_files(self.files, self.lines, self.records)
+        if not self.checkpoint:
+            return status
+        path = os.path.join(self.work_dir, "file_status")
+        status.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def ok_files(self) -> DataFrame:

@@ -21,9 +21,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table with its declared columns, in declared order."""
-    df = spark.read.parquet(table_path(folder, name))
-    return df.select(*TABLE_SCHEMAS[name].fieldNames())
+    """Read one table with its declared schema.
+
+    Giving the schema up front spares a job that would read Parquet footers
+    to infer it, and fixes the column order and types the operators rely on.
+    """
+    schema = TABLE_SCHEMAS[name]
+    df = spark.read.schema(schema).parquet(table_path(folder, name))
+    return df.select(*schema.fieldNames())
 
 
 def read_tables(spark: SparkSession, folder: str, names=STORED_TABLES) -> dict[str, DataFrame]:
