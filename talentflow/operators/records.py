@@ -83,10 +83,15 @@ def file_decodable(lines: DataFrame) -> DataFrame:
 def quote_states(lines: DataFrame) -> DataFrame:
     """Add ``entry_state`` (line starts inside a quoted field), ``exit_state`` and ``record_no``."""
     text = F.col("text")
+    # A line without a double quote cannot change the quote state, so the
+    # patterns only run on the few lines that hold one.
+    quoted = F.instr(text, '"') > 0
     classified = lines.withColumns(
         {
-            "_from_out": text.rlike(_ENDS_OPEN_FROM_OUTSIDE),
-            "_from_in": text.rlike(_STAYS_OPEN) | text.rlike(_REOPENS),
+            "_from_out": F.when(quoted, text.rlike(_ENDS_OPEN_FROM_OUTSIDE)).otherwise(F.lit(False)),
+            "_from_in": F.when(quoted, text.rlike(_STAYS_OPEN) | text.rlike(_REOPENS)).otherwise(
+                F.lit(True)
+            ),
             "_blank": text == F.lit(""),
         }
     )
@@ -95,7 +100,17 @@ def quote_states(lines: DataFrame) -> DataFrame:
 
 
 def split_fields(record_text):
-    """The unquoted field texts of one complete CSV record, as ``array<string>``."""
+    """The unquoted field texts of one complete CSV record, as ``array<string>``.
+
+    Records without a double quote are split on commas directly; only quoted
+    records go through the field pattern.
+    """
+    return F.when(
+        F.instr(record_text, '"') > 0, _split_quoted(record_text)
+    ).otherwise(F.split(record_text, ",", -1))
+
+
+def _split_quoted(record_text):
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), record_text), F.lit(_RECORD_FIELD), 1)
 
     def unquote(f):
@@ -135,10 +150,12 @@ def _assemble(states: DataFrame, bad: DataFrame) -> DataFrame:
     ).withColumn("n_fields", F.size("fields"))
 
 
-def _scanned(feed_lines: DataFrame, chunk_size: int) -> tuple[DataFrame, DataFrame]:
-    lines = decoded_lines(distinct_lines(feed_lines, chunk_size))
-    bad = file_decodable(lines).where(~F.col("decodable")).select("file_id")
-    return quote_states(lines), bad
+def _scanned(feed_lines: DataFrame, chunk_size: int) -> DataFrame:
+    return quote_states(decoded_lines(distinct_lines(feed_lines, chunk_size)))
+
+
+def _undecodable(states: DataFrame) -> DataFrame:
+    return file_decodable(states).where(~F.col("decodable")).select("file_id")
 
 
 def feed_records(feed_lines: DataFrame, chunk_size: int = prefix.DEFAULT_CHUNK) -> DataFrame:
@@ -151,8 +168,8 @@ def feed_records(feed_lines: DataFrame, chunk_size: int = prefix.DEFAULT_CHUNK)
     (file, chunk) partitioning of the lines throughout.  Single-line records
     need no grouping; only records that span lines are grouped to join them.
     """
-    states, bad = _scanned(feed_lines, chunk_size)
-    return _assemble(states, bad)
+    states = _scanned(feed_lines, chunk_size)
+    return _assemble(states, _undecodable(states))
 
 
 def write_records(feed_lines: DataFrame, path: str, chunk_size: int = prefix.DEFAULT_CHUNK) -> DataFrame:
@@ -164,10 +181,9 @@ def write_records(feed_lines: DataFrame, path: str, chunk_size: int = prefix.DEF
     and retries after a lost executor start from the records, and they read
     only the columns they need.
     """
-    states, bad = _scanned(feed_lines, chunk_size)
-    states = states.persist(StorageLevel.MEMORY_AND_DISK)
+    states = _scanned(feed_lines, chunk_size).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _assemble(states, bad).write.mode("errorifexists").parquet(path)
+        _assemble(states, _undecodable(states)).write.mode("errorifexists").parquet(path)
     finally:
         states.unpersist()
     return feed_lines.sparkSession.read.parquet(path)

@@ -72,11 +72,33 @@ class Feeds:
     def ok_files(self) -> DataFrame:
         return validation.ok_files(self.status)
 
+    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a typed staging table once, so its parsing runs once per job."""
+        if not self.checkpoint:
+            return df
+        path = os.path.join(self.work_dir, name)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def _typed_dimensions(self) -> DataFrame:
+        return self._staged(
+            "dimension_records", cleaning.dimension_records(self.records, self.ok_files, keep_empty=True)
+        )
+
+    @cached_property
+    def _typed_hires(self) -> DataFrame:
+        return self._staged("hire_records", cleaning.hire_records(self.records, self.ok_files, keep_empty=True))
+
     def dimension_records(self, keep_empty: bool = False) -> DataFrame:
-        return cleaning.dimension_records(self.records, self.ok_files, keep_empty)
+        """Typed department and job records (see :func:`cleaning.dimension_records`)."""
+        typed = self._typed_dimensions
+        return typed if keep_empty else typed.where(~F.col("is_empty"))
 
     def hire_records(self, keep_empty: bool = False) -> DataFrame:
-        return cleaning.hire_records(self.records, self.ok_files, keep_empty)
+        """Typed hire records with reject reasons (see :func:`cleaning.hire_records`)."""
+        typed = self._typed_hires
+        return typed if keep_empty else typed.where(~F.col("is_empty"))
 
     def latest_hires(self) -> DataFrame:
         return cleaning.latest_per_file(self.hire_records())

@@ -16,7 +16,6 @@ a deterministic function of the inputs a rerun never applies an upload twice.
 from __future__ import annotations
 
 import os
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ from talentflow.plans.feeds import Feeds
 from talentflow.plans.uploads import Uploads, name_changes
 from talentflow.schemas import DEPARTMENTS_FEED, HIRES_FEED, JOBS_FEED
 from talentflow.sources.tables import read_table
-from talentflow.sources.workspace import new_output_dir
+from talentflow.sources.workspace import new_output_dir, write_once
 
 HIRE_COLUMNS = ("id", "name", "hire_datetime", "department_id", "job_id")
 
@@ -64,42 +63,8 @@ class Load:
         )
 
     def _persisted(self, name: str, build) -> DataFrame:
-        """Write ``build()`` once under the run folder; later calls read it back.
-
-        A part is finished when its folder holds ``_SUCCESS``.  A folder left
-        half-written by a stopped run is never reused or removed; the part is
-        written again to a new sibling folder.
-        """
-        finished = self._finished(name)
-        if finished is None:
-            finished = os.path.join(self.output_dir, name)
-            if self._exists(finished):
-                finished = os.path.join(self.output_dir, f"{name}.retry-{uuid.uuid4().hex}")
-            build().write.mode("errorifexists").parquet(finished)
-        return self.spark.read.parquet(finished)
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        return jvm, hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _exists(self, path: str) -> bool:
-        jvm, fs = self._fs(path)
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(path))
-
-    def _finished(self, name: str) -> str | None:
-        jvm, fs = self._fs(self.output_dir)
-        root = jvm.org.apache.hadoop.fs.Path(self.output_dir)
-        if not fs.exists(root):
-            return None
-        for status in fs.listStatus(root):
-            child = status.getPath()
-            base = child.getName()
-            if (base == name or base.startswith(f"{name}.retry-")) and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")
-            ):
-                return child.toString()
-        return None
+        """Write ``build()`` once under the run folder; later calls read it back."""
+        return self.spark.read.parquet(write_once(self.spark, build, self.output_dir, name))
 
     @property
     def outcomes(self) -> DataFrame:

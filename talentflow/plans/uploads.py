@@ -149,7 +149,9 @@ class Uploads:
         ).checkpoint(eager=True)
         refused: list[int] = []
         settled = 0
+        self.rounds = 0
         while True:
+            self.rounds += 1
             live = assignments.where(~F.col("seq").isin(refused)) if refused else assignments
             conflicts = first_name_conflict(name_changes(live)).where(F.col("seq") > settled)
             row = conflicts.agg(F.min("seq").alias("s")).collect()[0]
