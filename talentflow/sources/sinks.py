@@ -25,3 +25,17 @@ def write_json_lines(objects: DataFrame, path: str) -> None:
 def write_table(df: DataFrame, path: str) -> None:
     """Write a result table as Parquet to a new folder."""
     df.write.mode("errorifexists").parquet(path)
+
+
+def write_tables_jdbc(
+    tables: dict[str, DataFrame], url: str, properties: dict[str, str], mode: str = "overwrite"
+) -> None:
+    """Write loaded tables to an external SQL database over JDBC.
+
+    ``tables`` maps table names to DataFrames, for example the
+    ``departments``, ``jobs`` and ``hired_employees`` tables of a finished
+    load.  Spark writes each table from its partitions in parallel; set
+    ``numPartitions`` in ``properties`` to bound the number of connections.
+    """
+    for name, df in tables.items():
+        df.write.jdbc(url=url, table=name, mode=mode, properties=properties)
