@@ -88,25 +88,30 @@ class Load:
         return self._persisted("jobs", lambda: self._dimension_table(JOBS_FEED))
 
     @cached_property
-    def hire_rows(self) -> DataFrame:
-        """``seq`` plus the hire columns: stored rows as seq 0, then each applied upload's rows."""
+    def upload_hires(self) -> DataFrame:
+        """``seq`` plus the hire columns of each applied upload's resolved records."""
         files = self.feeds.files.where(F.col("form_field") == HIRES_FEED.form_field).select(
             "file_id", "upload_id"
         )
-        from_uploads = (
+        return (
             self.feeds.latest_hires()
             .join(files, "file_id")
             .join(self.applied, "upload_id")
             .select("seq", *HIRE_COLUMNS)
         )
-        stored = self.hires.select(F.lit(0).cast("bigint").alias("seq"), *HIRE_COLUMNS)
-        return stored.unionByName(from_uploads)
 
     def _hires_table(self) -> DataFrame:
-        final = self.hire_rows.groupBy("id").agg(
+        """Stored rows not touched by any applied upload, plus each touched id's latest row.
+
+        Only the updated ids meet the stored table (an anti-join Spark can
+        broadcast when the updates are small), so a load does not shuffle the
+        whole stored table just to keep most of it as it is.
+        """
+        latest = self.upload_hires.groupBy("id").agg(
             F.max_by(F.struct(*HIRE_COLUMNS[1:]), F.col("seq")).alias("r")
-        )
-        return final.select("id", "r.*")
+        ).select("id", "r.*")
+        kept = self.hires.select(*HIRE_COLUMNS).join(latest.select("id"), "id", "left_anti")
+        return kept.unionByName(latest)
 
     @property
     def hires_table(self) -> DataFrame:
@@ -146,10 +151,17 @@ class Load:
                 F.count_if(F.col("first_seq") < F.col("seq")).alias("updated"),
             )
         )
-        first_hire = self.hire_rows.groupBy("id").agg(F.min("seq").alias("first_seq"))
+        # An id is an update when it is stored or came with an earlier applied upload.
+        first_upload = self.upload_hires.groupBy("id").agg(F.min("seq").alias("first_upload"))
+        stored = self.hires.select("id").join(first_upload.select("id"), "id", "left_semi")
+        first_hire = first_upload.join(
+            stored.withColumn("stored", F.lit(True)), "id", "left"
+        ).select(
+            "id",
+            F.when(F.col("stored"), F.lit(0)).otherwise(F.col("first_upload")).alias("first_seq"),
+        )
         hire_kinds = (
-            self.hire_rows.where(F.col("seq") > 0)
-            .join(first_hire, "id")
+            self.upload_hires.join(first_hire, "id")
             .groupBy("seq")
             .agg(
                 F.count_if(F.col("first_seq") == F.col("seq")).alias("inserted"),
