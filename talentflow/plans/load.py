@@ -21,7 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentflow.operators import reports
+from talentflow.operators import prefix, reports
 from talentflow.plans.feeds import Feeds
 from talentflow.plans.uploads import Uploads, name_changes
 from talentflow.schemas import DEPARTMENTS_FEED, HIRES_FEED, JOBS_FEED
@@ -206,6 +206,66 @@ class Load:
     def rename_log(self) -> DataFrame:
         return self._persisted("dimension_rename_log", self._rename_log)
 
+    def department_transfers(self) -> DataFrame:
+        """Hires that an applied upload moves to another department.
+
+        One row per applied upload and hire id whose department differs from
+        the one the id had just before that upload (stored or from an earlier
+        applied upload): ``upload_id, seq, id, old_department_id,
+        new_department_id``.  Only ids that uploads touch meet the stored
+        table, and the per-id history is scanned in seq chunks.
+        """
+        touched = self.upload_hires.select("id", "seq", "department_id")
+        stored = self.hires.select("id", F.lit(0).cast("bigint").alias("seq"), "department_id").join(
+            touched.select("id").distinct(), "id", "left_semi"
+        )
+        history = prefix.previous_value(
+            stored.unionByName(touched), ["id"], "seq", "department_id", "old_department_id"
+        )
+        moved = history.where(
+            (F.col("seq") > 0)
+            & F.col("old_department_id_found")
+            & (F.col("old_department_id") != F.col("department_id"))
+        )
+        return moved.join(self.applied, "seq").select(
+            "upload_id",
+            "seq",
+            "id",
+            "old_department_id",
+            F.col("department_id").alias("new_department_id"),
+        )
+
+    def uploader_summary(self) -> DataFrame:
+        """Per client handle: uploads sent, applied and refused, and hire records accepted and rejected.
+
+        Uploads without a handle form one group with a null handle.
+        """
+        handles = self.feeds.files.groupBy("upload_id").agg(F.max("uploaded_by").alias("uploaded_by"))
+        uploads = self.outcomes.join(handles, "upload_id", "left").groupBy("uploaded_by").agg(
+            F.count("*").alias("uploads"),
+            F.count_if(F.col("status") == "applied").alias("applied_uploads"),
+            F.count_if(F.col("status") == "refused").alias("refused_uploads"),
+        )
+        records = (
+            self.feeds.hire_records()
+            .join(handles, "upload_id", "left")
+            .groupBy("uploaded_by")
+            .agg(
+                F.count_if(F.col("reject_reason").isNull()).alias("accepted_records"),
+                F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_records"),
+            )
+        )
+        return uploads.alias("u").join(
+            records.alias("r"), F.col("u.uploaded_by").eqNullSafe(F.col("r.uploaded_by")), "left"
+        ).select(
+            F.col("u.uploaded_by").alias("uploaded_by"),
+            "uploads",
+            "applied_uploads",
+            "refused_uploads",
+            F.coalesce("accepted_records", F.lit(0)).cast("bigint").alias("accepted_records"),
+            F.coalesce("rejected_records", F.lit(0)).cast("bigint").alias("rejected_records"),
+        )
+
     def run(self) -> DataFrame:
         """Write every output of the load; returns the final hires table."""
         self.outcomes
@@ -247,6 +307,16 @@ def dimension_rename_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Load.read(spark, tables_dir).rename_log
 
 
+def department_transfers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hires moved to another department by an applied upload, with old and new department."""
+    return Load.read(spark, tables_dir).department_transfers()
+
+
+def hires_by_uploader_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client handle: uploads applied and refused, hire records accepted and rejected."""
+    return Load.read(spark, tables_dir).uploader_summary()
+
+
 def quarterly_hires_after_load_job(spark: SparkSession, tables_dir: str, year: int = reports.REPORT_YEAR) -> DataFrame:
     """The quarterly report on the tables as they are after the whole load."""
     load = Load.read(spark, tables_dir)

@@ -52,3 +52,21 @@ def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def create_tables(spark: SparkSession, root: str, database: str | None = None) -> list[str]:
+    """Create the stored tables as empty Parquet tables where they do not exist yet.
+
+    Existing tables are left untouched.  Returns the names of the tables that
+    were created.
+    """
+    from talentflow.schemas import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
+
+    created = []
+    for name, schema in (("departments", DEPARTMENTS), ("jobs", JOBS), ("hired_employees", HIRED_EMPLOYEES)):
+        full = name if database is None else f"{database}.{name}"
+        if spark.catalog.tableExists(full):
+            continue
+        publish_table(spark, full, spark.createDataFrame([], schema), os.path.join(root, name))
+        created.append(full)
+    return created

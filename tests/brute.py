@@ -219,7 +219,7 @@ def sequential_load(files_rows, lines_rows, departments, jobs, hires):
         records_by_file_.setdefault(h["file_id"], []).append(h)
     state = {"departments": dict(departments), "jobs": dict(jobs)}
     hire_state = dict(hires)
-    outcomes, metrics, renames = [], [], []
+    outcomes, metrics, renames, transfers = [], [], [], []
     for seq, u in enumerate(order, start=1):
         by_form = {}
         for f, ff in uploads[u]["files"]:
@@ -266,6 +266,9 @@ def sequential_load(files_rows, lines_rows, departments, jobs, hires):
             if not r["empty"] and r["reject_reason"] is None:
                 kept[r["id"]] = (r["name"], r["hire_datetime"], r["department_id"], r["job_id"])
         ins = sum(1 for i in kept if i not in hire_state)
+        for i, row in kept.items():
+            if i in hire_state and hire_state[i][2] != row[2]:
+                transfers.append((u, seq, i, hire_state[i][2], row[2]))
         rej = sum(1 for r in rs if not r["empty"] and r["reject_reason"] is not None)
         metrics.append((u, seq, "hired_employees", len(rs), sum(r["empty"] for r in rs), rej, ins, len(kept) - ins))
         hire_state.update(kept)
@@ -276,4 +279,6 @@ def sequential_load(files_rows, lines_rows, departments, jobs, hires):
         "hires": hire_state,
         "metrics": metrics,
         "renames": renames,
+        "transfers": transfers,
+        "hire_records": out["hires"],
     }

@@ -25,6 +25,10 @@ def case(request, data_dir, spark):
         for r in _read(folder, "hired_employees")
     }
     expect = brute.sequential_load(files, lines, departments, jobs, hires)
+    expect["handles"] = {}
+    for f in _read(folder, "feed_files"):
+        if f["uploaded_by"] is not None:
+            expect["handles"][f["upload_id"]] = max(expect["handles"].get(f["upload_id"], ""), f["uploaded_by"])
     load = Load.read(spark, folder)
     load.run()
     return load, expect
@@ -53,3 +57,26 @@ def test_metrics_and_renames(case):
     load, expect = case
     assert _rows(load.metrics) == sorted(expect["metrics"])
     assert _rows(load.rename_log) == sorted(expect["renames"])
+
+
+def test_department_transfers(case):
+    load, expect = case
+    assert _rows(load.department_transfers()) == sorted(expect["transfers"])
+
+
+def test_uploader_summary(case):
+    load, expect = case
+    handles = expect["handles"]
+    want = {}
+    for u, _, _, status, _ in expect["outcomes"]:
+        w = want.setdefault(handles.get(u), [0, 0, 0, 0, 0])
+        w[0] += 1
+        w[1] += status == "applied"
+        w[2] += status == "refused"
+    for h in expect["hire_records"]:
+        if h["empty"]:
+            continue
+        w = want.setdefault(handles.get(h["upload_id"]), [0, 0, 0, 0, 0])
+        w[3 if h["reject_reason"] is None else 4] += 1
+    got = {r["uploaded_by"]: list(r)[1:] for r in load.uploader_summary().collect()}
+    assert got == want
