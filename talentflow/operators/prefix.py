@@ -81,11 +81,23 @@ def line_scan(
     ``record_no`` (records started up to and including the line).
 
     One window pass per chunk computes every value under both possible chunk
-    entry states; the short sequence of chunk summaries is then scanned per
-    ``part`` to find each chunk's true entry state and record offset, and the
-    matching values are picked after one join.  No task ever holds more than
-    one chunk of lines.  ``df`` must carry the chunk column from
-    :func:`with_chunk`.
+    entry states (:func:`line_scan_local`); the short sequence of chunk
+    summaries is then scanned per ``part`` to find each chunk's true entry
+    state and record offset, and the matching values are picked after one
+    join (:func:`line_scan_finish`).  No task ever holds more than one chunk
+    of lines.  ``df`` must carry the chunk column from :func:`with_chunk`.
+    """
+    local = line_scan_local(df, part, order, from_out, from_in, blank)
+    return line_scan_finish(local, df.columns, part, order)
+
+
+def line_scan_local(
+    df: DataFrame, part: list[str], order: str, from_out: str, from_in: str, blank: str
+) -> DataFrame:
+    """The per-chunk pass of :func:`line_scan`: values under both chunk entry states.
+
+    This is the expensive part; a caller that reads the scan several times
+    can persist it before :func:`line_scan_finish`.
     """
     cpart = [*part, CHUNK]
     toggle = F.col(from_out) & ~F.col(from_in)
@@ -104,6 +116,12 @@ def line_scan(
         ).withColumn(
             f"{h}_starts", (~F.col(f"{h}_entry") & ~F.col(blank)).cast("long")
         ).withColumn(f"{h}_n", F.sum(f"{h}_starts").over(w_incl))
+    return local
+
+
+def line_scan_finish(local: DataFrame, columns: list[str], part: list[str], order: str) -> DataFrame:
+    """Chunk summaries, their ordered scan, and the values picked for each line."""
+    cpart = [*part, CHUNK]
     summary = local.groupBy(*cpart).agg(
         *[F.max_by(F.col(f"{h}_exit"), F.col(order)).alias(f"{h}_exit") for h in ("h0", "h1")],
         *[F.sum(f"{h}_starts").alias(f"{h}_total") for h in ("h0", "h1")],
@@ -119,7 +137,7 @@ def line_scan(
     joined = local.join(chunks, cpart, "left")
     pick = F.col("c_entry")
     return joined.select(
-        *df.columns,
+        *columns,
         F.when(pick, F.col("h1_entry")).otherwise(F.col("h0_entry")).alias("entry_state"),
         F.when(pick, F.col("h1_exit")).otherwise(F.col("h0_exit")).alias("exit_state"),
         (F.col("c_offset") + F.when(pick, F.col("h1_n")).otherwise(F.col("h0_n"))).alias("record_no"),

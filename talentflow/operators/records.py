@@ -80,13 +80,12 @@ def file_decodable(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_id").agg(F.bool_and("valid").alias("decodable"))
 
 
-def quote_states(lines: DataFrame) -> DataFrame:
-    """Add ``entry_state`` (line starts inside a quoted field), ``exit_state`` and ``record_no``."""
+def _classified(lines: DataFrame) -> DataFrame:
     text = F.col("text")
     # A line without a double quote cannot change the quote state, so the
     # patterns only run on the few lines that hold one.
     quoted = F.instr(text, '"') > 0
-    classified = lines.withColumns(
+    return lines.withColumns(
         {
             "_from_out": F.when(quoted, text.rlike(_ENDS_OPEN_FROM_OUTSIDE)).otherwise(F.lit(False)),
             "_from_in": F.when(quoted, text.rlike(_STAYS_OPEN) | text.rlike(_REOPENS)).otherwise(
@@ -95,7 +94,14 @@ def quote_states(lines: DataFrame) -> DataFrame:
             "_blank": text == F.lit(""),
         }
     )
-    states = prefix.line_scan(classified, ["file_id"], "line_no", "_from_out", "_from_in", "_blank")
+
+
+_SCAN_ARGS = (["file_id"], "line_no", "_from_out", "_from_in", "_blank")
+
+
+def quote_states(lines: DataFrame) -> DataFrame:
+    """Add ``entry_state`` (line starts inside a quoted field), ``exit_state`` and ``record_no``."""
+    states = prefix.line_scan(_classified(lines), *_SCAN_ARGS)
     return states.drop("_from_out", "_from_in")
 
 
@@ -175,15 +181,17 @@ def feed_records(feed_lines: DataFrame, chunk_size: int = prefix.DEFAULT_CHUNK)
 def write_records(feed_lines: DataFrame, path: str, chunk_size: int = prefix.DEFAULT_CHUNK) -> DataFrame:
     """Write :func:`feed_records` as a Parquet table at ``path`` and read it back.
 
-    The per-line scan feeds several branches (chunk summaries, single-line
-    and multi-line records), so it is persisted while the records are
-    written, then released.  The written table cuts the lineage: later jobs
+    The per-chunk pass of the line scan feeds several branches (chunk
+    summaries, single-line and multi-line records), so it is persisted while
+    the records are written, then released.  The written table cuts the lineage: later jobs
     and retries after a lost executor start from the records, and they read
     only the columns they need.
     """
-    states = _scanned(feed_lines, chunk_size).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = _classified(decoded_lines(distinct_lines(feed_lines, chunk_size)))
+    local = prefix.line_scan_local(lines, *_SCAN_ARGS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        states = prefix.line_scan_finish(local, lines.columns, ["file_id"], "line_no")
         _assemble(states, _undecodable(states)).write.mode("errorifexists").parquet(path)
     finally:
-        states.unpersist()
+        local.unpersist()
     return feed_lines.sparkSession.read.parquet(path)

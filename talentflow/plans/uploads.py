@@ -16,7 +16,9 @@ pairwise comparison of ids), and take the first upload that leaves a name
 with two holders.  That upload is certainly refused, because all earlier
 assumptions were right; it is removed and the next round starts from it.
 Each round settles at least one upload, and rounds are only needed for
-uploads actually refused by the name check.
+uploads actually refused by the name check.  The rounds only look at names
+that two different ids are ever given, and at the ids holding them, which is
+usually a tiny part of the dimension history.
 """
 
 from __future__ import annotations
@@ -120,6 +122,24 @@ def first_name_conflict(changes: DataFrame) -> DataFrame:
     return running.where((F.col("gain") > 0) & (F.col("holders") > 1) & (F.col("seq") > 0)).select("seq").distinct()
 
 
+def contested(assignments: DataFrame) -> DataFrame:
+    """The assignments that can matter for a name clash.
+
+    A name can only end up with two holders if two different ids are ever
+    given it, so only such names, and the full histories of the ids that
+    ever hold one, take part in the clash check.  Everything else is left
+    out of the fixed-point rounds.
+    """
+    names = (
+        assignments.groupBy("feed", "name")
+        .agg(F.count_distinct("id").alias("holders"))
+        .where(F.col("holders") > 1)
+        .select("feed", "name")
+    )
+    ids = assignments.join(names, ["feed", "name"], "left_semi").select("feed", "id").distinct()
+    return assignments.join(ids, ["feed", "id"], "left_semi")
+
+
 @dataclass
 class UploadPlan:
     """Decisions for every upload, and the assignments of the applied ones."""
@@ -147,12 +167,13 @@ class Uploads:
         assignments = dimension_assignments(
             self.feeds, candidates, self.departments, self.jobs
         ).checkpoint(eager=True)
+        disputed = contested(assignments).checkpoint(eager=True)
         refused: list[int] = []
         settled = 0
         self.rounds = 0
         while True:
             self.rounds += 1
-            live = assignments.where(~F.col("seq").isin(refused)) if refused else assignments
+            live = disputed.where(~F.col("seq").isin(refused)) if refused else disputed
             conflicts = first_name_conflict(name_changes(live)).where(F.col("seq") > settled)
             row = conflicts.agg(F.min("seq").alias("s")).collect()[0]
             if row["s"] is None:
