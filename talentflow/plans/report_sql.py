@@ -1,4 +1,4 @@
-"""Reference SQL for the report and check jobs.
+"""SQL oracles for the report and check jobs.
 
 Plain SQL over views named after the tables (``hired_employees``,
 ``departments``, ``jobs``), written independently of the DataFrame code so

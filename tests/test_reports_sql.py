@@ -1,4 +1,4 @@
-"""Report and check jobs against their reference SQL, run in DuckDB."""
+"""Report and check jobs against their SQL oracles, run in DuckDB."""
 
 import math
 import os

@@ -11,7 +11,7 @@ from talentflow.operators import prefix, records
 
 
 def _sequential(rows):
-    """Reference: walk each file's lines in order."""
+    """Walk each file's lines in order, one at a time."""
     out = {}
     by_file = {}
     for f, n, fo, fi, blank in rows:
