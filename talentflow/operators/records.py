@@ -178,20 +178,27 @@ def feed_records(feed_lines: DataFrame, chunk_size: int = prefix.DEFAULT_CHUNK)
     return _assemble(states, _undecodable(states))
 
 
-def write_records(feed_lines: DataFrame, path: str, chunk_size: int = prefix.DEFAULT_CHUNK) -> DataFrame:
+def write_records(
+    feed_lines: DataFrame, path: str, chunk_size: int = prefix.DEFAULT_CHUNK, undecodable_path: str | None = None
+) -> DataFrame:
     """Write :func:`feed_records` as a Parquet table at ``path`` and read it back.
 
     The per-chunk pass of the line scan feeds several branches (chunk
     summaries, single-line and multi-line records), so it is persisted while
     the records are written, then released.  The written table cuts the lineage: later jobs
     and retries after a lost executor start from the records, and they read
-    only the columns they need.
+    only the columns they need.  With ``undecodable_path``, the ids of the
+    files that are not UTF-8 are written there too.
     """
     lines = _classified(decoded_lines(distinct_lines(feed_lines, chunk_size)))
     local = prefix.line_scan_local(lines, *_SCAN_ARGS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         states = prefix.line_scan_finish(local, lines.columns, ["file_id"], "line_no")
-        _assemble(states, _undecodable(states)).write.mode("errorifexists").parquet(path)
+        bad = _undecodable(states)
+        if undecodable_path is not None:
+            bad.write.mode("errorifexists").parquet(undecodable_path)
+            bad = feed_lines.sparkSession.read.parquet(undecodable_path)
+        _assemble(states, bad).write.mode("errorifexists").parquet(path)
     finally:
         local.unpersist()
     return feed_lines.sparkSession.read.parquet(path)

@@ -10,15 +10,16 @@ from talentflow.schemas import FEED_BY_FORM_FIELD
 STATUS_OK = "ok"
 
 
-def validate_files(feed_files: DataFrame, feed_lines: DataFrame, records: DataFrame) -> DataFrame:
+def validate_files(feed_files: DataFrame, undecodable: DataFrame, records: DataFrame) -> DataFrame:
     """Status of every received file.
 
     ``unknown_field`` when the form field names no feed (case-sensitive);
     otherwise the first of ``undecodable`` (not UTF-8), ``empty`` (no
     records), ``too_wide`` (a record wider than the feed), ``short`` (no record
-    of exactly the feed's width), else ``ok``.  Records are summarised per
-    (file, width) before meeting the small files table, so no record-level
-    join is needed.
+    of exactly the feed's width), else ``ok``.  ``undecodable`` holds the ids
+    of files with a line that is not UTF-8 (see :func:`undecodable_files`).
+    Records are summarised per (file, width) before meeting the small files
+    table, so no record-level join is needed.
     """
     width = F.create_map(
         *[x for ff, feed in FEED_BY_FORM_FIELD.items() for x in (F.lit(ff), F.lit(feed.width))]
@@ -36,13 +37,8 @@ def validate_files(feed_files: DataFrame, feed_lines: DataFrame, records: DataFr
             F.sum(F.when(F.col("n_fields") == F.col("width"), F.col("n")).otherwise(0)).alias("n_full"),
         )
     )
-    has_lines = feed_lines.select("file_id").distinct().withColumn("has_lines", F.lit(True))
-    undecodable = records_undecodable(feed_lines)
-    joined = (
-        files.join(per_file, "file_id", "left")
-        .join(has_lines, "file_id", "left")
-        .join(undecodable, "file_id", "left")
-    )
+    flagged = undecodable.select("file_id").distinct().withColumn("undecodable", F.lit(True))
+    joined = files.join(per_file, "file_id", "left").join(flagged, "file_id", "left")
     n_records = F.coalesce(F.col("n_records"), F.lit(0)).cast("bigint")
     status = (
         F.when(F.col("width").isNull(), F.lit("unknown_field"))
@@ -63,12 +59,10 @@ def validate_files(feed_files: DataFrame, feed_lines: DataFrame, records: DataFr
     )
 
 
-def records_undecodable(feed_lines: DataFrame) -> DataFrame:
-    """``(file_id, undecodable)`` for files with a line that is not UTF-8."""
-    return (
-        feed_lines.groupBy("file_id")
-        .agg(F.bool_or(~F.is_valid_utf8(F.col("raw").cast("string"))).alias("undecodable"))
-    )
+def undecodable_files(feed_lines: DataFrame) -> DataFrame:
+    """``file_id`` of every file with a line that is not valid UTF-8."""
+    bad = feed_lines.where(~F.is_valid_utf8(F.col("raw").cast("string")))
+    return bad.select("file_id").distinct()
 
 
 def ok_files(status: DataFrame, form_fields: list[str] | None = None) -> DataFrame:

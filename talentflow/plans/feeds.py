@@ -56,12 +56,25 @@ class Feeds:
         """``file_id, line_no, record_no, fields, n_fields`` of every decodable file."""
         if not self.checkpoint:
             return records.feed_records(self.lines, self.chunk_size)
-        return records.write_records(self.lines, os.path.join(self.work_dir, "records"), self.chunk_size)
+        return records.write_records(
+            self.lines,
+            os.path.join(self.work_dir, "records"),
+            self.chunk_size,
+            undecodable_path=os.path.join(self.work_dir, "undecodable_files"),
+        )
+
+    @property
+    def undecodable(self) -> DataFrame:
+        """``file_id`` of the files that are not UTF-8."""
+        if not self.checkpoint:
+            return validation.undecodable_files(self.lines)
+        self.records
+        return self.spark.read.parquet(os.path.join(self.work_dir, "undecodable_files"))
 
     @cached_property
     def status(self) -> DataFrame:
         """``file_id, upload_id, form_field, status, n_records`` per received file."""
-        status = validation.validate_files(self.files, self.lines, self.records)
+        status = validation.validate_files(self.files, self.undecodable, self.records)
         if not self.checkpoint:
             return status
         path = os.path.join(self.work_dir, "file_status")
