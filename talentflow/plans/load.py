@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from talentflow.operators import prefix, reports
 from talentflow.plans.feeds import Feeds
-from talentflow.plans.uploads import Uploads, name_changes
+from talentflow.plans.uploads import SEQUENTIAL_LIMIT, Uploads, name_changes
 from talentflow.schemas import DEPARTMENTS_FEED, HIRES_FEED, JOBS_FEED
 from talentflow.sources.tables import read_table
 from talentflow.sources.workspace import new_output_dir, write_once
@@ -42,17 +42,18 @@ class Load:
         jobs: DataFrame,
         hires: DataFrame,
         output_dir: str | None = None,
+        sequential_limit: int = SEQUENTIAL_LIMIT,
     ):
         self.spark = spark
         self.feeds = feeds
         self.departments = departments
         self.jobs = jobs
         self.hires = hires
-        self.uploads = Uploads(spark, feeds, departments, jobs)
+        self.uploads = Uploads(spark, feeds, departments, jobs, sequential_limit)
         self.output_dir = output_dir or new_output_dir(spark, "load")
 
     @classmethod
-    def read(cls, spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> "Load":
+    def read(cls, spark: SparkSession, tables_dir: str, output_dir: str | None = None, **kwargs) -> "Load":
         return cls(
             spark,
             Feeds.read(spark, tables_dir),
@@ -60,6 +61,7 @@ class Load:
             read_table(spark, tables_dir, "jobs"),
             read_table(spark, tables_dir, "hired_employees"),
             output_dir,
+            **kwargs,
         )
 
     def _persisted(self, name: str, build) -> DataFrame:

@@ -140,6 +140,45 @@ def contested(assignments: DataFrame) -> DataFrame:
     return assignments.join(ids, ["feed", "id"], "left_semi")
 
 
+# Largest contested history replayed in one task; beyond it the fixed-point
+# rounds run instead.
+SEQUENTIAL_LIMIT = 2_000_000
+
+
+def _replay(pdf):
+    """Replay contested assignments in upload order; return the refused uploads.
+
+    ``pdf`` holds ``feed, seq, id, name`` with the stored rows as seq 0.
+    Each upload's assignments are applied to the current names; when a name
+    would then have two holders the upload is refused and nothing changes.
+    """
+    import pandas as pd
+
+    names: dict[tuple[str, int], str] = {}
+    holders: dict[tuple[str, str], int] = {}
+    refused = []
+    for seq, group in pdf.sort_values("seq", kind="stable").groupby("seq", sort=True):
+        changes = {}
+        for feed, id_, name in zip(group["feed"], group["id"], group["name"]):
+            changes[(feed, id_)] = name
+        delta: dict[tuple[str, str], int] = {}
+        for (feed, id_), name in changes.items():
+            old = names.get((feed, id_))
+            if old == name:
+                continue
+            if old is not None:
+                delta[(feed, old)] = delta.get((feed, old), 0) - 1
+            delta[(feed, name)] = delta.get((feed, name), 0) + 1
+        clash = any(holders.get(k, 0) + d > 1 for k, d in delta.items() if d > 0)
+        if clash and seq > 0:
+            refused.append(seq)
+            continue
+        names.update(changes)
+        for k, d in delta.items():
+            holders[k] = holders.get(k, 0) + d
+    return pd.DataFrame({"seq": pd.Series(refused, dtype="int64")})
+
+
 @dataclass
 class UploadPlan:
     """Decisions for every upload, and the assignments of the applied ones."""
@@ -152,8 +191,16 @@ class UploadPlan:
 class Uploads:
     """Decide every upload of one folder of raw tables against stored dimensions."""
 
-    def __init__(self, spark: SparkSession, feeds: Feeds, departments: DataFrame, jobs: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        feeds: Feeds,
+        departments: DataFrame,
+        jobs: DataFrame,
+        sequential_limit: int = SEQUENTIAL_LIMIT,
+    ):
         self.spark = spark
+        self.sequential_limit = sequential_limit
         self.feeds = feeds
         self.departments = departments
         self.jobs = jobs
@@ -168,18 +215,12 @@ class Uploads:
             self.feeds, candidates, self.departments, self.jobs
         ).checkpoint(eager=True)
         disputed = contested(assignments).checkpoint(eager=True)
-        refused: list[int] = []
-        settled = 0
-        self.rounds = 0
-        while True:
-            self.rounds += 1
-            live = disputed.where(~F.col("seq").isin(refused)) if refused else disputed
-            conflicts = first_name_conflict(name_changes(live)).where(F.col("seq") > settled)
-            row = conflicts.agg(F.min("seq").alias("s")).collect()[0]
-            if row["s"] is None:
-                break
-            refused.append(int(row["s"]))
-            settled = int(row["s"])
+        if disputed.count() <= self.sequential_limit:
+            self.rounds = 0
+            refused_df = disputed.groupBy(F.lit(0).alias("_all")).applyInPandas(_replay, "seq long")
+            refused = [int(r["seq"]) for r in refused_df.collect()]
+        else:
+            refused = self._fixed_point(disputed)
         dup = self.spark.createDataFrame([(s,) for s in refused], "seq bigint").withColumn(
             "dup", F.lit(True)
         )
@@ -201,3 +242,19 @@ class Uploads:
         applied = outcomes.where(F.col("status") == "applied").select("upload_id", "seq")
         live = assignments.join(dup.select("seq"), "seq", "left_anti")
         return UploadPlan(outcomes, applied, live)
+
+    def _fixed_point(self, disputed: DataFrame) -> list[int]:
+        """Refused uploads by rounds of set-based clash searches (see the module notes)."""
+        refused: list[int] = []
+        settled = 0
+        self.rounds = 0
+        while True:
+            self.rounds += 1
+            live = disputed.where(~F.col("seq").isin(refused)) if refused else disputed
+            conflicts = first_name_conflict(name_changes(live)).where(F.col("seq") > settled)
+            row = conflicts.agg(F.min("seq").alias("s")).collect()[0]
+            if row["s"] is None:
+                break
+            refused.append(int(row["s"]))
+            settled = int(row["s"])
+        return refused

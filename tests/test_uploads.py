@@ -13,7 +13,7 @@ JOBS = "1,Analyst"
 HIRES = "1,Ana,2021-01-01T00:00:00Z,1,1"
 
 
-def _load(spark, department_files, extra=None):
+def _load(spark, department_files, extra=None, sequential_limit=None):
     uploads = []
     for content in department_files:
         upload = {"file_departments": content, "file_jobs": JOBS, "file_hired_employees": HIRES}
@@ -22,7 +22,8 @@ def _load(spark, department_files, extra=None):
         uploads.extend(extra)
     files, lines = upload_tables(spark, uploads)
     departments, jobs, hires = stored_tables(spark, BASE_DEPARTMENTS, [(1, "Analyst")])
-    return Load(spark, Feeds(spark, files, lines), departments, jobs, hires)
+    kwargs = {} if sequential_limit is None else {"sequential_limit": sequential_limit}
+    return Load(spark, Feeds(spark, files, lines), departments, jobs, hires, **kwargs)
 
 
 def _decisions(load):
@@ -44,7 +45,8 @@ def test_upserts_in_order(spark):
     assert renames == [(1, 2, "Legal", "Compliance"), (2, 5, "Finance", "Treasury")]
 
 
-def test_refusals(spark):
+@pytest.mark.parametrize("limit", [None, -1])
+def test_refusals(spark, limit):
     load = _load(
         spark,
         [
@@ -55,6 +57,7 @@ def test_refusals(spark):
             "7,Legal",  # id 1 holds Legal after the swap
         ],
         extra=[{"file_departments": "8,Ops", "file_jobs": JOBS}],
+        sequential_limit=limit,
     )
     assert _decisions(load) == [
         (1, "refused", "duplicate_name"),
@@ -67,12 +70,13 @@ def test_refusals(spark):
     assert _departments(load) == [(1, "Legal"), (2, "Sales"), (3, "Support"), (4, "Training"), (6, "Sales ")]
 
 
-def test_refusal_frees_a_later_upload(spark):
-    # Upload 1 would rename 3 to "Ops" and collide with 5 of upload 2 only if
-    # it were applied; it is refused, so upload 2 applies.
-    load = _load(spark, ["3,Sales", "5,Support"])
+@pytest.mark.parametrize("limit", [None, -1])
+def test_refusal_frees_a_later_upload(spark, limit):
+    # Upload 1 would give id 3 the name Sales and is refused; upload 2 then
+    # clashes with the unchanged id 3 unless it renames id 3 as well.
+    load = _load(spark, ["3,Sales", "5,Support"], sequential_limit=limit)
     assert _decisions(load) == [(1, "refused", "duplicate_name"), (2, "refused", "duplicate_name")]
-    load = _load(spark, ["3,Sales", "3,Ops\n5,Support"])
+    load = _load(spark, ["3,Sales", "3,Ops\n5,Support"], sequential_limit=limit)
     assert _decisions(load) == [(1, "refused", "duplicate_name"), (2, "applied", None)]
 
 
