@@ -268,6 +268,35 @@ class Load:
             F.coalesce("rejected_records", F.lit(0)).cast("bigint").alias("rejected_records"),
         )
 
+    def arrival_lag(self) -> DataFrame:
+        """How long after the hire date each applied upload's hire records arrived.
+
+        Per applied upload: ``upload_id, seq, hires`` (resolved hire records),
+        ``future_hires`` (hire time after the upload), and the lag in days
+        (upload time minus hire time, hire times read as UTC) as min, mean
+        and max.  Long lags flag late corrections of old hires.
+        """
+        hire_seconds = (
+            F.unix_date(F.to_date("hire_datetime")).cast("bigint") * 86400
+            + F.hour("hire_datetime") * 3600
+            + F.minute("hire_datetime") * 60
+            + F.second("hire_datetime")
+        )
+        uploads = self.outcomes.where(F.col("status") == "applied").select("seq", "upload_id", "upload_at")
+        lag = (F.unix_micros("upload_at") / F.lit(1e6) - hire_seconds) / F.lit(86400.0)
+        return (
+            self.upload_hires.join(uploads, "seq")
+            .withColumn("lag_days", lag)
+            .groupBy("upload_id", "seq")
+            .agg(
+                F.count("*").alias("hires"),
+                F.count_if(F.col("lag_days") < 0).alias("future_hires"),
+                F.min("lag_days").alias("lag_days_min"),
+                F.avg("lag_days").alias("lag_days_mean"),
+                F.max("lag_days").alias("lag_days_max"),
+            )
+        )
+
     def run(self) -> DataFrame:
         """Write every output of the load; returns the final hires table."""
         self.outcomes
@@ -319,6 +348,11 @@ def hires_by_uploader_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Load.read(spark, tables_dir).uploader_summary()
 
 
+def upload_arrival_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per applied upload, how many days after the hire dates its hire records arrived."""
+    return Load.read(spark, tables_dir).arrival_lag()
+
+
 def quarterly_hires_after_load_job(spark: SparkSession, tables_dir: str, year: int = reports.REPORT_YEAR) -> DataFrame:
     """The quarterly report on the tables as they are after the whole load."""
     load = Load.read(spark, tables_dir)

@@ -27,6 +27,7 @@ def case(request, data_dir, spark):
         for r in _read(folder, "hired_employees")
     }
     expect = brute.sequential_load(files, lines, departments, jobs, hires)
+    expect["files"] = files
     expect["handles"] = {}
     for f in _read(folder, "feed_files"):
         if f["uploaded_by"] is not None:
@@ -82,3 +83,32 @@ def test_uploader_summary(case):
         w[3 if h["reject_reason"] is None else 4] += 1
     got = {r["uploaded_by"]: list(r)[1:] for r in load.uploader_summary().collect()}
     assert got == want
+
+
+def test_arrival_lag(case):
+    load, expect = case
+    applied = {u: (s, at) for u, at, s, st, _ in expect["outcomes"] if st == "applied"}
+    hires_file = {f: u for f, u, ff, _ in expect["files"] if ff == "file_hired_employees"}
+    latest = {}
+    for h in expect["hire_records"]:
+        u = hires_file.get(h["file_id"])
+        if h["empty"] or h["reject_reason"] is not None or u not in applied:
+            continue
+        key = (h["file_id"], h["id"])
+        if key not in latest or latest[key]["record_no"] < h["record_no"]:
+            latest[key] = h
+    lags = {}
+    for (f, _), h in latest.items():
+        u = hires_file[f]
+        at = applied[u][1]
+        hire = h["hire_datetime"].replace(tzinfo=at.tzinfo)
+        lags.setdefault(u, []).append((at - hire).total_seconds() / 86400.0)
+    got = {r["upload_id"]: r for r in load.arrival_lag().collect()}
+    assert set(got) == set(lags)
+    for u, values in lags.items():
+        r = got[u]
+        assert r["hires"] == len(values)
+        assert r["future_hires"] == sum(v < 0 for v in values)
+        assert abs(r["lag_days_min"] - min(values)) < 1e-6
+        assert abs(r["lag_days_max"] - max(values)) < 1e-6
+        assert abs(r["lag_days_mean"] - sum(values) / len(values)) < 1e-6
