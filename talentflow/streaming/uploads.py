@@ -220,6 +220,8 @@ class UploadStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch (the ``foreachBatch`` function)."""
         name = _batch_name(batch_id)
+        if batch.isEmpty():
+            return
         batch = batch.persist()
         try:
             touched = self._land(batch, name)
