@@ -21,7 +21,7 @@ lines are grouped to join their lines.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentflow.operators import prefix
@@ -49,15 +49,18 @@ _UNQUOTE_TAIL = rf'(?s)\A"{_QUOTED_BODY}"(.*)\z'
 def distinct_lines(feed_lines: DataFrame, chunk_size: int = prefix.DEFAULT_CHUNK) -> DataFrame:
     """One row per (file_id, line_no), with its chunk for the ordered scans.
 
-    Copies of a line are identical, so any one is kept.  The lines are
-    partitioned by (file, chunk) once; the de-duplication and every later
-    window over a chunk reuse that partitioning without another shuffle.
+    Copies of a line are identical, so the first of each run of equal line
+    numbers is kept.  The check is a ``lag`` over the same (file, chunk)
+    partitioning and line order that the later scans use, so the lines are
+    shuffled and sorted once for all of them.
     """
     chunked = prefix.with_chunk(feed_lines.select("file_id", "line_no", "raw"), "line_no", chunk_size)
+    w = Window.partitionBy("file_id", prefix.CHUNK).orderBy("line_no")
+    previous = F.lag("line_no").over(w)
     return (
-        chunked.repartition("file_id", prefix.CHUNK)
-        .groupBy("file_id", prefix.CHUNK, "line_no")
-        .agg(F.first("raw").alias("raw"))
+        chunked.withColumn("_previous", previous)
+        .where(F.col("_previous").isNull() | (F.col("_previous") != F.col("line_no")))
+        .drop("_previous")
     )
 
 
