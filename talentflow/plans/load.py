@@ -240,7 +240,9 @@ class Load:
     def uploader_summary(self) -> DataFrame:
         """Per client handle: uploads sent, applied and refused, and hire records accepted and rejected.
 
-        Uploads without a handle form one group with a null handle.
+        Records are those of the handle's well-formed hires files, whether or
+        not their upload was applied.  Uploads without a handle form one group
+        with a null handle.
         """
         handles = self.feeds.files.groupBy("upload_id").agg(F.max("uploaded_by").alias("uploaded_by"))
         uploads = self.outcomes.join(handles, "upload_id", "left").groupBy("uploaded_by").agg(
