@@ -45,6 +45,26 @@ class Feeds:
     def work_dir(self) -> str:
         return self._work_dir or new_output_dir(self.spark, "feeds")
 
+    @classmethod
+    def staged(
+        cls,
+        spark: SparkSession,
+        feed_files: DataFrame,
+        status: DataFrame,
+        dimension_records: DataFrame,
+        hire_records: DataFrame,
+    ) -> "Feeds":
+        """Feeds whose file statuses and typed records were computed earlier.
+
+        Used when the typed records are kept up to date incrementally, as in
+        the upload stream; the raw lines are not needed again.
+        """
+        feeds = cls(spark, feed_files, None, checkpoint=False)
+        feeds.__dict__["status"] = status
+        feeds.__dict__["_typed_dimensions"] = dimension_records
+        feeds.__dict__["_typed_hires"] = hire_records
+        return feeds
+
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str, **kwargs) -> "Feeds":
         return cls(
@@ -85,6 +105,14 @@ class Feeds:
     def ok_files(self) -> DataFrame:
         return validation.ok_files(self.status)
 
+    def typed_dimensions(self) -> DataFrame:
+        """Typed dimension records including empty ones, as staged for this job."""
+        return self._typed_dimensions
+
+    def typed_hires(self) -> DataFrame:
+        """Typed hire records including empty ones, as staged for this job."""
+        return self._typed_hires
+
     def _staged(self, name: str, df: DataFrame) -> DataFrame:
         """Write a typed staging table once, so its parsing runs once per job."""
         if not self.checkpoint:

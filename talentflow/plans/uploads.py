@@ -145,38 +145,48 @@ def contested(assignments: DataFrame) -> DataFrame:
 SEQUENTIAL_LIMIT = 2_000_000
 
 
-def _replay(pdf):
-    """Replay contested assignments in upload order; return the refused uploads.
+def replay_function():
+    """The per-group function that replays contested assignments in order.
 
-    ``pdf`` holds ``feed, seq, id, name`` with the stored rows as seq 0.
-    Each upload's assignments are applied to the current names; when a name
-    would then have two holders the upload is refused and nothing changes.
+    Built as a closure so Spark ships its code with the task; the Python
+    workers need nothing from this package.
     """
-    import pandas as pd
-
-    names: dict[tuple[str, int], str] = {}
-    holders: dict[tuple[str, str], int] = {}
-    refused = []
-    for seq, group in pdf.sort_values("seq", kind="stable").groupby("seq", sort=True):
-        changes = {}
-        for feed, id_, name in zip(group["feed"], group["id"], group["name"]):
-            changes[(feed, id_)] = name
-        delta: dict[tuple[str, str], int] = {}
-        for (feed, id_), name in changes.items():
-            old = names.get((feed, id_))
-            if old == name:
+
+    def replay(pdf):
+        """Replay contested assignments in upload order; return the refused uploads.
+
+        ``pdf`` holds ``feed, seq, id, name`` with the stored rows as seq 0.
+        Each upload's assignments are applied to the current names; when a
+        name would then have two holders the upload is refused and nothing
+        changes.
+        """
+        import pandas as pd
+
+        names = {}
+        holders = {}
+        refused = []
+        for seq, group in pdf.sort_values("seq", kind="stable").groupby("seq", sort=True):
+            changes = {}
+            for feed, id_, name in zip(group["feed"], group["id"], group["name"]):
+                changes[(feed, id_)] = name
+            delta = {}
+            for (feed, id_), name in changes.items():
+                old = names.get((feed, id_))
+                if old == name:
+                    continue
+                if old is not None:
+                    delta[(feed, old)] = delta.get((feed, old), 0) - 1
+                delta[(feed, name)] = delta.get((feed, name), 0) + 1
+            clash = any(holders.get(k, 0) + d > 1 for k, d in delta.items() if d > 0)
+            if clash and seq > 0:
+                refused.append(seq)
                 continue
-            if old is not None:
-                delta[(feed, old)] = delta.get((feed, old), 0) - 1
-            delta[(feed, name)] = delta.get((feed, name), 0) + 1
-        clash = any(holders.get(k, 0) + d > 1 for k, d in delta.items() if d > 0)
-        if clash and seq > 0:
-            refused.append(seq)
-            continue
-        names.update(changes)
-        for k, d in delta.items():
-            holders[k] = holders.get(k, 0) + d
-    return pd.DataFrame({"seq": pd.Series(refused, dtype="int64")})
+            names.update(changes)
+            for k, d in delta.items():
+                holders[k] = holders.get(k, 0) + d
+        return pd.DataFrame({"seq": pd.Series(refused, dtype="int64")})
+
+    return replay
 
 
 @dataclass
@@ -217,7 +227,7 @@ class Uploads:
         disputed = contested(assignments).checkpoint(eager=True)
         if disputed.count() <= self.sequential_limit:
             self.rounds = 0
-            refused_df = disputed.groupBy(F.lit(0).alias("_all")).applyInPandas(_replay, "seq long")
+            refused_df = disputed.groupBy(F.lit(0).alias("_all")).applyInPandas(replay_function(), "seq long")
             refused = [int(r["seq"]) for r in refused_df.collect()]
         else:
             refused = self._fixed_point(disputed)

@@ -9,17 +9,19 @@ micro-batch is handled by ``foreachBatch``:
    finds its folder finished and writes nothing, so every delivered row is
    landed exactly once.  Lines delivered twice are removed when the landed
    lines are read (one row per file and line number).
-2. **Rejects.**  Files touched by the batch (new lines or a new file row)
-   are parsed from all their landed lines, and their rejected hire records
-   are appended to the quarantine log with the batch id as version.  The
-   quarantine is the latest version of each file, so a file whose lines
-   arrive over several batches ends with exactly one copy of each reject.
-3. **Load and report.**  The whole load runs on everything landed so far,
-   set-based (see :mod:`talentflow.plans.load`), and its tables and the
-   quarterly report are written to a folder for the batch.  Upload order and
-   refusals depend on every earlier upload, and uploads may arrive out of
-   order, so the load is recomputed rather than patched; its cost is that
-   of one batch load per micro-batch.
+2. **Staging.**  Only the files touched by the batch (new lines or a new
+   file row) are parsed, from all their landed lines.  Their statuses and
+   typed records are appended to staging tables, and their rejected hire
+   records to the quarantine log, all with the batch id as version.  The
+   current view of every staging table is each file's latest version, so a
+   file whose lines arrive over several batches ends with exactly one copy
+   of each record and reject, and files not touched are never parsed again.
+3. **Load and report.**  The load runs set-based (see
+   :mod:`talentflow.plans.load`) on the current staging tables, and its
+   tables and the quarterly report are written to a folder for the batch.
+   Upload order and refusals depend on every earlier upload, and uploads may
+   arrive out of order, so upload decisions and the merge are recomputed
+   from the staged records rather than patched.
 
 Progress lives in the streaming checkpoint under the job's folder; stopping
 and restarting at any point gives the same final tables.
@@ -83,7 +85,6 @@ class UploadStream:
         tables_dir: str,
         root: str,
         load: bool = True,
-        rejects: bool = True,
         report_year: int | None = reports.REPORT_YEAR,
         max_files_per_trigger: int | None = None,
     ):
@@ -93,7 +94,6 @@ class UploadStream:
         self.tables_dir = tables_dir
         self.root = root
         self.with_load = load
-        self.with_rejects = rejects
         self.report_year = report_year
         self.max_files_per_trigger = max_files_per_trigger
 
@@ -166,35 +166,55 @@ class UploadStream:
         )
         return batch.select("file_id").distinct()
 
-    def _rejects(self, touched: DataFrame, name: str, batch_id: int) -> None:
+    def _stage(self, touched: DataFrame, name: str, batch_id: int) -> None:
+        """Parse the touched files and append their versioned statuses, records and rejects."""
         touched = touched.persist()
         try:
             files = self.landed_files().join(touched, "file_id", "left_semi")
             lines = self.landed_lines().join(touched, "file_id", "left_semi")
-            feeds = Feeds(self.spark, files, lines, work_dir=self._scratch(name, "rejects"))
-            write_once(
-                self.spark,
-                lambda: feeds.rejects()
-                .select(*REJECT_COLUMNS)
-                .unionByName(self._empty_markers(touched, files), allowMissingColumns=True)
-                .withColumn("version", F.lit(batch_id).cast("bigint")),
-                self._path("quarantine"),
-                name,
-            )
+            feeds = Feeds(self.spark, files, lines, work_dir=self._scratch(name, "stage"))
+            version = F.lit(batch_id).cast("bigint").alias("version")
+            outputs = {
+                "status": lambda: feeds.status.select("*", version),
+                "dimension_records": lambda: feeds.typed_dimensions().select("*", version),
+                "hire_records": lambda: feeds.typed_hires().select("*", version),
+                "quarantine": lambda: feeds.rejects().select(*REJECT_COLUMNS, version),
+            }
+            for table, build in outputs.items():
+                write_once(self.spark, build, self._path("staged", table), name)
         finally:
             touched.unpersist()
 
-    def _empty_markers(self, touched: DataFrame, files: DataFrame) -> DataFrame:
-        """One row per touched file with a known file row, so a file whose
-        rejects all disappear still gets a newer (empty) version."""
-        return files.select("file_id", F.lit(None).cast("string").alias("reject_reason")).join(
-            touched, "file_id", "left_semi"
-        ).withColumn("marker", F.lit(True))
+    def _current(self, table: str) -> DataFrame | None:
+        """Rows of a staging table from each file's latest version.
+
+        Every touched file with a file row gets a status row in its version,
+        so the status table decides which version of a file is current, also
+        for the other tables where a newer version may hold no rows.
+        """
+        paths = list(finished_folders(self.spark, self._path("staged", table)).values())
+        if not paths:
+            return None
+        rows = self.spark.read.parquet(*paths)
+        status_paths = list(finished_folders(self.spark, self._path("staged", "status")).values())
+        versions = self.spark.read.parquet(*status_paths)
+        latest = versions.groupBy("file_id").agg(F.max("version").alias("version"))
+        return rows.join(latest, ["file_id", "version"], "left_semi").drop("version")
+
+    def staged_feeds(self) -> Feeds:
+        """The current statuses and typed records of every landed file."""
+        return Feeds.staged(
+            self.spark,
+            self.landed_files(),
+            self._current("status"),
+            self._current("dimension_records"),
+            self._current("hire_records"),
+        )
 
     def _load(self, name: str) -> None:
         load = Load(
             self.spark,
-            Feeds(self.spark, self.landed_files(), self.landed_lines(), work_dir=self._scratch(name, "load")),
+            self.staged_feeds(),
             read_table(self.spark, self.tables_dir, "departments"),
             read_table(self.spark, self.tables_dir, "jobs"),
             read_table(self.spark, self.tables_dir, "hired_employees"),
@@ -224,9 +244,7 @@ class UploadStream:
             return
         batch = batch.persist()
         try:
-            touched = self._land(batch, name)
-            if self.with_rejects:
-                self._rejects(touched, name, batch_id)
+            self._stage(self._land(batch, name), name, batch_id)
         finally:
             batch.unpersist()
         if self.with_load:
@@ -250,16 +268,12 @@ class UploadStream:
 
     def quarantine(self) -> DataFrame:
         """Rejected hire records: the latest version of each file's rejects."""
-        paths = list(finished_folders(self.spark, self._path("quarantine")).values())
-        if not paths:
-            return self.spark.createDataFrame([], "file_id bigint, line_no bigint, record_no bigint, upload_id bigint, reject_reason string")
-        log = self.spark.read.parquet(*paths)
-        latest = log.groupBy("file_id").agg(F.max("version").alias("version"))
-        return (
-            log.join(latest, ["file_id", "version"])
-            .where(F.col("marker").isNull())
-            .select(*REJECT_COLUMNS)
-        )
+        current = self._current("quarantine")
+        if current is None:
+            return self.spark.createDataFrame(
+                [], "file_id bigint, line_no bigint, record_no bigint, upload_id bigint, reject_reason string"
+            )
+        return current.select(*REJECT_COLUMNS)
 
     def published(self) -> str | None:
         """The load folder of the latest finished micro-batch, if any."""
@@ -309,13 +323,13 @@ def stream_hire_rejects_job(spark: SparkSession, tables_dir: str, root: str | No
 
 def stream_load_uploads_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream the feed tables through the load and return the final hires table."""
-    stream = _stream(spark, tables_dir, root, rejects=False, report_year=None)
+    stream = _stream(spark, tables_dir, root, report_year=None)
     stream.run()
     return stream.hires_table()
 
 
 def stream_quarterly_hires_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream the feed tables through the load and return the current quarterly report."""
-    stream = _stream(spark, tables_dir, root, rejects=False)
+    stream = _stream(spark, tables_dir, root)
     stream.run()
     return stream.quarterly_report()
