@@ -6,6 +6,7 @@ functions, so it stays inside whole-stage code generation.
 
 from talentflow.functions.parsing import (
     NULL_TOKENS,
+    coerce_timestamp,
     format_timestamp,
     null_if_token,
     parse_feed_id,
@@ -17,6 +18,7 @@ from talentflow.functions.dates import year_bounds, year_range, quarter_of
 
 __all__ = [
     "NULL_TOKENS",
+    "coerce_timestamp",
     "format_timestamp",
     "null_if_token",
     "parse_feed_id",

@@ -84,6 +84,17 @@ def parse_feed_timestamp(text: Column) -> Column:
     )
 
 
+def coerce_timestamp(text: Column) -> Column:
+    """Read stored timestamp text leniently as a zone-less timestamp; null when it does not parse.
+
+    Unlike :func:`parse_feed_timestamp`, which enforces the feed's one
+    format, this accepts any form Spark reads as a timestamp (for example
+    ``2021-05-30 05:43:46`` or ``2021-05-30``), for text written by other
+    systems.
+    """
+    return text.try_cast("timestamp_ntz")
+
+
 def trim_chars(text: Column, chars: str = " ,") -> Column:
     """Strip the given characters from both ends of the text."""
     return F.btrim(text.cast("string"), F.lit(chars))

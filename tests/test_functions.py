@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from talentflow.functions import (
+    coerce_timestamp,
     format_timestamp,
     null_if_token,
     pad_right,
@@ -82,3 +83,13 @@ def test_trim_and_pad(spark):
     ]
     long = "x" * 30
     assert _eval(spark, ["ab", long, "é"], lambda c: pad_right(c, 5)) == ["ab   ", long, "é    "]
+
+
+def test_coerce_timestamp(spark):
+    values = ["2021-05-30 05:43:46", "2021-05-30", "not a time", None]
+    assert _eval(spark, values, coerce_timestamp) == [
+        dt.datetime(2021, 5, 30, 5, 43, 46),
+        dt.datetime(2021, 5, 30),
+        None,
+        None,
+    ]
