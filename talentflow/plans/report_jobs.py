@@ -8,8 +8,6 @@ folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from talentflow.operators import exports, integrity, reports
@@ -166,10 +164,3 @@ def overlong_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored tables with their row counts."""
     return integrity.table_inventory(read_tables(spark, tables_dir))
-
-
-def text_output_path(folder: str) -> str:
-    """The single text file a text job wrote into ``folder``."""
-    return next(
-        os.path.join(folder, f) for f in sorted(os.listdir(folder)) if f.startswith("part-")
-    )

@@ -76,7 +76,8 @@ def test_text_report_file(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.01")
     out = str(tmp_path / "quarterly")
     lines = report_jobs.quarterly_hires_text_job(spark, folder, output_dir=out).collect()
-    with open(report_jobs.text_output_path(out), encoding="utf-8") as fh:
+    part = next(f for f in sorted(os.listdir(out)) if f.startswith("part-"))
+    with open(os.path.join(out, part), encoding="utf-8") as fh:
         written = fh.read().split("\n")
     assert written[: len(lines)] == [r["line"] for r in lines]
     assert [r["line_no"] for r in lines] == list(range(1, len(lines) + 1))
