@@ -73,7 +73,9 @@ def finished_folders(spark: SparkSession, parent: str) -> dict[str, str]:
     return found
 
 
-def write_once(spark: SparkSession, build, parent: str, name: str, **options) -> str:
+def write_once(
+    spark: SparkSession, build, parent: str, name: str, partition_by: list[str] | None = None, **options
+) -> str:
     """Write ``build()`` as Parquet to ``parent/name`` unless a finished copy exists.
 
     A half-written folder from a stopped run is left as it is and the data is
@@ -88,6 +90,8 @@ def write_once(spark: SparkSession, build, parent: str, name: str, **options) ->
     if fs.exists(jvm.org.apache.hadoop.fs.Path(path)):
         path = os.path.join(parent, f"{name}.retry-{uuid.uuid4().hex}")
     writer = build().write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.parquet(path)

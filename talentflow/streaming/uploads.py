@@ -50,6 +50,11 @@ FILE_COLUMNS = FEED_FILES.fieldNames()
 LINE_COLUMNS = FEED_LINES.fieldNames()
 REJECT_COLUMNS = ["file_id", "line_no", "record_no", "upload_id", "reject_reason"]
 
+# Landed lines are partitioned by file id into this many buckets, so a batch
+# reads back only the buckets of the files it touched.
+LANDING_BUCKETS = 64
+LANDED_LINES = "file_id bigint, line_no bigint, raw binary, batch string, _bucket int"
+
 
 def _stream_path(path: str) -> str:
     """A path the file stream source accepts.
@@ -63,6 +68,10 @@ def _stream_path(path: str) -> str:
     return path
 
 
+def _bucket(file_id):
+    return F.pmod(F.col("file_id") if file_id is None else file_id, F.lit(LANDING_BUCKETS)).cast("int")
+
+
 def _batch_name(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
@@ -142,11 +151,27 @@ class UploadStream:
             return self.spark.createDataFrame([], FEED_FILES)
         return self.spark.read.schema(FEED_FILES).parquet(*paths).dropDuplicates(["file_id"])
 
-    def landed_lines(self) -> DataFrame:
-        paths = list(finished_folders(self.spark, self._path("landing", "lines")).values())
-        if not paths:
+    def landed_lines(self, buckets: list[int] | None = None) -> DataFrame:
+        """Landed lines, optionally only those in the given file-id buckets.
+
+        Each batch is a ``batch=<id>`` folder partitioned by ``_bucket``; one
+        glob over the finished batch folders (and the wanted buckets) reads
+        them as a single table, so a batch only lists and reads the buckets
+        of the files it touched.
+        """
+        root = self._path("landing", "lines")
+        folders = [os.path.basename(p.rstrip("/")) for p in finished_folders(self.spark, root).values()]
+        if not folders or buckets == []:
             return self.spark.createDataFrame([], FEED_LINES)
-        return self.spark.read.schema(FEED_LINES).parquet(*paths)
+        pattern = os.path.join(root, "{" + ",".join(sorted(folders)) + "}")
+        if buckets is not None:
+            pattern = os.path.join(pattern, "_bucket={" + ",".join(str(b) for b in sorted(buckets)) + "}")
+        lines = (
+            self.spark.read.schema(LANDED_LINES)
+            .option("basePath", root)
+            .parquet(pattern)
+        )
+        return lines.select(*LINE_COLUMNS)
 
     def _land(self, batch: DataFrame, name: str) -> DataFrame:
         """Land one micro-batch; returns the file ids it touched."""
@@ -156,22 +181,26 @@ class UploadStream:
             self._path("landing", "files"),
             name,
         )
-        write_once(
-            self.spark,
-            lambda: batch.where(F.col("kind") == "line")
-            .select(*LINE_COLUMNS)
-            .dropDuplicates(["file_id", "line_no"]),
-            self._path("landing", "lines"),
-            name,
-        )
+        lines = batch.where(F.col("kind") == "line")
+        if not lines.isEmpty():
+            write_once(
+                self.spark,
+                lambda: lines.select(*LINE_COLUMNS)
+                .dropDuplicates(["file_id", "line_no"])
+                .withColumn("_bucket", _bucket(F.col("file_id"))),
+                self._path("landing", "lines"),
+                name.replace("batch-", "batch=", 1),
+                partition_by=["_bucket"],
+            )
         return batch.select("file_id").distinct()
 
     def _stage(self, touched: DataFrame, name: str, batch_id: int) -> None:
         """Parse the touched files and append their versioned statuses, records and rejects."""
         touched = touched.persist()
         try:
+            buckets = [r[0] for r in touched.select(_bucket(F.col("file_id"))).distinct().collect()]
             files = self.landed_files().join(touched, "file_id", "left_semi")
-            lines = self.landed_lines().join(touched, "file_id", "left_semi")
+            lines = self.landed_lines(buckets).join(touched, "file_id", "left_semi")
             feeds = Feeds(self.spark, files, lines, work_dir=self._scratch(name, "stage"))
             version = F.lit(batch_id).cast("bigint").alias("version")
             outputs = {
