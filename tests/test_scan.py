@@ -88,3 +88,31 @@ def test_records_do_not_depend_on_chunk_size(spark):
     for chunk in (1, 2, 3, 1 << 18):
         got = records.feed_records(df, chunk).orderBy("record_no").collect()
         assert [(r["line_no"], r["record_no"], r["fields"]) for r in got] == expected
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.lists(st.text(alphabet='a," \r', max_size=8), min_size=1, max_size=6),
+        min_size=1,
+        max_size=3,
+    ),
+    st.integers(1, 4),
+)
+def test_records_match_character_walk(spark, files, chunk):
+    import brute
+
+    rows = []
+    for file_id, lines in enumerate(files, start=1):
+        for line_no, text in enumerate(lines, start=1):
+            rows.append((file_id, line_no, text.encode("utf-8")))
+    df = spark.createDataFrame(rows, "file_id long, line_no long, raw binary")
+    got = sorted(
+        (r["file_id"], r["line_no"], r["record_no"], tuple(r["fields"]))
+        for r in records.feed_records(df, chunk).collect()
+    )
+    expected = []
+    for file_id, parsed in brute.records_by_file(rows).items():
+        for record_no, (line_no, fields) in enumerate(parsed, start=1):
+            expected.append((file_id, line_no, record_no, tuple(fields)))
+    assert got == sorted(expected)
