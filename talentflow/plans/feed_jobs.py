@@ -91,14 +91,21 @@ def distinct_feed_datetimes_job(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def _stored_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "hired_employees")
+def _stored_matching(spark: SparkSession, tables_dir: str, ids: DataFrame) -> DataFrame:
+    """Stored hires whose id is among ``ids``.
+
+    The stored table is the largest one; a semi-join against the incoming
+    ids (which Spark broadcasts when they are small) only scans it, where a
+    join of the incoming rows against it would shuffle all of it.
+    """
+    stored = read_table(spark, tables_dir, "hired_employees")
+    return stored.join(ids.select("id").distinct(), "id", "left_semi")
 
 
 def classify_hire_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each resolved hire of a file labelled ``update`` (id stored) or ``insert``."""
     latest = Feeds.read(spark, tables_dir).latest_hires().select("file_id", "id")
-    stored = _stored_ids(spark, tables_dir).select("id").withColumn("stored", F.lit(True))
+    stored = _stored_matching(spark, tables_dir, latest).select("id").withColumn("stored", F.lit(True))
     return latest.join(stored, "id", "left").select(
         "file_id",
         "id",
@@ -109,7 +116,7 @@ def classify_hire_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hire_update_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For corrections of stored hires, which columns each file's record changes."""
     latest = Feeds.read(spark, tables_dir).latest_hires()
-    stored = _stored_ids(spark, tables_dir).select(
+    stored = _stored_matching(spark, tables_dir, latest).select(
         "id",
         *[F.col(c).alias(f"s_{c}") for c in ("name", "hire_datetime", "department_id", "job_id")],
     )
@@ -128,7 +135,7 @@ def check_primary_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hire ids repeated in a file or already stored, which turn an append into an upsert."""
     accepted = Feeds.read(spark, tables_dir).hire_records().where(F.col("reject_reason").isNull())
     counts = accepted.groupBy("file_id", "id").agg(F.count("*").alias("times_in_file"))
-    stored = _stored_ids(spark, tables_dir).select("id").withColumn("in_table", F.lit(True))
+    stored = _stored_matching(spark, tables_dir, counts).select("id").withColumn("in_table", F.lit(True))
     joined = counts.join(stored, "id", "left").withColumn(
         "in_table", F.coalesce(F.col("in_table"), F.lit(False))
     )

@@ -12,11 +12,11 @@ from talentflow.plans import feed_jobs
 def _load(folder):
     files = pq.read_table(os.path.join(folder, "feed_files.parquet")).to_pylist()
     lines = pq.read_table(os.path.join(folder, "feed_lines.parquet")).to_pylist()
-    hires = pq.read_table(os.path.join(folder, "hired_employees.parquet"), columns=["id"]).to_pylist()
+    hires = pq.read_table(os.path.join(folder, "hired_employees.parquet")).to_pylist()
     return (
         [(f["file_id"], f["upload_id"], f["form_field"]) for f in files],
         [(r["file_id"], r["line_no"], r["raw"]) for r in lines],
-        {h["id"] for h in hires},
+        {h["id"]: h for h in hires},
     )
 
 
@@ -24,7 +24,7 @@ def _load(folder):
 def case(request, data_dir):
     folder = os.path.join(data_dir, request.param)
     files, lines, stored = _load(folder)
-    return folder, brute.feed_outputs(files, lines, stored), stored
+    return folder, brute.feed_outputs(files, lines, set(stored)), stored
 
 
 def _rows(df):
@@ -113,6 +113,15 @@ def test_key_checks(spark, case):
             times[(h["file_id"], h["id"])] = times.get((h["file_id"], h["id"]), 0) + 1
     want = sorted((f, i, n, i in stored) for (f, i), n in times.items() if n > 1 or i in stored)
     assert _rows(feed_jobs.check_primary_key_job(spark, folder)) == want
+    audit = []
+    for (f, i), r in latest.items():
+        if i in stored:
+            s = stored[i]
+            audit.append(
+                (f, i, r["name"] != s["name"], r["hire_datetime"] != s["hire_datetime"],
+                 r["department_id"] != s["department_id"], r["job_id"] != s["job_id"])
+            )
+    assert _rows(feed_jobs.hire_update_audit_job(spark, folder)) == sorted(audit)
 
 
 def test_hire_feed_quality(spark, case):
