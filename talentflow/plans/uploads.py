@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from talentflow.operators import cleaning, prefix
 from talentflow.plans.feeds import Feeds
-from talentflow.schemas import DEPARTMENTS_FEED, FEEDS, HIRES_FEED, JOBS_FEED
+from talentflow.schemas import DEPARTMENTS_FEED, FEEDS, JOBS_FEED
 from talentflow.sources.workspace import ensure_checkpoint_dir
 
 MISSING_FILE = "missing_file"

@@ -2,12 +2,11 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from talentflow.operators import reports
 from talentflow.plans.feeds import Feeds
 from talentflow.plans.load import Load
-from talentflow.schemas import DEPARTMENTS_FEED, JOBS_FEED
+from talentflow.schemas import JOBS_FEED
 from talentflow.sources.csv_files import csv_upload_tables, file_lines, read_feed_csv
 from helpers import stored_tables
 

@@ -2,10 +2,8 @@
 
 import random
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from talentflow.operators import prefix, records
 

@@ -3,7 +3,6 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from talentflow.plans import feed_jobs
 from talentflow.plans.load import Load

@@ -1,7 +1,6 @@
 """Upload decisions and keyed merges on small invented uploads."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import stored_tables, upload_tables
 from talentflow.operators import merge
