@@ -96,6 +96,7 @@ class UploadStream:
         load: bool = True,
         report_year: int | None = reports.REPORT_YEAR,
         max_files_per_trigger: int | None = None,
+        compact_every: int | None = None,
     ):
         self.spark = spark
         self.files_source = files_source
@@ -105,6 +106,7 @@ class UploadStream:
         self.with_load = load
         self.report_year = report_year
         self.max_files_per_trigger = max_files_per_trigger
+        self.compact_every = compact_every
 
     def _path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
@@ -113,6 +115,17 @@ class UploadStream:
         """A new work folder for one attempt at one micro-batch."""
         return self._path("work", name, f"{part}-{uuid.uuid4().hex}")
 
+    def _live_paths(self, parent: str) -> list[str]:
+        """Finished folders to read: the latest compaction and the batches after it."""
+        done = finished_folders(self.spark, parent)
+        compactions = {n: p for n, p in done.items() if "compact-" in n}
+        if not compactions:
+            return list(done.values())
+        latest = max(compactions, key=lambda n: int(n[-12:]))
+        upto = int(latest[-12:])
+        newer = [p for n, p in done.items() if "compact-" not in n and int(n[-12:]) > upto]
+        return [compactions[latest], *newer]
+
     def _source(self, schema, path: str) -> DataFrame:
         reader = self.spark.readStream.schema(schema)
         if self.max_files_per_trigger:
@@ -146,7 +159,7 @@ class UploadStream:
         return files.unionByName(lines)
 
     def landed_files(self) -> DataFrame:
-        paths = list(finished_folders(self.spark, self._path("landing", "files")).values())
+        paths = self._live_paths(self._path("landing", "files"))
         if not paths:
             return self.spark.createDataFrame([], FEED_FILES)
         return self.spark.read.schema(FEED_FILES).parquet(*paths).dropDuplicates(["file_id"])
@@ -160,7 +173,7 @@ class UploadStream:
         of the files it touched.
         """
         root = self._path("landing", "lines")
-        folders = [os.path.basename(p.rstrip("/")) for p in finished_folders(self.spark, root).values()]
+        folders = [os.path.basename(p.rstrip("/")) for p in self._live_paths(root)]
         if not folders or buckets == []:
             return self.spark.createDataFrame([], FEED_LINES)
         pattern = os.path.join(root, "{" + ",".join(sorted(folders)) + "}")
@@ -214,21 +227,48 @@ class UploadStream:
         finally:
             touched.unpersist()
 
-    def _current(self, table: str) -> DataFrame | None:
+    def _current(self, table: str, keep_version: bool = False) -> DataFrame | None:
         """Rows of a staging table from each file's latest version.
 
         Every touched file with a file row gets a status row in its version,
         so the status table decides which version of a file is current, also
         for the other tables where a newer version may hold no rows.
         """
-        paths = list(finished_folders(self.spark, self._path("staged", table)).values())
+        paths = self._live_paths(self._path("staged", table))
         if not paths:
             return None
         rows = self.spark.read.parquet(*paths)
-        status_paths = list(finished_folders(self.spark, self._path("staged", "status")).values())
-        versions = self.spark.read.parquet(*status_paths)
+        versions = self.spark.read.parquet(*self._live_paths(self._path("staged", "status")))
         latest = versions.groupBy("file_id").agg(F.max("version").alias("version"))
-        return rows.join(latest, ["file_id", "version"], "left_semi").drop("version")
+        current = rows.join(latest, ["file_id", "version"], "left_semi")
+        return current if keep_version else current.drop("version")
+
+    def compact(self, upto: int) -> None:
+        """Fold every folder up to batch ``upto`` into one compacted folder per table.
+
+        The staging tables keep each file's current version, the landing
+        tables their distinct rows.  Later reads use the latest compaction
+        and the batches after it; the folders it covers are left in place
+        (and can be expired by the storage's retention rules).
+        """
+        name = f"compact-{upto:012d}"
+        staged = {}
+        for table in ("status", "dimension_records", "hire_records", "quarantine"):
+            current = self._current(table, keep_version=True)
+            if current is not None:
+                staged[table] = current.where(F.col("version") <= upto)
+        for table, current in staged.items():
+            write_once(self.spark, lambda c=current: c, self._path("staged", table), name)
+        write_once(self.spark, self.landed_files, self._path("landing", "files"), name)
+        write_once(
+            self.spark,
+            lambda: self.landed_lines()
+            .dropDuplicates(["file_id", "line_no"])
+            .withColumn("_bucket", _bucket(F.col("file_id"))),
+            self._path("landing", "lines"),
+            f"batch={name}",
+            partition_by=["_bucket"],
+        )
 
     def staged_feeds(self) -> Feeds:
         """The current statuses and typed records of every landed file."""
@@ -276,6 +316,8 @@ class UploadStream:
             self._stage(self._land(batch, name), name, batch_id)
         finally:
             batch.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
         if self.with_load:
             self._load(name)
 

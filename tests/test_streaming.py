@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from talentflow.plans import feed_jobs
 from talentflow.plans.load import Load
@@ -18,7 +19,8 @@ def _split(table, column, parts):
         yield table.filter(mask)
 
 
-def test_stream_in_pieces_with_restart(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("compact_every", [None, 2])
+def test_stream_in_pieces_with_restart(spark, data_dir, tmp_path, compact_every):
     source = os.path.join(data_dir, "sf0.001")
     files = pq.read_table(os.path.join(source, "feed_files.parquet"))
     lines = pq.read_table(os.path.join(source, "feed_lines.parquet"))
@@ -33,12 +35,13 @@ def test_stream_in_pieces_with_restart(spark, data_dir, tmp_path):
     pq.write_table(line_parts[1], lines_dir / "b.parquet")
     pq.write_table(file_parts[0], files_dir / "a.parquet")
     root = str(tmp_path / "stream")
-    stream = UploadStream(spark, str(files_dir), str(lines_dir), source, root, max_files_per_trigger=1)
+    options = {"max_files_per_trigger": 1, "compact_every": compact_every}
+    stream = UploadStream(spark, str(files_dir), str(lines_dir), source, root, **options)
     stream.run()
     pq.write_table(line_parts[2], lines_dir / "c.parquet")
     pq.write_table(line_parts[1], lines_dir / "d.parquet")
     pq.write_table(file_parts[1], files_dir / "b.parquet")
-    restarted = UploadStream(spark, str(files_dir), str(lines_dir), source, root, max_files_per_trigger=1)
+    restarted = UploadStream(spark, str(files_dir), str(lines_dir), source, root, **options)
     restarted.run()
 
     batch = Load.read(spark, source)
@@ -49,6 +52,8 @@ def test_stream_in_pieces_with_restart(spark, data_dir, tmp_path):
     assert sorted(map(tuple, restarted.quarantine().collect())) == sorted(
         map(tuple, feed_jobs.hire_rejects_job(spark, source).collect())
     )
+    if compact_every:
+        assert any("compact-" in p for p in restarted._live_paths(os.path.join(root, "staged", "status")))
     # Running again with nothing new changes nothing.
     before = sorted(map(tuple, restarted.quarantine().collect()))
     UploadStream(spark, str(files_dir), str(lines_dir), source, root).run()
