@@ -81,3 +81,17 @@ def test_text_report_file(spark, data_dir, tmp_path):
         written = fh.read().split("\n")
     assert written[: len(lines)] == [r["line"] for r in lines]
     assert [r["line_no"] for r in lines] == list(range(1, len(lines) + 1))
+
+
+def test_json_report_folder(spark, data_dir, tmp_path):
+    import json
+
+    folder = os.path.join(data_dir, "sf0.01")
+    out = str(tmp_path / "above_average")
+    objects = report_jobs.above_average_json_job(spark, folder, output_dir=out).collect()
+    part = next(f for f in sorted(os.listdir(out)) if f.startswith("part-"))
+    with open(os.path.join(out, part), encoding="utf-8") as fh:
+        written = [json.loads(line) for line in fh if line.strip()]
+    assert written == [json.loads(r["json"]) for r in objects]
+    assert [r["seq"] for r in objects] == list(range(1, len(objects) + 1))
+    assert all(set(o) == {"id", "department", "hired"} for o in written)
