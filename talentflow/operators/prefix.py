@@ -199,15 +199,21 @@ def previous_value(
     )
 
 
-def dense_sequence(df: DataFrame, order: list[str], name: str, partitions: int = 64) -> DataFrame:
+def dense_sequence(df: DataFrame, order: list, name: str, partitions: int = 64) -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order``, numbered without a single-task sort.
 
-    Rows are range-partitioned by ``order``; each range is numbered by its
-    own window, and the row counts of the earlier ranges are added.
+    Rows are range-partitioned by ``order`` and numbered within each range;
+    the row counts of the earlier ranges are added.  Range boundaries come
+    from sampling, which may differ between two evaluations of the same
+    plan, so the per-range numbers are checkpointed once and both the counts
+    and the numbering read that one copy.  ``order`` must identify each row.
     """
+    from talentflow.sources.workspace import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
     ranged = df.repartitionByRange(partitions, *order).withColumn("_range", F.spark_partition_id())
     w_local = Window.partitionBy("_range").orderBy(*order)
-    local = ranged.withColumn("_local_seq", F.row_number().over(w_local))
+    local = ranged.withColumn("_local_seq", F.row_number().over(w_local)).checkpoint(eager=True)
     counts = local.groupBy("_range").agg(F.max("_local_seq").alias("_n"))
     w_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(w_ranges), F.lit(0)).alias("_offset"))

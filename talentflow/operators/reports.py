@@ -12,7 +12,7 @@ Parquet scan as a pushed filter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentflow.functions.dates import year_range
@@ -286,9 +286,11 @@ def jobs_above_average(hires: DataFrame, jobs: DataFrame, year: int = REPORT_YEA
 
 
 def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
-    """Number rows 1.. in ``order``.
+    """Number rows 1.. in ``order``, without sorting everything in one task.
 
-    Used on finished reports only; their size is bounded by the product of
-    the dimension tables, not by the hires, so one ordered window is cheap.
+    ``order`` must identify each row.  Rows are range-partitioned by the
+    order, numbered per range, and offset by the sizes of earlier ranges.
     """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    from talentflow.operators.prefix import dense_sequence
+
+    return dense_sequence(df, order, name, partitions=16)

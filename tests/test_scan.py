@@ -114,3 +114,13 @@ def test_records_match_character_walk(spark, files, chunk):
         for record_no, (line_no, fields) in enumerate(parsed, start=1):
             expected.append((file_id, line_no, record_no, tuple(fields)))
     assert got == sorted(expected)
+
+
+def test_dense_sequence_over_many_ranges(spark):
+    rnd = random.Random(11)
+    keys = rnd.sample(range(10**9), 20000)
+    df = spark.createDataFrame([(k, k % 7) for k in keys], "k long, g long")
+    got = prefix.dense_sequence(df, ["g", "k"], "n", partitions=16).collect()
+    assert sorted((r["g"], r["k"], r["n"]) for r in got) == [
+        (g, k, i + 1) for i, (g, k) in enumerate(sorted((k % 7, k) for k in keys))
+    ]
