@@ -36,3 +36,13 @@ def uniform(*columns: Column, seed: int = 0) -> Column:
     """A number in (0, 1) that depends on the columns' values only, so reruns agree."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11)
     return (bits.cast("double") + 0.5) / float(1 << 53)
+
+
+def draw(df: DataFrame, n: int, *by: Column, seed: int = 0) -> DataFrame:
+    """``n`` rows, or all if there are fewer, drawn evenly by hashes of the columns ``by``.
+
+    The cut-off is found from the hashes alone, so that only drawn rows are moved.
+    """
+    place = uniform(*by, seed=seed)
+    last = df.select(place.alias("place")).orderBy("place").limit(n).agg(F.max("place")).first()[0]
+    return df.where(place <= F.lit(last)).orderBy(place).limit(n)

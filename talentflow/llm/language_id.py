@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentflow.llm import crf
-from talentflow.llm.common import read_documents, uniform
+from talentflow.llm.common import draw, read_documents
 
 FEATURES = 1 << 17
 NGRAMS = (1, 2, 3, 4)
@@ -88,20 +88,22 @@ class LanguageModel:
 
 
 def train(
-    docs: DataFrame, text: str = "text", lang: str = "lang", sample: int = 600, seed: int = 0
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    lang: str = "lang",
+    sample: int = 600,
+    seed: int = 0,
 ) -> LanguageModel:
     """Learn from at most ``sample`` labelled texts, drawn evenly from all of them.
 
     The sample is read as one long chain, so that the joints between texts teach how
     rarely the language changes.  Without any labelled text the model knows no language.
     """
-    drawn = (
-        docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
-        .where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
-        .orderBy(uniform(F.col("text"), seed=seed), "lang")
-        .limit(sample)
-        .collect()
-    )
+    labelled = docs.select(
+        F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")
+    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    drawn = draw(labelled, sample, F.col("doc_id"), seed=seed).collect()
     languages = sorted({r["lang"] for r in drawn})
     if not drawn:
         return LanguageModel([], None)
