@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,3 +156,17 @@ def identify_languages_job(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder)
     model = train(docs.where(~held_out()))
     return identify_languages(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text: str = "text") -> DataFrame:
+    """The rows, with all their columns, that are mostly in one language the model knows."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def identified(texts: pd.Series) -> pd.Series:
+        found = []
+        for k in range(0, len(texts), 500):
+            found += shared.value.predict([t if isinstance(t, str) else None for t in texts[k : k + 500]])
+        return pd.Series([name != UNKNOWN and score >= min_score for name, score in found], dtype=bool)
+
+    return docs.where(identified(F.col(text)))
