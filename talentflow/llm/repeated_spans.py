@@ -106,11 +106,12 @@ def remove_repeated_spans(docs: DataFrame, length: int = 200, doc_id: str = "doc
     groups = mixed.count() // GROUP + 1
     wanted = mixed.groupBy("row").agg(F.collect_list("run").alias("runs"))
     start, count = F.shiftright("run.at", 10), F.col("run.at").bitwiseAND(F.lit(1023))
+    # Both joins with the texts read the same columns, so Spark shuffles the texts once.
     pieces = (
-        rows.select("row", "text")
-        .join(wanted, "row")
-        .select("row", "text", F.explode("runs").alias("run"))
+        rows.join(wanted, "row")
+        .select("doc_id", "row", "text", F.explode("runs").alias("run"))
         .select(
+            "doc_id",
             "row",
             "run.bucket",
             "run.copies",
