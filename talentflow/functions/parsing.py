@@ -34,12 +34,12 @@ NULL_TOKENS = (
 )
 
 # An integer id: optional sign, digits, optional fraction (truncated).
-_ID_PATTERN = r"^([+-]?)([0-9]+)(\.[0-9]*)?$"
+_ID_PATTERN = r"\A([+-]?)([0-9]+)(\.[0-9]*)?\z"
 
 # YYYY-MM-DDTHH:MM:SSZ with one- or two-digit parts after the year and the
 # T and Z in either case; nothing else around it.
 _TIMESTAMP_PATTERN = (
-    r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[Tt]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})[Zz]$"
+    r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[Tt]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})[Zz]\z"
 )
 
 

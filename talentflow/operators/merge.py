@@ -49,22 +49,20 @@ def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def key_conflicts(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Batch keys that repeat in the batch or exist in the target."""
     repeated = batch.groupBy(key).agg(F.count("*").alias("times_in_batch"))
-    present = target.select(key).distinct().withColumn("in_target", F.lit(True))
-    joined = repeated.join(present, key, "left").withColumn(
+    # Only keys of the batch are looked for, so the target is filtered before anything else.
+    present = target.select(key).join(repeated.select(key), key, "left_semi").distinct()
+    joined = repeated.join(present.withColumn("in_target", F.lit(True)), key, "left").withColumn(
         "in_target", F.coalesce(F.col("in_target"), F.lit(False))
     )
     return joined.where((F.col("times_in_batch") > 1) | F.col("in_target"))
 
 
-def append(target: DataFrame, batch: DataFrame, key: str, max_rows: int | None = None) -> DataFrame:
+def append(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Target plus batch, after checking that every batch key is new and unique.
 
-    Raises :class:`KeyConflict` (and changes nothing) when the check fails,
-    or when ``max_rows`` is given and the batch is larger.  The check is one
-    aggregation and one join that stop at the first conflict.
+    Raises :class:`KeyConflict` (and changes nothing) when the check fails.
+    The check is one aggregation and one join that stop at the first conflict.
     """
-    if max_rows is not None and batch.limit(max_rows + 1).count() > max_rows:
-        raise KeyConflict(f"batch has more than {max_rows} rows")
     if key_conflicts(target, batch, key).limit(1).count() > 0:
         raise KeyConflict(f"batch keys repeat or already exist in the target ({key})")
     return target.unionByName(batch.select(*target.columns))

@@ -12,14 +12,13 @@ def write_text_lines(lines: DataFrame, path: str) -> None:
     Text reports are bounded by the dimension tables, so a single ordered
     file is both cheap and what a reader of the report expects.
     """
-    lines.orderBy("line_no").select("line").coalesce(1).write.mode("errorifexists").text(path)
+    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.mode("errorifexists").text(path)
 
 
 def write_json_lines(objects: DataFrame, path: str) -> None:
     """Write the ``json`` column as JSON lines, in ``seq`` order."""
-    objects.orderBy("seq").select(F.col("json").alias("value")).coalesce(1).write.mode(
-        "errorifexists"
-    ).text(path)
+    ordered = objects.repartition(1).sortWithinPartitions("seq")
+    ordered.select(F.col("json").alias("value")).write.mode("errorifexists").text(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:

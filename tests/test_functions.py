@@ -63,6 +63,7 @@ def test_ids(spark):
         "9223372036854775807": 2**63 - 1,
         "9223372036854775808": None, "abc": None, "": None, "7a": None, ".5": None,
         "#12": None, "1e3": None, "\t7": None, None: None,
+        "12\n": None, "12\r": None, "7.5\n": None,
     }
     assert _eval(spark, list(cases), parse_feed_id) == list(cases.values())
 

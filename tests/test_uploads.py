@@ -105,6 +105,4 @@ def test_merge_operators(spark):
     assert merge.append(target, new, "id").count() == 6
     with pytest.raises(merge.KeyConflict):
         merge.append(target, new.unionByName(new), "id")
-    with pytest.raises(merge.KeyConflict):
-        merge.append(target, new, "id", max_rows=1)
     assert merge.append(target, empty, "id").count() == 4
