@@ -168,22 +168,22 @@ class UploadStream:
         """Landed lines, optionally only those in the given file-id buckets.
 
         Each batch is a ``batch=<id>`` folder partitioned by ``_bucket``; one
-        glob over the finished batch folders (and the wanted buckets) reads
-        them as a single table, so a batch only lists and reads the buckets
-        of the files it touched.
+        glob over the finished batch folders reads them as a single table.  The
+        filter on ``_bucket`` prunes the other buckets, and gives no rows for a
+        file whose lines have not arrived yet.
         """
         root = self._path("landing", "lines")
         folders = [os.path.basename(p.rstrip("/")) for p in self._live_paths(root)]
         if not folders or buckets == []:
             return self.spark.createDataFrame([], FEED_LINES)
         pattern = os.path.join(root, "{" + ",".join(sorted(folders)) + "}")
-        if buckets is not None:
-            pattern = os.path.join(pattern, "_bucket={" + ",".join(str(b) for b in sorted(buckets)) + "}")
         lines = (
             self.spark.read.schema(LANDED_LINES)
             .option("basePath", root)
             .parquet(pattern)
         )
+        if buckets is not None:
+            lines = lines.where(F.col("_bucket").isin(*buckets))
         return lines.select(*LINE_COLUMNS)
 
     def _land(self, batch: DataFrame, name: str) -> DataFrame:

@@ -58,3 +58,24 @@ def test_stream_in_pieces_with_restart(spark, data_dir, tmp_path, compact_every)
     before = sorted(map(tuple, restarted.quarantine().collect()))
     UploadStream(spark, str(files_dir), str(lines_dir), source, root).run()
     assert sorted(map(tuple, restarted.quarantine().collect())) == before
+
+
+def test_file_rows_before_any_of_their_lines(spark, data_dir, tmp_path):
+    source = os.path.join(data_dir, "sf0.001")
+    files = pq.read_table(os.path.join(source, "feed_files.parquet"))
+    lines = pq.read_table(os.path.join(source, "feed_lines.parquet"))
+    files_dir, lines_dir = tmp_path / "files", tmp_path / "lines"
+    files_dir.mkdir()
+    lines_dir.mkdir()
+    one = lines["file_id"][0].as_py()
+    of_one = [i == one for i in lines["file_id"].to_pylist()]
+    pq.write_table(lines.filter(of_one), lines_dir / "a.parquet")
+    pq.write_table(files, files_dir / "a.parquet")
+    args = spark, str(files_dir), str(lines_dir), source, str(tmp_path / "stream")
+    UploadStream(*args).run()
+    pq.write_table(lines.filter([not x for x in of_one]), lines_dir / "b.parquet")
+    stream = UploadStream(*args)
+    stream.run()
+    assert sorted(map(tuple, stream.quarantine().collect())) == sorted(
+        map(tuple, feed_jobs.hire_rejects_job(spark, source).collect())
+    )
