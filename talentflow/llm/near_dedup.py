@@ -25,6 +25,7 @@ from talentflow.llm.words import mix, word_hashes
 #: 40 bands of 6 hashes miss a pair of similarity 0.8 with a probability of 1 in 190,000.
 BANDS, ROWS = 40, 6
 HASHES = BANDS * ROWS
+BAND_BITS = 6
 BATCH = 48
 MISS = 1e-5
 #: Nodes of a bucket compared with each other in one task; larger buckets are split.
@@ -62,6 +63,11 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return lowest
 
 
+def signature_bytes(lowest: np.ndarray) -> np.ndarray:
+    """One byte of each hash.  A smallest value's upper bits are mostly zero, so all are mixed first."""
+    return ((lowest * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
+
+
 @lru_cache
 def least_matches(threshold: float, miss: float) -> list[int]:
     """For each number of batches compared, the fewest equal bytes that keep a pair.
@@ -107,7 +113,8 @@ def _bytes(column: pa.Array | list) -> np.ndarray:
 
 def connected(edges: DataFrame) -> DataFrame:
     """``id, root``: the smallest id each id of the edges ``a, b`` is connected to."""
-    both = stage(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "near-edges")
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stage(edges.select(F.explode(ways).alias("way")).select("way.*").distinct(), "near-edges")
     roots = stage(both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("root")), "near-roots")
     while True:
         near = (
@@ -151,12 +158,7 @@ def near_duplicates(
             for k in range(0, batch.num_rows, 500):
                 part = batch.slice(k, 500)
                 sets = shingle_sets([t or "" for t in part.column("text").to_pylist()], shingle_words)
-                signs = [signature(s) for s in sets]
-                bands = [
-                    mix(s.reshape(BANDS, ROWS).astype(np.uint64) @ FACTORS[:ROWS].astype(np.uint64) ** np.uint64(2)
-                        + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-                    for s in signs
-                ]
+                signs = [signature_bytes(signature(s)) for s in sets]
                 digest = [(mix(s).sum(), mix(s + np.uint64(1)).sum()) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -164,16 +166,15 @@ def near_duplicates(
                         part.column("row"),
                         pa.array(map(len, sets), pa.int64()),
                         *(pa.array(np.array([d[i] for d in digest], np.uint64).view(np.int64)) for i in (0, 1)),
-                        pa.array(bands, pa.list_(pa.int64())),
-                        pa.array([(s >> np.uint32(24)).astype(np.uint8).tobytes() for s in signs], pa.binary()),
+                        pa.array([s.tobytes() for s in signs], pa.binary()),
                     ],
-                    names=["doc_id", "row", "n", "d1", "d2", "bands", "signs"],
+                    names=["doc_id", "row", "n", "d1", "d2", "signs"],
                 )
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
     signed = stage(
         rows.mapInArrow(
-            sign, f"doc_id {id_type}, row long, n long, d1 long, d2 long, bands array<long>, signs binary"
+            sign, f"doc_id {id_type}, row long, n long, d1 long, d2 long, signs binary"
         ),
         "near-signatures",
     )
@@ -183,21 +184,19 @@ def near_duplicates(
         .agg(
             F.min("doc_id").alias("least_id"),
             F.first("row").alias("row"),
-            F.first("bands").alias("bands"),
             F.first("signs").alias("signs"),
         )
         .withColumn("id", F.monotonically_increasing_id()),
         "near-nodes",
     )
-    members = nodes.select("id", F.explode("bands").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = stage(members.join(sizes, "bucket"), "near-buckets")
-    # The text that the others were copied from shares the most buckets with them.
-    central = shared.groupBy("id").agg(F.sum("size").alias("weight"))
-    leaders = (
-        shared.join(central, "id").groupBy("bucket").agg(F.max(F.struct("weight", F.negative("id").alias("id"))).alias("top"))
-    ).select("bucket", F.negative("top.id").alias("leader"))
-    shared = stage(shared.join(leaders, "bucket").where("id <> leader"), "near-leaders")
+    # A bucket is a hash of the band's bytes over the band's number, which takes the lowest bits.
+    bands = nodes.select("id", "signs", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
+    key = F.xxhash64(F.substring("signs", F.col("band") * ROWS + 1, F.lit(ROWS)))
+    bucket = F.shiftleft(key, BAND_BITS).bitwiseOR(F.col("band").cast("long"))
+    # Counting the buckets and looking up their leaders share this one shuffle.
+    members = bands.select("id", bucket.alias("bucket")).dropna().repartition("bucket")
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("leader"))
+    shared = stage(members.join(sizes.where("size > 1"), "bucket").where("id <> leader"), "near-buckets")
     with_leader = shared.select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct()
     signs = nodes.select("id", "signs")
 
@@ -238,41 +237,68 @@ def near_duplicates(
         .select("bucket")
     )
     open_nodes = stage(placed.join(apart, "bucket"), "near-open")
-    open_sets = _sets(open_nodes.select("id"), nodes, rows, shingle_words)
     spread = (
         open_nodes.withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
         .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("own", "other"))
         .withColumn("high", F.greatest("own", "other"))
-        .join(nodes.select("id", "signs", "bands").join(open_sets, "id"), "id")
-        .select("bucket", "low", "high", "own", "id", "root", "signs", "bands", "set")
+        .select("bucket", "low", "high", "own", "id", "root")
     )
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+    def in_turn(rows: pd.DataFrame) -> pd.DataFrame:
         # The nodes of the largest component come last: they need no turn of their own.
         many = rows.groupby("root")["id"].transform("size")
-        rows = rows.assign(many=many).sort_values(["many", "root", "id"], ignore_index=True)
-        signs, bands = _bytes(rows["signs"].tolist()), np.stack(rows["bands"].tolist())
-        root, block, ids = (rows[c].to_numpy() for c in ("root", "own", "id"))
+        return rows.assign(many=many).sort_values(["many", "root", "id"], ignore_index=True)
+
+    def candidates(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+        """Each row's later rows of other components that may be similar to it."""
+        signs = _bytes(rows["signs"].tolist())
+        root, block = rows["root"].to_numpy(), rows["own"].to_numpy()
         crossing = rows["low"].iat[0] != rows["high"].iat[0]
-        band = int((bands[0] == rows["bucket"].iat[0]).argmax())
-        found = []
+        band = rows["bucket"].iat[0] & ((1 << BAND_BITS) - 1)
         for k in range(int((root != root[-1]).sum())):
             other = np.arange(k + 1, len(rows))
             other = other[(root[other] != root[k]) & ((block[other] != block[k]) == crossing)]
-            # A pair that shares several buckets is compared in the first of them.
-            other = other[(bands[other] == bands[k]).argmax(1) == band]
             other = other[possible(np.broadcast_to(signs[k], (len(other), HASHES)), signs[other], threshold)]
+            # A pair that shares several buckets is compared in the first of them.
+            shared_bands = (signs[other] == signs[k]).reshape(len(other), BANDS, ROWS).all(2)
+            other = other[shared_bands.argmax(1) == band]
             if len(other):
-                good = similar(np.frombuffer(rows["set"].iat[k], np.uint64), rows["set"].iloc[other], threshold)
-                # One link to each component joins all of it.
-                other = other[good]
-                other = other[np.unique(root[other], return_index=True)[1]]
-                found += [(ids[k], ids[j]) for j in other]
+                yield k, other
+
+    def hopeful(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = in_turn(rows)
+        keep = np.zeros(len(rows), bool)
+        for k, other in candidates(rows):
+            keep[k] = keep[other] = True
+        return rows.loc[keep, ["bucket", "low", "high", "own", "id", "root"]]
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = in_turn(rows)
+        root, ids = rows["root"].to_numpy(), rows["id"].to_numpy()
+        found = []
+        for k, other in candidates(rows):
+            good = similar(np.frombuffer(rows["set"].iat[k], np.uint64), rows["set"].iloc[other], threshold)
+            # One link to each component joins all of it.
+            other = other[good]
+            other = other[np.unique(root[other], return_index=True)[1]]
+            found += [(ids[k], ids[j]) for j in other]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    rest = spread.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long")
+    # Signatures alone tell which nodes have a possible partner; only those carry their sets.
+    partnered = stage(
+        spread.join(signs, "id")
+        .groupBy("bucket", "low", "high")
+        .applyInPandas(hopeful, "bucket long, low int, high int, own int, id long, root long"),
+        "near-partnered",
+    )
+    open_sets = _sets(partnered.select("id"), nodes, rows, shingle_words)
+    rest = (
+        partnered.join(signs.join(open_sets, "id"), "id")
+        .groupBy("bucket", "low", "high")
+        .applyInPandas(compare, "a long, b long")
+    )
     roots = connected(linked.union(rest))
 
     component = nodes.select("n", "d1", "d2", "id", "least_id").join(roots, "id", "left")
