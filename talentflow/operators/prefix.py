@@ -176,9 +176,12 @@ def previous_value(
     value: str,
     name: str,
     chunk_size: int = DEFAULT_CHUNK,
+    where: str | None = None,
 ) -> DataFrame:
     """Add ``name``: ``value`` of the nearest earlier row (by ``order``) of the same ``part``.
 
+    With ``where``, a boolean column, only rows that have it set are looked back to.
+
     Chunked like :func:`line_scan`, so a key with a very long history is
     scanned by many tasks: the last value within each chunk, the last value
     of the earlier chunks, and the nearer of the two.
@@ -186,6 +189,8 @@ def previous_value(
     chunked = with_chunk(df, order, chunk_size)
     cpart = [*part, CHUNK]
     tagged = F.struct(F.col(order).alias("o"), F.col(value).alias("v"))
+    if where:
+        tagged = F.when(F.col(where), tagged)
     w_local = Window.partitionBy(*cpart).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = chunked.withColumn("_prev_local", F.max(tagged).over(w_local))
     chunk_last = chunked.groupBy(*cpart).agg(F.max(tagged).alias("_chunk_last"))

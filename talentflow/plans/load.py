@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from talentflow.operators import prefix, reports
 from talentflow.plans.feeds import Feeds
-from talentflow.plans.uploads import SEQUENTIAL_LIMIT, Uploads, name_changes
+from talentflow.plans.uploads import Uploads, dimension_assignments, name_changes
 from talentflow.schemas import DEPARTMENTS_FEED, HIRES_FEED, JOBS_FEED
 from talentflow.sources.tables import read_table
 from talentflow.sources.workspace import new_output_dir, write_once
@@ -42,14 +42,13 @@ class Load:
         jobs: DataFrame,
         hires: DataFrame,
         output_dir: str | None = None,
-        sequential_limit: int = SEQUENTIAL_LIMIT,
     ):
         self.spark = spark
         self.feeds = feeds
         self.departments = departments
         self.jobs = jobs
         self.hires = hires
-        self.uploads = Uploads(spark, feeds, departments, jobs, sequential_limit)
+        self.uploads = Uploads(spark, feeds, departments, jobs)
         self.output_dir = output_dir or new_output_dir(spark, "load")
 
     @classmethod
@@ -70,14 +69,25 @@ class Load:
 
     @property
     def outcomes(self) -> DataFrame:
-        return self._persisted("upload_outcomes", lambda: self.uploads.plan.outcomes)
+        return self._persisted("upload_outcomes", lambda: self.uploads.outcomes)
 
     @cached_property
     def applied(self) -> DataFrame:
         return self.outcomes.where(F.col("status") == "applied").select("upload_id", "seq")
 
+    @cached_property
+    def assignments(self) -> DataFrame:
+        """``feed, seq, id, name``: stored names as seq 0, and what each applied upload writes.
+
+        Taken from the saved outcomes, so a resumed load keeps to its first decisions.
+        """
+        return self._persisted(
+            "dimension_assignments",
+            lambda: dimension_assignments(self.feeds, self.applied, self.departments, self.jobs),
+        )
+
     def _dimension_table(self, feed) -> DataFrame:
-        live = self.uploads.plan.assignments.where(F.col("feed") == feed.name)
+        live = self.assignments.where(F.col("feed") == feed.name)
         final = live.groupBy("id").agg(F.max_by("name", "seq").alias(feed.name_column))
         return final.select("id", feed.name_column)
 
@@ -92,6 +102,9 @@ class Load:
     @cached_property
     def upload_hires(self) -> DataFrame:
         """``seq`` plus the hire columns of each applied upload's resolved records."""
+        return self._persisted("upload_hires", self._upload_hires)
+
+    def _upload_hires(self) -> DataFrame:
         files = self.feeds.files.where(F.col("form_field") == HIRES_FEED.form_field).select(
             "file_id", "upload_id"
         )
@@ -142,7 +155,7 @@ class Load:
             F.count_if(~F.col("is_empty") & F.col("reject_reason").isNotNull()).alias("rejected"),
         )
         # Kept ids per file and the first sequence number at which each id exists.
-        dim_kept = self.uploads.plan.assignments
+        dim_kept = self.assignments
         first_dim = dim_kept.groupBy("feed", "id").agg(F.min("seq").alias("first_seq"))
         dim_kinds = (
             dim_kept.where(F.col("seq") > 0)
@@ -191,7 +204,7 @@ class Load:
         return self._persisted("load_metrics", self._metrics)
 
     def _rename_log(self) -> DataFrame:
-        changes = name_changes(self.uploads.plan.assignments)
+        changes = name_changes(self.assignments)
         renamed = changes.where(
             (F.col("seq") > 0) & F.col("had_prev") & (F.col("prev_name") != F.col("name"))
         )

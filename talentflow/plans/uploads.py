@@ -8,22 +8,18 @@ invalid id, or when merging its dimension files into the current dimension
 state would let two ids share a name.  Refused uploads change nothing.
 
 The first three reasons depend on the upload alone and are decided for all
-uploads at once.  The name check depends on the state left by the earlier
-applied uploads.  It is resolved as a fixed point over set-based jobs: assume
-every remaining candidate is applied, compute for every (feed, name) how many
-ids hold it after each upload from running sums of gain/loss events (no
-pairwise comparison of ids), and take the first upload that leaves a name
-with two holders.  That upload is certainly refused, because all earlier
-assumptions were right; it is removed and the next round starts from it.
-Each round settles at least one upload, and rounds are only needed for
-uploads actually refused by the name check.  The rounds only look at names
-that two different ids are ever given, and at the ids holding them, which is
-usually a tiny part of the dimension history.
+uploads at once.  The name check depends on which earlier uploads were refused
+by it.  Start with none refused and decide all uploads at once on the state
+that the others leave; repeat with the refusals found until they no longer
+change.  After k rounds the first k uploads are certainly right, so this ends
+at the one-by-one answer; refusals that don't depend on each other settle in
+the same round.  Holders of a name are running sums of gain and loss events, so
+no two ids are ever paired up, and only names that two ids are ever given, with
+the ids that hold them, take part.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,23 +99,28 @@ def name_changes(assignments: DataFrame) -> DataFrame:
     )
 
 
-def first_name_conflict(changes: DataFrame) -> DataFrame:
-    """Uploads after which some (feed, name) has two or more holders.
+def name_clashes(disputed: DataFrame, refused: DataFrame) -> DataFrame:
+    """``seq`` of the uploads that would leave a name with two holders, if ``refused`` change nothing.
 
-    Holder counts come from running sums of +1 (an id takes the name) and
-    -1 (an id leaves it) events per (feed, name), so only names that change
-    hands are scanned and no two ids are ever paired up.
+    Refused uploads are decided again like all others, on the state before them.
     """
-    moved = changes.where(~F.col("had_prev") | (F.col("prev_name") != F.col("name")))
-    gains = moved.select("feed", F.col("name").alias("n"), "seq", F.lit(1).alias("d"))
-    losses = moved.where("had_prev").select("feed", F.col("prev_name").alias("n"), "seq", F.lit(-1).alias("d"))
-    events = gains.unionByName(losses).groupBy("feed", "n", "seq").agg(
-        F.sum("d").alias("d"), F.max("d").alias("gain")
+    marked = disputed.join(refused.withColumn("refused", F.lit(True)), "seq", "left").withColumn(
+        "stands", F.col("refused").isNull()
     )
-    running = prefix.running_count(
-        prefix.with_chunk(events, "seq"), ["feed", "n"], "seq", "d", "holders"
+    changes = prefix.previous_value(marked, ["feed", "id"], "seq", "name", "prev_name", where="stands")
+    had = F.col("prev_name_found")
+    moved = changes.where(~had | (F.col("prev_name") != F.col("name")))
+    gains = moved.select("feed", F.col("name").alias("n"), "seq", "stands", F.lit(1).alias("d"))
+    losses = moved.where(had).select("feed", F.col("prev_name").alias("n"), "seq", "stands", F.lit(-1).alias("d"))
+    events = (
+        gains.unionByName(losses)
+        .groupBy("feed", "n", "seq", "stands")
+        .agg(F.sum("d").alias("d"))
+        .withColumn("lasting", F.when(F.col("stands"), F.col("d")).otherwise(0))
     )
-    return running.where((F.col("gain") > 0) & (F.col("holders") > 1) & (F.col("seq") > 0)).select("seq").distinct()
+    running = prefix.running_count(prefix.with_chunk(events, "seq"), ["feed", "n"], "seq", "lasting", "holders")
+    after = F.col("holders") - F.col("lasting") + F.col("d")
+    return running.where((F.col("seq") > 0) & (F.col("d") > 0) & (after > 1)).select("seq").distinct()
 
 
 def contested(assignments: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ def contested(assignments: DataFrame) -> DataFrame:
     A name can only end up with two holders if two different ids are ever
     given it, so only such names, and the full histories of the ids that
     ever hold one, take part in the clash check.  Everything else is left
-    out of the fixed-point rounds.
+    out of the rounds.
     """
     names = (
         assignments.groupBy("feed", "name")
@@ -140,64 +141,6 @@ def contested(assignments: DataFrame) -> DataFrame:
     return assignments.join(ids, ["feed", "id"], "left_semi")
 
 
-# Largest contested history replayed in one task; beyond it the fixed-point
-# rounds run instead.
-SEQUENTIAL_LIMIT = 2_000_000
-
-
-def replay_function():
-    """The per-group function that replays contested assignments in order.
-
-    Built as a closure so Spark ships its code with the task; the Python
-    workers need nothing from this package.
-    """
-
-    def replay(pdf):
-        """Replay contested assignments in upload order; return the refused uploads.
-
-        ``pdf`` holds ``feed, seq, id, name`` with the stored rows as seq 0.
-        Each upload's assignments are applied to the current names; when a
-        name would then have two holders the upload is refused and nothing
-        changes.
-        """
-        import pandas as pd
-
-        names = {}
-        holders = {}
-        refused = []
-        for seq, group in pdf.sort_values("seq", kind="stable").groupby("seq", sort=True):
-            changes = {}
-            for feed, id_, name in zip(group["feed"], group["id"], group["name"]):
-                changes[(feed, id_)] = name
-            delta = {}
-            for (feed, id_), name in changes.items():
-                old = names.get((feed, id_))
-                if old == name:
-                    continue
-                if old is not None:
-                    delta[(feed, old)] = delta.get((feed, old), 0) - 1
-                delta[(feed, name)] = delta.get((feed, name), 0) + 1
-            clash = any(holders.get(k, 0) + d > 1 for k, d in delta.items() if d > 0)
-            if clash and seq > 0:
-                refused.append(seq)
-                continue
-            names.update(changes)
-            for k, d in delta.items():
-                holders[k] = holders.get(k, 0) + d
-        return pd.DataFrame({"seq": pd.Series(refused, dtype="int64")})
-
-    return replay
-
-
-@dataclass
-class UploadPlan:
-    """Decisions for every upload, and the assignments of the applied ones."""
-
-    outcomes: DataFrame
-    applied: DataFrame
-    assignments: DataFrame
-
-
 class Uploads:
     """Decide every upload of one folder of raw tables against stored dimensions."""
 
@@ -207,16 +150,15 @@ class Uploads:
         feeds: Feeds,
         departments: DataFrame,
         jobs: DataFrame,
-        sequential_limit: int = SEQUENTIAL_LIMIT,
     ):
         self.spark = spark
-        self.sequential_limit = sequential_limit
         self.feeds = feeds
         self.departments = departments
         self.jobs = jobs
 
     @cached_property
-    def plan(self) -> UploadPlan:
+    def outcomes(self) -> DataFrame:
+        """``upload_id, upload_at, seq, status, reason`` of every upload."""
         ensure_checkpoint_dir(self.spark)
         uploads = upload_sequence(self.feeds.files)
         first = independent_refusals(self.feeds, uploads).checkpoint(eager=True)
@@ -225,16 +167,9 @@ class Uploads:
             self.feeds, candidates, self.departments, self.jobs
         ).checkpoint(eager=True)
         disputed = contested(assignments).checkpoint(eager=True)
-        if disputed.count() <= self.sequential_limit:
-            self.rounds = 0
-            refused_df = disputed.groupBy(F.lit(0).alias("_all")).applyInPandas(replay_function(), "seq long")
-            refused = [int(r["seq"]) for r in refused_df.collect()]
-        else:
-            refused = self._fixed_point(disputed)
-        dup = self.spark.createDataFrame([(s,) for s in refused], "seq bigint").withColumn(
-            "dup", F.lit(True)
-        )
-        outcomes = (
+        refused = self._refused_names(disputed)
+        dup = refused.withColumn("dup", F.lit(True))
+        return (
             first.join(dup, "seq", "left")
             .withColumn(
                 "reason",
@@ -249,22 +184,14 @@ class Uploads:
             )
             .checkpoint(eager=True)
         )
-        applied = outcomes.where(F.col("status") == "applied").select("upload_id", "seq")
-        live = assignments.join(dup.select("seq"), "seq", "left_anti")
-        return UploadPlan(outcomes, applied, live)
 
-    def _fixed_point(self, disputed: DataFrame) -> list[int]:
-        """Refused uploads by rounds of set-based clash searches (see the module notes)."""
-        refused: list[int] = []
-        settled = 0
+    def _refused_names(self, disputed: DataFrame) -> DataFrame:
+        """``seq`` of the uploads refused by the name check (see the module notes)."""
+        refused = disputed.select("seq").limit(0)
         self.rounds = 0
         while True:
             self.rounds += 1
-            live = disputed.where(~F.col("seq").isin(refused)) if refused else disputed
-            conflicts = first_name_conflict(name_changes(live)).where(F.col("seq") > settled)
-            row = conflicts.agg(F.min("seq").alias("s")).collect()[0]
-            if row["s"] is None:
-                break
-            refused.append(int(row["s"]))
-            settled = int(row["s"])
-        return refused
+            found = name_clashes(disputed, refused).checkpoint(eager=True)
+            if found.exceptAll(refused).isEmpty() and refused.exceptAll(found).isEmpty():
+                return found
+            refused = found

@@ -13,11 +13,10 @@ def _read(folder, name):
     return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
 
 
-@pytest.fixture(scope="module", params=[("sf0.01", None), ("odd", None), ("sf0.01", -1)])
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request, data_dir, spark):
-    """Tables and the one-at-a-time result; the last case forces the fixed-point rounds."""
-    name, limit = request.param
-    folder = os.path.join(data_dir, name)
+    """Tables and the one-at-a-time result."""
+    folder = os.path.join(data_dir, request.param)
     files = [(f["file_id"], f["upload_id"], f["form_field"], f["received_at"]) for f in _read(folder, "feed_files")]
     lines = [(r["file_id"], r["line_no"], r["raw"]) for r in _read(folder, "feed_lines")]
     departments = {r["id"]: r["department"] for r in _read(folder, "departments")}
@@ -32,7 +31,7 @@ def case(request, data_dir, spark):
     for f in _read(folder, "feed_files"):
         if f["uploaded_by"] is not None:
             expect["handles"][f["upload_id"]] = max(expect["handles"].get(f["upload_id"], ""), f["uploaded_by"])
-    load = Load.read(spark, folder) if limit is None else Load.read(spark, folder, sequential_limit=limit)
+    load = Load.read(spark, folder)
     load.run()
     return load, expect
 

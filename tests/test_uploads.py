@@ -12,7 +12,7 @@ JOBS = "1,Analyst"
 HIRES = "1,Ana,2021-01-01T00:00:00Z,1,1"
 
 
-def _load(spark, department_files, extra=None, sequential_limit=None):
+def _load(spark, department_files, extra=None, output_dir=None):
     uploads = []
     for content in department_files:
         upload = {"file_departments": content, "file_jobs": JOBS, "file_hired_employees": HIRES}
@@ -21,8 +21,7 @@ def _load(spark, department_files, extra=None, sequential_limit=None):
         uploads.extend(extra)
     files, lines = upload_tables(spark, uploads)
     departments, jobs, hires = stored_tables(spark, BASE_DEPARTMENTS, [(1, "Analyst")])
-    kwargs = {} if sequential_limit is None else {"sequential_limit": sequential_limit}
-    return Load(spark, Feeds(spark, files, lines), departments, jobs, hires, **kwargs)
+    return Load(spark, Feeds(spark, files, lines), departments, jobs, hires, output_dir)
 
 
 def _decisions(load):
@@ -44,8 +43,7 @@ def test_upserts_in_order(spark):
     assert renames == [(1, 2, "Legal", "Compliance"), (2, 5, "Finance", "Treasury")]
 
 
-@pytest.mark.parametrize("limit", [None, -1])
-def test_refusals(spark, limit):
+def test_refusals(spark):
     load = _load(
         spark,
         [
@@ -56,7 +54,6 @@ def test_refusals(spark, limit):
             "7,Legal",  # id 1 holds Legal after the swap
         ],
         extra=[{"file_departments": "8,Ops", "file_jobs": JOBS}],
-        sequential_limit=limit,
     )
     assert _decisions(load) == [
         (1, "refused", "duplicate_name"),
@@ -69,16 +66,31 @@ def test_refusals(spark, limit):
     assert _departments(load) == [(1, "Legal"), (2, "Sales"), (3, "Support"), (4, "Training"), (6, "Sales ")]
 
 
-@pytest.mark.parametrize("limit", [None, -1])
-def test_refusal_frees_a_later_upload(spark, limit):
+def test_refusal_frees_a_later_upload(spark):
     # Upload 1 would give id 3 the name Sales and is refused; upload 2 then
     # clashes with the unchanged id 3 unless it renames id 3 as well.
-    load = _load(spark, ["3,Sales", "5,Support"], sequential_limit=limit)
+    load = _load(spark, ["3,Sales", "5,Support"])
     assert _decisions(load) == [(1, "refused", "duplicate_name"), (2, "refused", "duplicate_name")]
-    load = _load(spark, ["3,Sales", "3,Ops\n5,Support"], sequential_limit=limit)
+    load = _load(spark, ["3,Sales", "3,Ops\n5,Support"])
     assert _decisions(load) == [(1, "refused", "duplicate_name"), (2, "applied", None)]
 
 
+def test_independent_refusals_settle_together(spark):
+    load = _load(spark, [f"{id_},{name}" for id_ in range(10, 16) for name in ("Sales", f"Office {id_}")])
+    assert [d[1] for d in _decisions(load)] == ["refused", "applied"] * 6
+    assert load.uploads.rounds <= 3
+
+
+def test_resumed_load_keeps_its_decisions(spark, tmp_path):
+    # The second upload arrives after the first run has decided and stopped.
+    folder = str(tmp_path / "run")
+    first = _load(spark, ["5,Finance"], output_dir=folder)
+    assert _decisions(first) == [(1, "applied", None)]
+    resumed = _load(spark, ["5,Finance", "6,Treasury"], output_dir=folder)
+    assert _decisions(resumed) == [(1, "applied", None)]
+    assert _departments(resumed) == [*BASE_DEPARTMENTS, (5, "Finance")]
+
+
 def test_bad_files(spark):
     # Too wide, empty, and not UTF-8 (made-up bytes).
     load = _load(spark, ["1,Sales,extra", "", b"1,\xff\xfe"])
