@@ -10,23 +10,25 @@ copies at once; only nodes still apart after that are compared with each other.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from talentflow.llm.common import read_documents, row_key, stage
 from talentflow.llm.words import mix, word_hashes
 
-#: 40 bands of 6 hashes miss a pair of similarity 0.8 with a probability of 1 in 190,000.
-BANDS, ROWS = 40, 6
+#: 31 bands of 5 hashes miss a pair of similarity 0.8 with a probability of 1 in 220,000.
+BANDS, ROWS = 31, 5
 HASHES = BANDS * ROWS
-BAND_BITS = 6
-BATCH = 48
+BAND_BITS = 5
+BATCH = 31
 MISS = 1e-5
 #: Nodes of a bucket compared with each other in one task; larger buckets are split.
 BLOCK = 4096
@@ -98,15 +100,27 @@ def possible(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
     return alive
 
 
-def similar(own: np.ndarray, others: list[bytes], threshold: float) -> np.ndarray:
+def similar(own: np.ndarray, others: list[np.ndarray], threshold: float) -> np.ndarray:
     """Whether each of the other sets has a similarity of ``threshold`` or more to ``own``."""
-    sizes = np.array([len(b) // 8 for b in others])
-    flat = np.frombuffer(b"".join(others), np.uint64)
+    sizes = np.array([len(s) for s in others])
+    flat = np.concatenate(others)
     hit = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
     common = np.add.reduceat(hit.astype(np.int64), np.cumsum(sizes) - sizes)
     return 100 * common >= round(100 * threshold) * (len(own) + sizes - common)
 
 
+@F.pandas_udf(BinaryType())
+def packed(texts: pd.Series) -> pd.Series:
+    """Compressed texts: a third of the size of their shingle sets, which are cut again where needed."""
+    return texts.map(lambda text: zlib.compress(text.encode(), 1))
+
+
+def packed_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
+    """The shingle sets of compressed texts."""
+    parts = (texts[k : k + 500] for k in range(0, len(texts), 500))
+    return [s for part in parts for s in shingle_sets([zlib.decompress(t).decode() for t in part], size)]
+
+
 def _bytes(column: pa.Array | list) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint8).reshape(-1, HASHES)
 
@@ -193,48 +207,52 @@ def near_duplicates(
     bands = nodes.select("id", "signs", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
     key = F.xxhash64(F.substring("signs", F.col("band") * ROWS + 1, F.lit(ROWS)))
     bucket = F.shiftleft(key, BAND_BITS).bitwiseOR(F.col("band").cast("long"))
-    # Counting the buckets and looking up their leaders share this one shuffle.
-    members = bands.select("id", bucket.alias("bucket")).dropna().repartition("bucket")
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("leader"))
-    shared = stage(members.join(sizes.where("size > 1"), "bucket").where("id <> leader"), "near-buckets")
-    with_leader = shared.select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct()
-    signs = nodes.select("id", "signs")
+    # The first node of a bucket leads it.  A running window finds it in one shuffle and holds no bucket in memory.
+    in_bucket = Window.partitionBy("bucket").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    members = bands.select("id", bucket.alias("bucket")).withColumn("leader", F.first("id").over(in_bucket))
+    shared = stage(members.where("id <> leader"), "near-buckets")
+    with_leader = shared.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    signs = nodes.select("id", "row", "signs")
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 a, b = (_bytes(batch.column(c).to_pylist()) for c in ("signs_a", "signs_b"))
-                yield batch.select(["a", "b"]).take(pa.array(possible(a, b, threshold)))
+                yield batch.select(["a", "b", "row_a", "row_b"]).take(pa.array(possible(a, b, threshold)))
 
     survivors = (
-        with_leader.join(signs.toDF("b", "signs_b"), "b")
-        .join(signs.toDF("a", "signs_a"), "a")
-        .mapInArrow(prune, "a long, b long")
+        with_leader.join(signs.toDF("b", "row_b", "signs_b"), "b")
+        .join(signs.toDF("a", "row_a", "signs_a"), "a")
+        .mapInArrow(prune, "a long, b long, row_a long, row_b long")
     )
     survivors = stage(survivors, "near-pairs")
-    sets = _sets(survivors.select(F.explode(F.array("a", "b")).alias("id")), nodes, rows, shingle_words)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist(), strict=True)
-            good = [bool(similar(np.frombuffer(a, np.uint64), [b], threshold)[0]) for a, b in pairs]
+            leaders = batch.column("text_a").dictionary_encode()
+            own = packed_sets(leaders.dictionary.to_pylist(), shingle_words)
+            sets = packed_sets(batch.column("text_b").to_pylist(), shingle_words)
+            good = [bool(similar(own[k], [s], threshold)[0]) for k, s in zip(leaders.indices.to_pylist(), sets)]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
+    sides = F.array(*(F.struct(F.col(s).alias("id"), F.col(f"row_{s}").alias("row")) for s in "ab"))
+    texts = _texts(survivors.select(F.explode(sides).alias("side")).select("side.*"), rows)
     linked = stage(
-        survivors.join(sets.toDF("b", "set_b"), "b")
-        .join(sets.toDF("a", "set_a"), "a")
+        survivors.select("a", "b")
+        .join(texts.toDF("b", "text_b"), "b")
+        .join(texts.toDF("a", "text_a"), "a")
         .mapInArrow(verify, "a long, b long"),
         "near-links",
     )
     roots = connected(linked)
 
     # Buckets whose nodes are still in more than one component.
-    placed = shared.join(roots, "id", "left").select("bucket", "size", "id", F.coalesce("root", "id").alias("root"))
+    placed = shared.join(roots, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
     apart = (
         placed.groupBy("bucket")
-        .agg(F.min("root").alias("low"), F.max("root").alias("high"))
+        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("size"))
         .where("low < high")
-        .select("bucket")
+        .select("bucket", "size")
     )
     open_nodes = stage(placed.join(apart, "bucket"), "near-open")
     spread = (
@@ -249,7 +267,7 @@ def near_duplicates(
     def in_turn(rows: pd.DataFrame) -> pd.DataFrame:
         # The nodes of the largest component come last: they need no turn of their own.
         many = rows.groupby("root")["id"].transform("size")
-        return rows.assign(many=many).sort_values(["many", "root", "id"], ignore_index=True)
+        return rows.assign(many=many).sort_values(["many", "root", "id"], ignore_index=True).drop(columns="many")
 
     def candidates(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
         """Each row's later rows of other components that may be similar to it."""
@@ -272,30 +290,32 @@ def near_duplicates(
         keep = np.zeros(len(rows), bool)
         for k, other in candidates(rows):
             keep[k] = keep[other] = True
-        return rows.loc[keep, ["bucket", "low", "high", "own", "id", "root"]]
+        return rows[keep]
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = in_turn(rows)
         root, ids = rows["root"].to_numpy(), rows["id"].to_numpy()
+        sets = packed_sets(rows["text"].tolist(), shingle_words)
         found = []
         for k, other in candidates(rows):
-            good = similar(np.frombuffer(rows["set"].iat[k], np.uint64), rows["set"].iloc[other], threshold)
+            good = similar(sets[k], [sets[j] for j in other], threshold)
             # One link to each component joins all of it.
             other = other[good]
             other = other[np.unique(root[other], return_index=True)[1]]
             found += [(ids[k], ids[j]) for j in other]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    # Signatures alone tell which nodes have a possible partner; only those carry their sets.
+    # Signatures alone tell which nodes have a possible partner; only those carry their texts.
     partnered = stage(
         spread.join(signs, "id")
         .groupBy("bucket", "low", "high")
-        .applyInPandas(hopeful, "bucket long, low int, high int, own int, id long, root long"),
+        .applyInPandas(
+            hopeful, "bucket long, low int, high int, own int, id long, root long, row long, signs binary"
+        ),
         "near-partnered",
     )
-    open_sets = _sets(partnered.select("id"), nodes, rows, shingle_words)
     rest = (
-        partnered.join(signs.join(open_sets, "id"), "id")
+        partnered.join(_texts(partnered.select("id", "row"), rows), "id")
         .groupBy("bucket", "low", "high")
         .applyInPandas(compare, "a long, b long")
     )
@@ -316,19 +336,14 @@ def near_duplicates(
     )
 
 
-def _sets(ids: DataFrame, nodes: DataFrame, rows: DataFrame, shingle_words: int) -> DataFrame:
-    """``id, set`` for the given nodes: the full shingle set of one text of each."""
-    wanted = stage(ids.distinct().join(nodes.select("id", "row"), "id"), "near-wanted")
+def _texts(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """``id, text``: the compressed text of each node ``id, row``.
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, batch.num_rows, 500):
-                part = batch.slice(k, 500)
-                sets = [s.tobytes() for s in shingle_sets(part.column("text").to_pylist(), shingle_words)]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], names=["id", "set"])
-
-    found = rows.select("row", "text").join(wanted, "row").select("id", "text").mapInArrow(cut, "id long, set binary")
-    return stage(found, "near-sets").dropDuplicates(["id"])
+    The nodes are written first: only with their size known can the planner leave the corpus where it is.
+    """
+    wanted = stage(nodes.distinct(), "near-wanted")
+    found = rows.select("row", "text").join(wanted, "row").select("id", packed("text").alias("text"))
+    return stage(found, "near-texts").dropDuplicates(["id"])
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
