@@ -21,7 +21,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of lines that an earlier document has; drop documents that held nothing else."""
+    """Cut lines that an earlier place has; drop documents that held nothing else."""
     cut = line_dedup.remove_repeated_lines(docs).where(
         F.col("n_removed").eqNullSafe(0) | F.col("new_text").rlike(r"[^\x20\x09-\x0D]")
     )

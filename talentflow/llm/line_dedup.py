@@ -1,4 +1,4 @@
-"""Remove repeated runs of lines, found by winnowing over line hashes.
+"""Remove repeated lines, or only longer runs of them, found by winnowing over line hashes.
 
 Of every few neighbouring lines the one with the smallest hash is a fingerprint, so
 two equal runs always share one.  Only around fingerprints that occur twice are the
@@ -11,35 +11,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentflow.llm.common import read_documents, row_key
+from talentflow.llm.common import WORD, read_documents, row_key
 
-#: Fingerprints and runs of a text's non-blank lines; {m} and {w} are the parameters.
+#: Fingerprints and runs of a text's non-blank lines; {m} and {w} are the parameters, {word} is a word's pattern.
 LINES = r"filter(transform(split(text, '\n'), (l, i) -> struct(i, l)), x -> x.l RLIKE '[^\\x20\\x09-\\x0D]')"
-HASHES = "transform(lines, x -> struct(x.i AS i, xxhash64(x.l) AS h, size(split(x.l, ' ')) >= {w} AS long))"
+HASHES = (
+    "transform(lines, x -> struct(x.i AS i, xxhash64(x.l) AS h, "
+    "{m} > 1 AND regexp_count(x.l, '{word}') >= {w} AS long))"
+)
 MINIMA = (
     "CASE WHEN size(units) >= {m} THEN array_distinct(transform(sequence(1, size(units) - {m} + 1), "
-    "s -> array_min(transform(slice(units, s, {m}), (u, k) -> struct(u.h, s + k AS at))))) ELSE array() END"
+    "s -> array_min(transform(slice(units, s, {m}), (u, k) -> struct(u.h, s + k AS at))).at)) "
+    "ELSE array() END"
 )
+LONG_LINES = "filter(transform(units, (u, k) -> CASE WHEN u.long THEN k + 1 END), at -> at IS NOT NULL)"
 EXTENDED = (
     "transform(filter(sequence(at - {m} + 1, at), s -> s >= 1 AND s + {m} - 1 <= size(units)), "
     "s -> struct(xxhash64(transform(slice(units, s, {m}), u -> u.h)) AS run, "
     "transform(slice(units, s, {m}), u -> u.i) AS numbers))"
 )
 ALONE = "struct(xxhash64(array(units[at - 1].h)) AS run, array(units[at - 1].i) AS numbers)"
+PRINTS = (
+    f"transform(array_union({MINIMA}, {LONG_LINES}), at -> struct(units[at - 1].h AS h, "
+    f"concat({EXTENDED}, CASE WHEN units[at - 1].long THEN array({ALONE}) ELSE array() END) AS runs))"
+)
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 2, long_line_words: int = 50, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, min_lines: int = 1, long_line_words: int = 50, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """All columns of ``docs`` as ``doc``, with ``new_text``, ``n_lines`` and ``n_removed``.
 
     A line goes when it lies in a run of ``min_lines`` non-blank lines that also starts
-    at an earlier place, in the order of ids and lines, in any text; a line of at
-    least ``long_line_words`` words is a run of its own.  Runs may overlap.  A null
-    text stays null.  Rows that repeat both id and text count as one document.  An
-    empty table gives an empty result.
+    at an earlier place, in the order of ids and lines, in any text.  By default every
+    line is a run of its own; with longer runs, only a line of at least
+    ``long_line_words`` words is.  Runs may overlap.  A null text stays null.  Rows
+    that repeat both id and text count as one document.  An empty table gives an empty
+    result.
     """
-    sizes = {"m": min_lines, "w": long_line_words}
+    sizes = {"m": min_lines, "w": long_line_words, "word": WORD.replace("\\", r"\\")}
     keyed = docs.select(
         F.struct("*").alias("doc"),
         F.col(doc_id).alias("doc_id"),
@@ -51,19 +61,8 @@ def remove_repeated_lines(
         .select("doc_id", "key", F.expr(LINES).alias("lines"))
         .select("doc_id", "key", F.expr(HASHES.format(**sizes)).alias("units"))
     )
-    long_lines = "transform(filter(transform(units, (u, k) -> struct(u.h, k + 1 AS at, u.long)), x -> x.long), x -> struct(x.h, x.at))"
-    prints = (
-        units.withColumn("minima", F.expr(MINIMA.format(**sizes)))
-        .select("doc_id", "key", "units", F.explode(F.expr(f"array_union(minima, {long_lines})")).alias("print"))
-        .select("doc_id", "key", "units", "print.h", "print.at")
-        .select(
-            "doc_id",
-            "key",
-            "h",
-            F.expr(
-                f"concat({EXTENDED}, CASE WHEN units[at - 1].long THEN array({ALONE}) ELSE array() END)".format(**sizes)
-            ).alias("runs"),
-        )
+    prints = units.select("doc_id", "key", F.explode(F.expr(PRINTS.format(**sizes))).alias("print")).select(
+        "doc_id", "key", "print.h", "print.runs"
     )
     repeated = prints.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h")
     runs = (

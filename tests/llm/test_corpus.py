@@ -131,24 +131,38 @@ def test_near_duplicates(docs, rows, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
-def test_repeated_lines(docs, rows, empty):
+@pytest.mark.parametrize("least", [1, 2])
+def test_repeated_lines(docs, rows, empty, least):
     seen, expected = set(), {}
     for i, t, *_ in rows:
         lines = (t or "").split("\n")
         full = [k for k, line in enumerate(lines) if WORD.search(line)]
         gone = set()
         for k in range(len(full)):
-            for n in (2, 1):
+            for n in {least, 1}:
                 run = full[k : k + n]
-                if len(run) < n or n == 1 and len(lines[run[0]].split(" ")) < 50:
+                if len(run) < n or n < least and len(WORD.findall(lines[run[0]])) < 50:
                     continue
                 text = tuple(lines[n] for n in run)
                 gone |= set(run) if text in seen else set()
                 seen.add(text)
         expected[i] = None if t is None else "\n".join(x for k, x in enumerate(lines) if k not in gone)
-    found = line_dedup.remove_repeated_lines(docs).select("doc.doc_id", "new_text").collect()
+    found = line_dedup.remove_repeated_lines(docs, min_lines=least).select("doc.doc_id", "new_text").collect()
     assert {r.doc_id: r.new_text for r in found} == expected
-    assert line_dedup.remove_repeated_lines(empty).count() == 0
+    assert line_dedup.remove_repeated_lines(empty, min_lines=least).count() == 0
+
+
+def test_short_line_between_others_is_removed(spark):
+    texts = [(1, "one\nShared footer\ntwo"), (2, "three\nShared footer\nfour"), (3, "Shared footer")]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc.doc_id: r.new_text for r in found.collect()} == {1: texts[0][1], 2: "three\nfour", 3: ""}
+
+
+def test_words_of_a_long_line_may_be_split_by_tabs(spark):
+    line = "\t".join(f"w{k}" for k in range(50))
+    texts = [(1, f"one\n{line}\ntwo"), (2, f"three\n{line}\nfour")]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"), min_lines=2)
+    assert {r.doc.doc_id: r.n_removed for r in found.collect()} == {1: 0, 2: 1}
 
 
 def test_token_counts_equal_the_library(docs, rows, empty):
