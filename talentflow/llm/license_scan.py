@@ -1,13 +1,16 @@
 """Find licence notices with a trained paragraph classifier.
 
-Sparse logistic regression over word n-grams scores every line for each licence
-family and for "no licence".  Its probabilities are calibrated on examples kept out
+Sparse logistic regression over word n-grams scores every line, and every passage of
+neighbouring lines that holds most of a known notice, for each licence family and for
+"no licence".  Its probabilities are calibrated on examples kept out
 of the fit, and a family counts only when one of its known notices confirms it.
 """
 
 from __future__ import annotations
 
+import math
 import random
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentflow.llm.common import draw, read_documents
+from talentflow.llm.common import WORD, draw, read_documents
 from talentflow.llm.license_notices import NOTICES
 from talentflow.llm.words import mix, word_hashes
 
@@ -26,13 +29,13 @@ NONE, UNKNOWN = "none", "unknown"
 MAX_NONE = 0.5
 #: The share of a notice's word pairs that a line must contain to confirm its family.
 CONFIRMED = 0.7
+#: Punctuation at the joints of words would hide known phrases.
+CLEAN = str.maketrans('.,;:()"', "       ")
 
 
 def paragraph_features(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(features, lines, pairs, pair_lines)``: hashed 1- to 3-grams and the word pairs."""
-    # Punctuation at the joints of words would hide known phrases.
-    clean = str.maketrans('.,;:()"', "       ")
-    words, line = word_hashes([t.translate(clean) for t in lines])
+    words, line = word_hashes([t.translate(CLEAN) for t in lines])
     two = mix(words[:-1] * np.uint64(3) + words[1:])[line[:-1] == line[1:]]
     at = line[:-1][line[:-1] == line[1:]]
     whole = line[:-2] == line[2:]
@@ -60,8 +63,64 @@ class LicenseModel:
         size = np.sqrt(np.maximum(np.bincount(lines, minlength=n), 1))
         return np.stack([np.bincount(lines, w[features], n) / size for w in self.weights], 1) + self.bias
 
-    def classify(self, lines: list[str]) -> list[tuple[int, str, float]]:
-        """``(line, family, probability)`` of the lines that state a licence."""
+    def passages(self, lines: list[str], text: np.ndarray) -> list[tuple[int, int, str]]:
+        """``(first line, last line, words)`` where neighbouring lines hold most of a known notice.
+
+        ``text`` numbers the text of each line; passages end with it and at blank lines.
+        """
+        clean = [t.translate(CLEAN) for t in lines]
+        words, line = word_hashes(clean)
+        if len(words) < 2:
+            return []
+        blank = np.bincount(line, minlength=len(lines)) == 0
+        part = np.cumsum(np.append(True, text[1:] != text[:-1]) | blank)[line]
+        pairs = mix(words[:-1] * np.uint64(3) + words[1:])
+        known = np.unique(np.concatenate([own for _, own in self.notices]))
+        near = known[np.minimum(np.searchsorted(known, pairs), len(known) - 1)] == pairs
+        hits = np.flatnonzero(near & (part[1:] == part[:-1]))
+        spans = []
+        for _, own in self.notices:
+            at = hits[np.isin(pairs[hits], own)]
+            least = math.ceil(CONFIRMED * len(own))
+            first, last = at[: max(len(at) - least + 1, 0)], at[least - 1 :]
+            dense = (last - first < 2 * len(own)) & (part[first] == part[last])
+            spans += zip(first[dense].tolist(), (last[dense] + 1).tolist(), strict=True)
+        joined: list[list[int]] = []
+        for first, last in sorted(spans):
+            if joined and first <= joined[-1][1]:
+                joined[-1][1] = max(joined[-1][1], last)
+            else:
+                joined.append([first, last])
+        found = []
+        for first, last in joined:
+            a, b = int(line[first]), int(line[last])
+            if a < b:
+                before = int(np.searchsorted(line, a))
+                own_words = re.findall(WORD, " ".join(clean[a : b + 1]))
+                found.append((a, b, " ".join(own_words[first - before : last - before + 1])))
+        return found
+
+    def classify(self, lines: list[str], text: np.ndarray) -> list[tuple[int, str, float]]:
+        """``(line, family, probability)`` of the notices in lines of the texts numbered ``text``.
+
+        A notice over several lines is reported once, at its first line.
+        """
+        found = {(line, family): chance for line, family, chance in self.judge(lines)}
+        at = {line: family for line, family in found}
+        passages = self.passages(lines, text)
+        for k, family, chance in self.judge([words for _, _, words in passages]):
+            first, last, _ = passages[k]
+            inside = {at[line] for line in range(first, last + 1) if line in at} - {UNKNOWN}
+            for line in range(first, last + 1):
+                found.pop((line, UNKNOWN), None)
+            if family not in inside and (family != UNKNOWN or not inside):
+                found[first, family] = chance
+        return sorted((line, family, chance) for (line, family), chance in found.items())
+
+    def judge(self, lines: list[str]) -> list[tuple[int, str, float]]:
+        """``(number, family, probability)`` of the lines or passages that state a licence by themselves."""
+        if not lines:
+            return []
         features, at, pairs, pair_line = paragraph_features(lines)
         chance = _softmax(self.scores(features, at, len(lines)) / self.temperature)
         found = []
@@ -132,9 +191,9 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: i
 def scan_licenses(docs: DataFrame, model: LicenseModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, licenses, n_notices, notices`` for every document.
 
-    ``notices`` lists the lines that state a licence: line number from 0, family (or
-    ``unknown`` when no notice of the likeliest family confirms it) and probability;
-    ``licenses`` has the distinct families in order.  Every line of the whole text is
+    ``notices`` lists the notices that state a licence: number of the first line from 0,
+    family (or ``unknown`` when no notice of the likeliest family confirms it) and
+    probability; ``licenses`` has the distinct families in order.  Every line of the whole text is
     scored.  A null or empty text has none.  Repeated rows give repeated results, and
     an empty table an empty one.
     """
@@ -148,7 +207,8 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, doc_id: str = "doc_id",
                 split = [(t or "").split("\n") for t in part.column("text").to_pylist()]
                 first = np.cumsum([0, *map(len, split)])
                 found: list[list[dict]] = [[] for _ in split]
-                for line, family, chance in shared.value.classify([x for lines in split for x in lines]):
+                text = np.repeat(np.arange(len(split)), np.diff(first))
+                for line, family, chance in shared.value.classify([x for lines in split for x in lines], text):
                     text_no = int(np.searchsorted(first, line, "right")) - 1
                     number = line - int(first[text_no])
                     found[text_no].append({"line": number, "license": family, "probability": chance})

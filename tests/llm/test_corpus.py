@@ -227,3 +227,27 @@ def test_licenses(spark, docs):
     ]
     found = license_scan.scan_licenses(spark.createDataFrame(notices, "doc_id long, text string"), model)
     assert {r.doc_id: r.licenses for r in found.collect()} == {1: ["MIT"], 2: ["GPL"], 3: [], 4: []}
+
+
+def test_wrapped_licenses(spark, docs):
+    grant = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        "of this software and associated documentation files (the \"Software\"), to deal\n"
+        "in the Software without restriction, including without limitation the rights"
+    )
+    header = (
+        "# This program is free software: you can redistribute it and/or modify\n"
+        "# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n"
+        "# (at your option) any later version."
+    )
+    terms = (
+        "Redistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions are met:"
+    )
+    texts = [(1, f"Some words\n{grant}\nmore words"), (2, header), (3, f"\n\n{terms}"), (4, terms.replace("\n", "\n\n"))]
+    model = license_scan.train(docs)
+    found = license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string"), model)
+    notices = {r.doc_id: [(n.line, n.license) for n in r.notices] for r in found.collect()}
+    assert "BSD" not in {name for _, name in notices.pop(4)}
+    assert notices == {1: [(1, "MIT")], 2: [(0, "GPL")], 3: [(2, "BSD")]}
