@@ -1,6 +1,18 @@
 """Short notices by which works state their licence, by licence family."""
 
 NOTICES = {
+    "AGPL": [
+        "This program is licensed under the GNU Affero General Public License, version 3.",
+        "Released under the terms of the GNU Affero General Public License.",
+    ],
+    "All-Rights-Reserved": [
+        "All rights reserved.",
+        "Alle Rechte vorbehalten.",
+        "Todos los derechos reservados.",
+        "Tous droits réservés.",
+        "No part of this publication may be reproduced or distributed without the prior written permission of the "
+        "publisher.",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
@@ -13,6 +25,9 @@ NOTICES = {
         "This software is distributed under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
     ],
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0.",
+    ],
     "CC-BY": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Text is available under the Creative Commons Attribution-ShareAlike License.",
@@ -23,6 +38,10 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Released under the CC BY-NC 4.0 license for noncommercial use only.",
     ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "2.0.",
+    ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -30,6 +49,16 @@ NOTICES = {
         "version.",
         "Released under the GNU General Public License, version 2.",
     ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Released under the ISC License.",
+    ],
+    "LGPL": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation.",
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -40,4 +69,22 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
     ],
+    "Public-Domain": [
+        "This is free and unencumbered software released into the public domain.",
+        "This work is dedicated to the public domain under CC0 1.0 Universal.",
+        "This work is in the public domain.",
+    ],
 }
+
+#: How works state other licences; {} stands for the licence's name.
+OTHER_NOTICES = [
+    "Licensed under the {} License.",
+    "Distributed under the {} licence.",
+    "This work is released under the terms of the {} license, version 2.",
+    "Use of this work is subject to the {} license agreement.",
+    "Use of this text requires a license from {}.",
+    "See the license file for the terms of use.",
+    "Veröffentlicht unter der Lizenz {}.",
+    "Publié sous licence {}.",
+    "Publicado bajo la licencia {}.",
+]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentflow.llm.common import WORD, draw, read_documents
-from talentflow.llm.license_notices import NOTICES
+from talentflow.llm.license_notices import NOTICES, OTHER_NOTICES
 from talentflow.llm.words import mix, word_hashes
 
 BITS = 16
@@ -29,6 +29,12 @@ NONE, UNKNOWN = "none", "unknown"
 MAX_NONE = 0.5
 #: The share of a notice's word pairs that a line must contain to confirm its family.
 CONFIRMED = 0.7
+#: Lines that may state a licence, known or not, are no examples of ordinary text.
+LICENSE_LIKE = re.compile(
+    r"licen[cs]|lizenz|copyright|copyleft|©|public domain|redistribut|permission|permitted|rights? reserved"
+    r"|rechte vorbehalten|derechos reservados|droits réservés",
+    re.IGNORECASE,
+)
 #: Punctuation at the joints of words would hide known phrases.
 CLEAN = str.maketrans('.,;:()"', "       ")
 
@@ -57,6 +63,7 @@ class LicenseModel:
     bias: np.ndarray
     temperature: float
     notices: list[tuple[str, np.ndarray]]  # family and sorted word pairs of each notice
+    words: np.ndarray  # sorted hashes of the words by which licences are stated
 
     def scores(self, features: np.ndarray, lines: np.ndarray, n: int) -> np.ndarray:
         """Mean weight of a line's n-grams, times the root of their number."""
@@ -125,10 +132,10 @@ class LicenseModel:
         chance = _softmax(self.scores(features, at, len(lines)) / self.temperature)
         found = []
         for k in np.flatnonzero(chance[:, 0] < MAX_NONE).tolist():
+            if not np.isin(word_hashes([lines[k].translate(CLEAN)])[0], self.words).any():
+                continue  # not one word that the model knows from a licence: only hashes that collide
             own = np.unique(pairs[np.searchsorted(pair_line, k) : np.searchsorted(pair_line, k, "right")])
             cover = [(np.isin(p, own).mean(), family) for family, p in self.notices]
-            if not any(c for c, _ in cover):
-                continue  # not one phrase of any notice: a chance hit of hashed words
             likely = self.families[1 + int(chance[k, 1:].argmax())]
             best = max((c for c, family in cover if family == likely), default=0.0)
             found.append((k, likely if best >= CONFIRMED else UNKNOWN, float(1 - chance[k, 0])))
@@ -144,31 +151,37 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: i
     """
     rng = random.Random(seed)
     texts = [r[0] for r in draw(docs.where(F.col(text).isNotNull()), sample, F.col(doc_id)).select(text).collect()]
-    plain = sorted({line for t in texts for line in t.split("\n") if line.strip()})
+    plain = sorted({x for t in texts for x in t.split("\n") if x.strip() and not LICENSE_LIKE.search(x)})
     known = [(family, n) for family, notices in NOTICES.items() for n in notices]
     notices = [(family, np.unique(paragraph_features([n])[2])) for family, n in known]
+    stated = [n.format("").translate(CLEAN) for n in [*(n for _, n in known), *OTHER_NOTICES]]
+    known_words = np.unique(word_hashes(stated)[0])
     features, at, pairs, pair_line = paragraph_features(plain or [""])
     # Words of the notices themselves, out of order, are no licence either.
     words = [w for _, n in known for w in n.split()]
-    shuffled = [" ".join(rng.sample(words, rng.randint(3, 25))) for _ in range(300)]
+    shuffled = [" ".join(rng.sample(words, rng.randint(1, 25))) for _ in range(300)]
+    # Nor are words that no example has, which most texts hold.
+    unseen = [" ".join(f"{rng.getrandbits(48):x}" for _ in range(rng.randint(1, 12))) for _ in range(1000)]
     held = np.zeros(len(plain), bool)
     for _, own in notices:
         hits = np.bincount(pair_line[np.isin(pairs, own)], minlength=max(len(plain), 1))
         held |= hits[: len(plain)] >= CONFIRMED * len(own)
     plain = [line for line, h in zip(plain, held, strict=True) if not h]
     rng.shuffle(plain)
-    examples = [(NONE, line) for line in plain[:3000] + shuffled]
+    examples = [(NONE, line) for line in plain[:3000] + shuffled + unseen]
     for family, notice in known:
         for _ in range(40):
             kept = [w for w in notice.split() if rng.random() > 0.08]
             around = rng.choice(plain).split()[: rng.randint(0, 12)] if plain and rng.random() < 0.4 else []
             examples.append((family, " ".join(around + kept)))
+    for notice in OTHER_NOTICES:
+        examples += [(UNKNOWN, notice.format(f"{rng.getrandbits(48):x}")) for _ in range(40)]
     rng.shuffle(examples)
-    families = [NONE, *NOTICES]
+    families = [NONE, *NOTICES, UNKNOWN]
     truth = np.array([families.index(f) for f, _ in examples])
     features, at, _, _ = paragraph_features([line for _, line in examples])
     fitted = len(examples) * 4 // 5
-    model = LicenseModel(families, np.zeros((len(families), 1 << BITS)), np.zeros(len(families)), 1.0, notices)
+    model = LicenseModel(families, np.zeros((len(families), 1 << BITS)), np.zeros(len(families)), 1.0, notices, known_words)
     used = at < fitted
     features_fit, at_fit = features[used], at[used]
     right = np.eye(len(families))[truth[:fitted]]

@@ -251,3 +251,23 @@ def test_wrapped_licenses(spark, docs):
     notices = {r.doc_id: [(n.line, n.license) for n in r.notices] for r in found.collect()}
     assert "BSD" not in {name for _, name in notices.pop(4)}
     assert notices == {1: [(1, "MIT")], 2: [(0, "GPL")], 3: [(2, "BSD")]}
+
+
+def test_licenses_without_known_wording(spark, docs):
+    # The licence names in these notices are made up for the test.
+    texts = [
+        (1, "Some words.\nAll rights reserved."),
+        (2, "Distributed under the Quuxware licence."),
+        (3, "Released under the Acme Community License."),
+        (4, "Licensed under the GNU Lesser General Public License, version 2.1."),
+        (5, "Erheed. Titionly."),
+    ]
+    model = license_scan.train(docs)
+    found = license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string"), model)
+    assert {r.doc_id: r.licenses for r in found.collect()} == {
+        1: ["All-Rights-Reserved"],
+        2: ["unknown"],
+        3: ["unknown"],
+        4: ["LGPL"],
+        5: [],
+    }
