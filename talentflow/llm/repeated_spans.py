@@ -4,7 +4,8 @@ The suffixes of all texts are split into buckets and sorted bucket by bucket, ne
 all at once.  A suffix's bucket is the smallest hashed k-gram among the bytes compared,
 so equal strings always meet, and neighbouring suffixes of a bucket travel as one run
 of text.  Runs whose text is equal as a whole, which is what long ties are, are settled
-by their precomputed names; only the others are sorted suffix by suffix.
+by their precomputed names; only the others are sorted suffix by suffix.  The strings of
+very large buckets are counted by hash instead, so that no task holds such a bucket.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ GRAM = 32
 #: Bytes of one text handled at a time; neighbouring parts overlap by one string.
 PART = 1 << 22
 PLACE_BITS = np.uint64(24)
-#: Runs of one bucket sorted in one task; the strings of larger buckets are dealt by hash.
+#: Runs of one bucket sorted in one task; the strings of larger buckets are counted by hash.
 BLOCK = 100_000
 #: Runs of many small buckets that are sorted together.
 GROUP = 10_000
@@ -103,8 +104,11 @@ def remove_repeated_spans(docs: DataFrame, length: int = 200, doc_id: str = "doc
         "row", F.struct("bucket", "size", "copies", "at").alias("run")
     )
     mixed = stage(mixed, "span-mixed")
-    groups = mixed.count() // GROUP + 1
-    wanted = mixed.groupBy("row").agg(F.collect_list("run").alias("runs"))
+    # Each of these buckets has more than BLOCK runs, so their list is short.
+    large = np.array([r[0] for r in mixed.where(F.col("run.size") > BLOCK).select("run.bucket").distinct().collect()])
+    small = mixed.where(F.col("run.size") <= BLOCK)
+    groups = small.count() // GROUP + 1
+    wanted = small.groupBy("row").agg(F.collect_list("run").alias("runs"))
     start, count = F.shiftright("run.at", 10), F.col("run.at").bitwiseAND(F.lit(1023))
     # Both joins with the texts read the same columns, so Spark shuffles the texts once.
     pieces = (
@@ -117,8 +121,6 @@ def remove_repeated_spans(docs: DataFrame, length: int = 200, doc_id: str = "doc
             "run.copies",
             "run.at",
             F.substring("text", (start + 1).cast("int"), (count + length - 1).cast("int")).alias("piece"),
-            F.explode(F.sequence(F.lit(0), F.floor(F.col("run.size") / BLOCK).cast("int"))).alias("share"),
-            F.floor(F.col("run.size") / BLOCK + 1).alias("shares"),
         )
     )
 
@@ -130,8 +132,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = 200, doc_id: str = "doc
         offset = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
         at = np.repeat(np.cumsum(size) - size, counts) + offset
         key = spans_hash(data, at, at + length)
-        mine = np.flatnonzero(key % rows["shares"].to_numpy(np.uint64)[run] == rows["share"].to_numpy(np.uint64)[run])
-        order = mine[np.argsort(key[mine])]
+        order = np.argsort(key)
         same = key[order[1:]] == key[order[:-1]]
         again = np.sort(order[np.append(same, False) | np.append(False, same)]) if len(order) else order
         again = again[rows["copies"].to_numpy()[run[again]] == 1]  # the others are repeated as a whole
@@ -142,8 +143,10 @@ def remove_repeated_spans(docs: DataFrame, length: int = 200, doc_id: str = "doc
         many = np.diff(np.append(heads, len(again)))
         return pd.DataFrame({"row": rows["row"].to_numpy()[run[again[heads]]], "at": (start << 10) + many})
 
-    group = F.pmod(F.xxhash64("bucket", "share"), F.lit(groups))
+    group = F.pmod(F.xxhash64("bucket"), F.lit(groups))
     partly = pieces.groupBy(group.alias("group")).applyInPandas(sort_buckets, "row long, at long")
+    if len(large):
+        partly = partly.union(_repeated_strings(rows, large, length))
     gone = whole.union(partly).groupBy("row").agg(F.collect_set("at").alias("gone"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,6 +180,32 @@ def remove_repeated_spans(docs: DataFrame, length: int = 200, doc_id: str = "doc
     )
 
 
+def _repeated_strings(rows: DataFrame, buckets: np.ndarray, length: int) -> DataFrame:
+    """``row, at`` of every string of the given buckets that occurs more than once.
+
+    Strings are hashed where their texts are read, and only hashes and places are moved.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                data = np.frombuffer(text, np.uint8)
+                bucket, _, start, count = bucket_runs(data, length)
+                mine = np.isin(bucket, buckets)
+                start, count = start[mine], count[mine]
+                places = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+                for base in range(0, len(data) if len(places) else 0, PART):
+                    at = places[(places >= base) & (places < base + PART)]
+                    key = spans_hash(data[base : base + PART + length - 1], at - base, at - base + length)
+                    columns = [key.view(np.int64), np.full(len(at), row, np.int64), (at << 10) + 1]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["string", "row", "at"])
+
+    strings = stage(rows.select("row", "text").mapInArrow(cut, "string long, row long, at long"), "span-strings")
+    # Written first, so that the join can split a string with very many places.
+    again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
+    return strings.join(stage(again, "span-again"), "string").select("row", "at")
+
+
 def remove_repeated_spans_job(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without its repeated 200-byte strings."""
     return remove_repeated_spans(read_documents(spark, folder)).drop("kept")

@@ -115,6 +115,21 @@ def test_repeated_spans(docs, rows, empty):
     assert repeated_spans.remove_repeated_spans(empty).count() == 0
 
 
+def test_large_buckets_are_never_gathered(docs, rows, monkeypatch):
+    tables = {}
+    write = repeated_spans.stage
+    monkeypatch.setattr(repeated_spans, "stage", lambda df, name: tables.setdefault(name, write(df, name)))
+    look = lambda: sorted(map(tuple, repeated_spans.remove_repeated_spans(docs, length=40).collect()), key=str)
+    expected = look()
+    assert "span-strings" not in tables
+    tables.clear()
+    monkeypatch.setattr(repeated_spans, "BLOCK", 5)
+    assert look() == expected
+    # Each string of a large bucket is moved by itself, and once.
+    strings = tables["span-strings"]
+    assert strings.count() == strings.select("row", "at").distinct().count() > 0
+
+
 def test_near_duplicates(docs, rows, empty):
     sets = {}
     for i, t, *_ in rows:
