@@ -13,11 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentflow.llm import crf
-from talentflow.llm.common import draw, read_documents
+from talentflow.llm.common import read_documents, uniform
 
 FEATURES = 1 << 17
 NGRAMS = (1, 2, 3, 4)
@@ -88,6 +88,26 @@ class LanguageModel:
         return out
 
 
+def draw_per_language(labelled: DataFrame, sample: int, seed: int) -> DataFrame:
+    """``sample`` rows of ``doc_id, text, lang``, shared evenly among the languages, in random order.
+
+    What rare languages leave of their share goes to the others; each has one row at least.
+    """
+    placed = labelled.withColumn("place", uniform(F.col("doc_id"), seed=seed))
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    # The cut-offs are found from the hashes alone, so that only drawn texts are moved.
+    lowest = placed.select("lang", "place").withColumn("number", number).where(F.col("number") <= sample)
+    places = [(r[0], sorted(r[1])) for r in lowest.groupBy("lang").agg(F.collect_list("place")).collect()]
+    cuts, left = [], sample
+    for k, (lang, own) in enumerate(sorted(places, key=lambda x: (len(x[1]), x[0]))):
+        share = min(len(own), max(1, left // (len(places) - k)))
+        cuts.append((lang, own[share - 1], share))
+        left -= share
+    cut = labelled.sparkSession.createDataFrame(cuts, "lang string, last double, share int")
+    drawn = placed.join(F.broadcast(cut), "lang").where("place <= last").withColumn("number", number)
+    return drawn.where("number <= share").orderBy("place").select("doc_id", "text", "lang")
+
+
 def train(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -96,7 +116,7 @@ def train(
     sample: int = 600,
     seed: int = 0,
 ) -> LanguageModel:
-    """Learn from at most ``sample`` labelled texts, drawn evenly from all of them.
+    """Learn from at most ``sample`` labelled texts, or one of each language if those are more.
 
     The sample is read as one long chain, so that the joints between texts teach how
     rarely the language changes.  Without any labelled text the model knows no language.
@@ -104,7 +124,7 @@ def train(
     labelled = docs.select(
         F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    drawn = draw(labelled, sample, F.col("doc_id"), seed=seed).collect()
+    drawn = draw_per_language(labelled, sample, seed).collect()
     languages = sorted({r["lang"] for r in drawn})
     if not drawn:
         return LanguageModel([], None)

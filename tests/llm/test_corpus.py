@@ -219,6 +219,16 @@ def test_languages_held_out(spark, sf001):
     assert {r.lang_pred for r in language_id.identify_languages(odd, model).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark, empty):
+    texts = [(i, "the cat and the dog", "en") for i in range(2000)] + [(2000, "kissa ja koira", "fi")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    drawn = language_id.draw_per_language(docs, 20, 0).collect()
+    assert collections.Counter(r.lang for r in drawn) == {"en": 19, "fi": 1}
+    model = language_id.train(docs, sample=20)
+    assert [name for name, _ in model.predict(["kissa ja koira", "the dog"])] == ["fi", "en"]
+    assert language_id.train(empty).languages == []
+
+
 def test_quality(spark, sf001, docs, rows, empty):
     found = quality.score_quality_job(spark, sf001)
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
