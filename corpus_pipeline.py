@@ -32,8 +32,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
     found = near_dedup.near_duplicates(docs).where("kept")
-    alone = F.when(F.col("component_id").isNull() | (F.col("n_shingles") == 0), F.col("row"))
-    stays = found.groupBy("component_id", alone.alias("alone")).agg(F.min("row").alias("row")).select("row")
+    alone = F.when(F.col("component").isNull(), F.col("row"))
+    stays = found.groupBy("component", alone.alias("alone")).agg(F.min("row").alias("row")).select("row")
     keyed = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row"), F.struct("*").alias("doc"))
     return keyed.join(stays, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 

@@ -153,12 +153,13 @@ def near_duplicates(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """``doc_id, row, n_shingles, component_id, kept`` for every document.
+    """``doc_id, row, n_shingles, component, component_id, kept`` for every document.
 
     Texts are linked when the Jaccard similarity of their shingle sets is at least
     ``threshold``, and ``component_id`` is the smallest id that links lead to; that
     document is kept.  Texts without words, null ones included, are linked with
-    nothing.  ``row`` is the :func:`row_key`; rows that repeat an id share its
+    nothing.  ``component`` numbers the groups of linked texts whatever their ids, and is
+    null for texts without words.  ``row`` is the :func:`row_key`; rows that repeat an id share its
     verdict.  An empty table gives an empty result.
     """
     rows = docs.select(
@@ -324,13 +325,14 @@ def near_duplicates(
     component = nodes.select("n", "d1", "d2", "id", "least_id").join(roots, "id", "left")
     component = component.withColumn("root", F.coalesce("root", "id"))
     least = component.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    by_set = component.join(least, "root").select("n", "d1", "d2", "component_id")
+    by_set = component.join(least, "root").select("n", "d1", "d2", F.col("root").alias("component"), "component_id")
     found = signed.select("doc_id", "row", "n", "d1", "d2").join(by_set, ["n", "d1", "d2"], "left")
     component_id = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return found.select(
         "doc_id",
         "row",
         F.col("n").alias("n_shingles"),
+        "component",
         component_id.alias("component_id"),
         F.col("doc_id").eqNullSafe(component_id).alias("kept"),
     )
@@ -348,4 +350,4 @@ def _texts(nodes: DataFrame, rows: DataFrame) -> DataFrame:
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
-    return near_duplicates(read_documents(spark, folder), shingle_words=2).drop("row")
+    return near_duplicates(read_documents(spark, folder), shingle_words=2).drop("row", "component")

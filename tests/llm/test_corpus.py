@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from talentflow.llm import (
     exact_dedup,
     language_id,
@@ -146,6 +147,13 @@ def test_near_duplicates(docs, rows, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_different_texts_with_one_id_stay(spark):
+    texts = [(1, "a b c d e f g"), (1, "h i j k l m n"), (2, "a b c d e f g"), (3, ""), (4, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    stays = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, stays), key=str) == sorted((t for t in texts if t[0] != 2), key=str)
+
+
 @pytest.mark.parametrize("least", [1, 2])
 def test_repeated_lines(docs, rows, empty, least):
     seen, expected = set(), {}
