@@ -54,10 +54,29 @@ class ByteEncoder:
         self.encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self.special = list(special)
         self.dtype = np.dtype("<u2" if self.encoding.n_vocab <= 1 << 16 else "<u4")
+        self.tokenizer_file = tokenizer_file
+        #: The bytes of every id.
+        self.token_bytes = [b""] * self.encoding.n_vocab
+        for token, i in (*ranks.items(), *((t.encode(), i) for t, i in special.items())):
+            self.token_bytes[i] = token
+
+    def ids(self, text: str, special: bool = True) -> np.ndarray:
+        """The ids of ``text``; without ``special``, the strings of special tokens are ordinary text."""
+        try:
+            return self.encoding.encode_to_numpy(
+                text, allowed_special="all" if special else set(), disallowed_special=()
+            )
+        except ValueError:
+            # A run of about a million white-space characters is too long for the fast library's pattern.
+            from tokenizers import Tokenizer
+
+            whole = Tokenizer.from_file(self.tokenizer_file)
+            whole.encode_special_tokens = not special
+            return np.array(whole.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian integers of ``self.dtype``."""
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype(self.dtype).tobytes()
+        return self.ids(text).astype(self.dtype).tobytes()
 
 
 @lru_cache(maxsize=2)
