@@ -213,18 +213,23 @@ def near_duplicates(
     members = bands.select("id", bucket.alias("bucket")).withColumn("leader", F.first("id").over(in_bucket))
     shared = stage(members.where("id <> leader"), "near-buckets")
     with_leader = shared.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    signs = nodes.select("id", "row", "signs")
+    signs = nodes.select("id", "signs")
+    # Texts are compressed before they are moved, and moved once for both rounds of comparisons.
+    wanted = shared.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
+    small = rows.where("text is not null").select("row", packed("text").alias("text"))
+    found = small.join(wanted.join(nodes.select("id", "row"), "id"), "row")
+    texts = stage(found.select("id", "text").dropDuplicates(["id"]), "near-texts")
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 a, b = (_bytes(batch.column(c).to_pylist()) for c in ("signs_a", "signs_b"))
-                yield batch.select(["a", "b", "row_a", "row_b"]).take(pa.array(possible(a, b, threshold)))
+                yield batch.select(["a", "b"]).take(pa.array(possible(a, b, threshold)))
 
     survivors = (
-        with_leader.join(signs.toDF("b", "row_b", "signs_b"), "b")
-        .join(signs.toDF("a", "row_a", "signs_a"), "a")
-        .mapInArrow(prune, "a long, b long, row_a long, row_b long")
+        with_leader.join(signs.toDF("b", "signs_b"), "b")
+        .join(signs.toDF("a", "signs_a"), "a")
+        .mapInArrow(prune, "a long, b long")
     )
     survivors = stage(survivors, "near-pairs")
 
@@ -236,11 +241,8 @@ def near_duplicates(
             good = [bool(similar(own[k], [s], threshold)[0]) for k, s in zip(leaders.indices.to_pylist(), sets)]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    sides = F.array(*(F.struct(F.col(s).alias("id"), F.col(f"row_{s}").alias("row")) for s in "ab"))
-    texts = _texts(survivors.select(F.explode(sides).alias("side")).select("side.*"), rows)
     linked = stage(
-        survivors.select("a", "b")
-        .join(texts.toDF("b", "text_b"), "b")
+        survivors.join(texts.toDF("b", "text_b"), "b")
         .join(texts.toDF("a", "text_a"), "a")
         .mapInArrow(verify, "a long, b long"),
         "near-links",
@@ -311,12 +313,12 @@ def near_duplicates(
         spread.join(signs, "id")
         .groupBy("bucket", "low", "high")
         .applyInPandas(
-            hopeful, "bucket long, low int, high int, own int, id long, root long, row long, signs binary"
+            hopeful, "bucket long, low int, high int, own int, id long, root long, signs binary"
         ),
         "near-partnered",
     )
     rest = (
-        partnered.join(_texts(partnered.select("id", "row"), rows), "id")
+        partnered.join(texts, "id")
         .groupBy("bucket", "low", "high")
         .applyInPandas(compare, "a long, b long")
     )
@@ -338,16 +340,6 @@ def near_duplicates(
     )
 
 
-def _texts(nodes: DataFrame, rows: DataFrame) -> DataFrame:
-    """``id, text``: the compressed text of each node ``id, row``.
-
-    The nodes are written first: only with their size known can the planner leave the corpus where it is.
-    """
-    wanted = stage(nodes.distinct(), "near-wanted")
-    found = rows.select("row", "text").join(wanted, "row").select("id", packed("text").alias("text"))
-    return stage(found, "near-texts").dropDuplicates(["id"])
-
-
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
     return near_duplicates(read_documents(spark, folder), shingle_words=2).drop("row", "component")
