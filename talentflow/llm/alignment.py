@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,9 @@ from talentflow.llm.common import read_documents, stage
 from talentflow.llm.packing import ByteEncoder, byte_encoder
 
 #: Texts aligned at once, in characters; one longer text is aligned alone.
-CHARS = 1 << 21
+CHARS = 1 << 19
 #: Links of different ids, counted per document, that one stored block holds.
-BLOCK_LINKS = 1 << 21
+BLOCK_LINKS = 1 << 20
 #: A pair of ids is one number: the first tokenizer's id above these bits.
 ID_BITS = 32
 AFTER_A, AFTER_GROUP_A, AFTER_GROUP = 0, 1, 2
@@ -176,16 +177,16 @@ class Aligner:
         return counts, groups, text, (seen_a[a] << ID_BITS) | seen_b[b], times
 
 
-def batches_of(texts: list[str | None]) -> Iterator[slice]:
-    """Neighbouring texts of about ``CHARS`` characters together."""
+def batches_of(lengths: list[int | None]) -> Iterator[slice]:
+    """Neighbouring texts of about ``CHARS`` characters together, by their lengths."""
     begin = size = 0
-    for k, text in enumerate(texts):
-        if size and size + len(text or "") > CHARS:
+    for k, length in enumerate(lengths):
+        if size and size + (length or 0) > CHARS:
             yield slice(begin, k)
             begin, size = k, 0
-        size += len(text or "")
-    if texts:
-        yield slice(begin, len(texts))
+        size += length or 0
+    if lengths:
+        yield slice(begin, len(lengths))
 
 
 def align(
@@ -241,9 +242,9 @@ def align(
 
         waiting = 0
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for part in batches_of(texts):
-                counts, groups, text_no, pair, times = aligner.align(texts[part])
+            texts = batch.column("text")
+            for part in batches_of(pc.utf8_length(texts).to_pylist()):
+                counts, groups, text_no, pair, times = aligner.align(texts[part.start : part.stop].to_pylist())
                 held.append(
                     (
                         batch.column("doc_id")[part.start : part.stop],

@@ -23,16 +23,16 @@ from talentflow.llm.common import read_documents, stage
 from talentflow.llm.words import mix, spans_hash
 
 #: Bytes of text hashed at once.  Longer texts are cut where a piece ends.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 #: Runs summed in one task before they are sent on.
-BUFFER = 1 << 22
+BUFFER = 1 << 21
 #: Counters that a summary has room for on average; more text makes more partitions.
 SUMMARY = 1 << 20
 PARTITIONS = 256
 #: Bits of the filter that marks frequent runs: 16 MB, however long the texts are.
 FILTER_BITS = 1 << 27
 #: Phrases that one task counts before it sends them on.
-COUNTED = 500_000
+COUNTED = 300_000
 
 #: A-Z become a-z, a tab becomes a space, and all that ends a piece becomes a line feed.
 CLEAN = bytes.maketrans(
@@ -60,6 +60,13 @@ def blocks(texts: list[str | None], langs: list[str]) -> Iterator[tuple[str, byt
         yield lang, b"".join(parts)
 
 
+def batch_blocks(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """The blocks of a batch of texts, a few hundred texts at a time."""
+    for k in range(0, batch.num_rows, 500):
+        few = batch.slice(k, 500)
+        yield from blocks(few.column("text").to_pylist(), few.column("lang").to_pylist())
+
+
 class Runs:
     """The words of a block and the keys of all runs of up to ``longest`` words within pieces."""
 
@@ -156,7 +163,7 @@ def frequent_filter(rows: DataFrame, longest: int, least: int, parts: int) -> np
 
         held = 0
         for batch in batches:
-            for lang, data in blocks(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
+            for lang, data in batch_blocks(batch):
                 for _, keys, _ in Runs(lang, data).keys(longest):
                     waiting.append(keys)
                     held += len(keys)
@@ -249,7 +256,7 @@ def count_frequent(rows: DataFrame, longest: int, least: int) -> DataFrame:
             counts.clear()
 
         for batch in batches:
-            for lang, data in blocks(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
+            for lang, data in batch_blocks(batch):
                 runs = Runs(lang, data)
                 counts[lang][b""] += len(runs.words)
                 for size, keys, first in runs.keys(longest):

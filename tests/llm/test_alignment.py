@@ -100,7 +100,7 @@ def test_matches_a_walk_by_hand(spark):
 def test_texts_aligned_in_parts(monkeypatch):
     monkeypatch.setattr(alignment, "CHARS", 30)
     aligner = alignment.Aligner(alignment.byte_encoder(FILES[0]), alignment.piece_encoder(FILES[1]))
-    parts = list(alignment.batches_of(TEXTS))
+    parts = list(alignment.batches_of([t and len(t) for t in TEXTS]))
     assert len(parts) > 3 and sum((TEXTS[p] for p in parts), []) == TEXTS
     whole = aligner.align(TEXTS)
     cut = [aligner.align(TEXTS[p]) for p in parts]
