@@ -42,6 +42,12 @@ _TIMESTAMP_PATTERN = (
     r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[Tt]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})[Zz]\z"
 )
 
+# The same with a space for the T, a fraction, and no zone or an offset in place of the Z.
+_READABLE_PATTERN = (
+    r"\A([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})[Tt ]([0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})(?:\.[0-9]+)?"
+    r"(?:[Zz]|([+-])([01][0-9]|2[0-3]):([0-5][0-9]))?\z"
+)
+
 
 def null_if_token(field: Column) -> Column:
     """The field, or null when its whole text is one of ``NULL_TOKENS``."""
@@ -84,6 +90,21 @@ def parse_feed_timestamp(text: Column) -> Column:
     )
 
 
+def parse_readable_timestamp(text: Column) -> Column:
+    """Parse a time that people can read without doubt, also where the feed's one format is missed.
+
+    Spaces and commas around it are ignored.  Date and time are as in
+    :func:`parse_feed_timestamp`, joined by ``T`` or a space; a fraction of a second is
+    dropped; ``Z`` may be missing or be an offset such as ``+02:00``, which is converted to UTC.
+    """
+    trimmed = trim_chars(text)
+    part = lambda i: F.regexp_extract(trimmed, _READABLE_PATTERN, i)
+    local = parse_feed_timestamp(F.concat(part(1), F.lit("T"), part(2), F.lit("Z")))
+    minutes = F.coalesce(part(4).try_cast("int"), F.lit(0)) * 60 + F.coalesce(part(5).try_cast("int"), F.lit(0))
+    ahead = F.when(part(3) == "-", -minutes).otherwise(minutes)
+    return F.when(trimmed.rlike(_READABLE_PATTERN), F.timestamp_add("MINUTE", -ahead, local))
+
+
 def coerce_timestamp(text: Column) -> Column:
     """Read stored timestamp text leniently as a zone-less timestamp; null when it does not parse.
 

@@ -10,10 +10,18 @@ column as ``reject_reason``, so nothing is silently lost.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentflow.functions.parsing import null_if_token, parse_feed_id, parse_feed_timestamp
+from talentflow.functions.parsing import (
+    format_timestamp,
+    null_if_token,
+    parse_feed_id,
+    parse_feed_timestamp,
+    trim_chars,
+)
 from talentflow.schemas import DEPARTMENTS_FEED, HIRES_FEED, JOBS_FEED
 
 REJECT_ORDER = ("hire_datetime", "id", "department_id", "job_id")
@@ -55,7 +63,12 @@ def dimension_records(records: DataFrame, ok_files: DataFrame, keep_empty: bool
     return typed if keep_empty else typed.where(~F.col("is_empty"))
 
 
-def hire_records(records: DataFrame, ok_files: DataFrame, keep_empty: bool = False) -> DataFrame:
+def hire_records(
+    records: DataFrame,
+    ok_files: DataFrame,
+    keep_empty: bool = False,
+    parse_time: Callable[[Column], Column] = parse_feed_timestamp,
+) -> DataFrame:
     """Typed hire records of well-formed hires files, each with its reject reason.
 
     Columns ``file_id, line_no, record_no, id, name, hire_datetime,
@@ -74,7 +87,7 @@ def hire_records(records: DataFrame, ok_files: DataFrame, keep_empty: bool = Fal
         "upload_id",
         parse_feed_id(F.col("f0")).alias("id"),
         F.coalesce(F.col("f1"), F.lit("")).alias("name"),
-        parse_feed_timestamp(F.col("f2")).alias("hire_datetime"),
+        parse_time(F.col("f2")).alias("hire_datetime"),
         parse_feed_id(F.col("f3")).alias("department_id"),
         parse_feed_id(F.col("f4")).alias("job_id"),
         F.col("f2").alias("datetime_text"),
@@ -87,6 +100,20 @@ def hire_records(records: DataFrame, ok_files: DataFrame, keep_empty: bool = Fal
     return typed if keep_empty else typed.where(~F.col("is_empty"))
 
 
+def clean_date_columns(feed: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The feed with each named date column as ``YYYY-MM-DD HH:MM:SS`` text, or ``''`` where it doesn't parse.
+
+    Spaces and commas around a date are ignored.  Names that the feed lacks are skipped,
+    and all other columns stay as they are.
+    """
+    cleaned = {
+        c: F.coalesce(format_timestamp(parse_feed_timestamp(trim_chars(F.col(f"`{c}`")))), F.lit(""))
+        for c in columns
+        if c in feed.columns
+    }
+    return feed.withColumns(cleaned)
+
+
 def latest_per_file(hires: DataFrame) -> DataFrame:
     """The last accepted record per (file, id), by record number.
 

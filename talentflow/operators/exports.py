@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentflow.functions.formatting import pad_right
+from talentflow.functions.parsing import format_timestamp
+from talentflow.operators.prefix import dense_sequence
 from talentflow.operators.reports import numbered
 
 QUARTERLY_WIDTHS = (25, 30, 5, 5, 5, 5)
@@ -36,7 +38,7 @@ def quarterly_text(report: DataFrame, year: int) -> DataFrame:
     """
     spark = report.sparkSession
     cols = ["department", "job", "Q1", "Q2", "Q3", "Q4"]
-    header = "Department Job Q1 Q2 Q3 Q4".split()
+    header = ("Department", "Job", "Q1", "Q2", "Q3", "Q4")
     header_line = " ".join(h.ljust(w) for h, w in zip(header, QUARTERLY_WIDTHS))
     body = numbered(report, [F.col("department"), F.col("job")], "line_no").select(
         "line_no", _fixed_width([F.col(c) for c in cols], QUARTERLY_WIDTHS).alias("line")
@@ -82,3 +84,29 @@ def quarterly_json(report: DataFrame) -> DataFrame:
 
 def above_average_json(report: DataFrame) -> DataFrame:
     return as_json_objects(report, [F.desc("hired"), F.col("id")], ["id", "department", "hired"])
+
+
+def insert_requests(hires: DataFrame, departments: DataFrame, jobs: DataFrame, size: int = 1000) -> DataFrame:
+    """``request_no, table_name, row_count, body``: the stored tables as requests of up to ``size`` rows.
+
+    Departments come first, then jobs, then hires, each by id; a request holds rows of
+    one table.  ``body`` is a JSON array with the columns of the table's upload feed.
+    """
+    time = F.concat(F.replace(format_timestamp(F.col("hire_datetime")), F.lit(" "), F.lit("T")), F.lit("Z"))
+    feeds = {
+        "departments": departments.select("id", "department"),
+        "jobs": jobs.select("id", "job"),
+        "hired_employees": hires.select("id", "name", time.alias("datetime"), "department_id", "job_id"),
+    }
+    requests, before = None, 0
+    for name, rows in feeds.items():
+        placed = dense_sequence(rows, ["id"], "n").withColumn("own_no", F.ceil(F.col("n") / size))
+        # A request gathers at most ``size`` rows.
+        body = F.array_sort(F.collect_list(F.struct(*rows.columns)))
+        own = placed.groupBy("own_no").agg(
+            F.count(F.lit(1)).alias("row_count"), F.to_json(body, {"ignoreNullFields": "false"}).alias("body")
+        )
+        own = own.select((F.col("own_no") + before).alias("request_no"), F.lit(name).alias("table_name"), "row_count", "body")
+        requests = own if requests is None else requests.unionByName(own)
+        before += -(-rows.count() // size)
+    return requests

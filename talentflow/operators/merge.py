@@ -1,4 +1,4 @@
-"""Keyed merges: keep the last row per key, upsert, append.
+"""Keyed merges: keep the last row per key, upsert, check new keys, compare.
 
 A keyed table never holds two rows with the same key.  An upsert overwrites
 every column of target rows whose key is in the batch and inserts the other
@@ -57,12 +57,23 @@ def key_conflicts(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return joined.where((F.col("times_in_batch") > 1) | F.col("in_target"))
 
 
-def append(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Target plus batch, after checking that every batch key is new and unique.
+def require_new_keys(target: DataFrame, batch: DataFrame, key: str) -> None:
+    """Raise :class:`KeyConflict` unless every key of ``batch`` is unique in it and absent from ``target``.
 
-    Raises :class:`KeyConflict` (and changes nothing) when the check fails.
     The check is one aggregation and one join that stop at the first conflict.
     """
-    if key_conflicts(target, batch, key).limit(1).count() > 0:
+    if not key_conflicts(target, batch, key).isEmpty():
         raise KeyConflict(f"batch keys repeat or already exist in the target ({key})")
-    return target.unionByName(batch.select(*target.columns))
+
+
+def differing(rows: DataFrame, before: DataFrame, key: str) -> DataFrame:
+    """The rows that ``before`` lacks or holds with other values, with ``change`` 'insert' or 'update'.
+
+    Both hold one row per key.  Only keys of ``rows`` are looked up, and nulls are equal.
+    """
+    columns = [c for c in rows.columns if c != key]
+    old = before.join(rows.select(key), key, "left_semi").select(key, F.struct(*columns).alias("_old"))
+    joined = rows.join(old, key, "left")
+    return joined.where(~F.struct(*columns).eqNullSafe(F.col("_old"))).select(
+        key, F.when(F.col("_old").isNull(), "insert").otherwise("update").alias("change"), *columns
+    )

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentflow.functions.parsing import format_timestamp, parse_feed_timestamp, trim_chars
-from talentflow.operators import integrity
+from talentflow.functions.parsing import trim_chars
+from talentflow.operators import cleaning, integrity
 from talentflow.plans.feeds import Feeds
 from talentflow.schemas import HIRES_FEED
 from talentflow.sources.sinks import write_table
@@ -73,14 +73,8 @@ def normalize_date_columns_job(spark: SparkSession, tables_dir: str) -> DataFram
 
     Spaces and commas are stripped from both ends before the strict parse.
     """
-    fields = _datetime_fields(Feeds.read(spark, tables_dir))
-    parsed = parse_feed_timestamp(trim_chars(F.col("datetime_text")))
-    return fields.select(
-        "file_id",
-        "record_no",
-        "datetime_text",
-        F.coalesce(format_timestamp(parsed), F.lit("")).alias("normalized"),
-    )
+    fields = _datetime_fields(Feeds.read(spark, tables_dir)).withColumn("normalized", F.col("datetime_text"))
+    return cleaning.clean_date_columns(fields, ["normalized"])
 
 
 def distinct_feed_datetimes_job(spark: SparkSession, tables_dir: str) -> DataFrame:

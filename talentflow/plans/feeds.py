@@ -11,9 +11,10 @@ the checkpoint rather than from the raw lines.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentflow.operators import cleaning, records, validation
@@ -71,6 +72,21 @@ class Feeds:
             spark, read_table(spark, tables_dir, "feed_files"), read_table(spark, tables_dir, "feed_lines"), **kwargs
         )
 
+    def reparsed(self, parse_time: Callable[[Column], Column]) -> "Feeds":
+        """The same feeds with another rule for hire times; files and dimensions stay as they are."""
+        hires = cleaning.hire_records(self.records, self.ok_files, keep_empty=True, parse_time=parse_time)
+        path = new_output_dir(self.spark, "reparsed_hires")
+        hires.write.mode("errorifexists").parquet(path)
+        staged = self.spark.read.parquet(path)
+        return Feeds.staged(self.spark, self.files, self.status, self._typed_dimensions, staged)
+
+    def without(self, uploads: DataFrame) -> "Feeds":
+        """The same feeds as if ``uploads`` (``upload_id``) had never arrived; nothing is parsed again."""
+        drop = lambda df: df.join(uploads, "upload_id", "left_anti")
+        return Feeds.staged(
+            self.spark, drop(self.files), drop(self.status), drop(self._typed_dimensions), drop(self._typed_hires)
+        )
+
     @cached_property
     def records(self) -> DataFrame:
         """``file_id, line_no, record_no, fields, n_fields`` of every decodable file."""

@@ -21,7 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentflow.operators import prefix, reports
+from talentflow.operators import merge, prefix, reports
 from talentflow.plans.feeds import Feeds
 from talentflow.plans.uploads import Uploads, dimension_assignments, name_changes
 from talentflow.schemas import DEPARTMENTS_FEED, HIRES_FEED, JOBS_FEED
@@ -63,13 +63,13 @@ class Load:
             **kwargs,
         )
 
-    def _persisted(self, name: str, build) -> DataFrame:
+    def saved(self, name: str, build) -> DataFrame:
         """Write ``build()`` once under the run folder; later calls read it back."""
         return self.spark.read.parquet(write_once(self.spark, build, self.output_dir, name))
 
     @property
     def outcomes(self) -> DataFrame:
-        return self._persisted("upload_outcomes", lambda: self.uploads.outcomes)
+        return self.saved("upload_outcomes", lambda: self.uploads.outcomes)
 
     @cached_property
     def applied(self) -> DataFrame:
@@ -81,7 +81,7 @@ class Load:
 
         Taken from the saved outcomes, so a resumed load keeps to its first decisions.
         """
-        return self._persisted(
+        return self.saved(
             "dimension_assignments",
             lambda: dimension_assignments(self.feeds, self.applied, self.departments, self.jobs),
         )
@@ -93,16 +93,16 @@ class Load:
 
     @property
     def departments_table(self) -> DataFrame:
-        return self._persisted("departments", lambda: self._dimension_table(DEPARTMENTS_FEED))
+        return self.saved("departments", lambda: self._dimension_table(DEPARTMENTS_FEED))
 
     @property
     def jobs_table(self) -> DataFrame:
-        return self._persisted("jobs", lambda: self._dimension_table(JOBS_FEED))
+        return self.saved("jobs", lambda: self._dimension_table(JOBS_FEED))
 
     @cached_property
     def upload_hires(self) -> DataFrame:
         """``seq`` plus the hire columns of each applied upload's resolved records."""
-        return self._persisted("upload_hires", self._upload_hires)
+        return self.saved("upload_hires", self._upload_hires)
 
     def _upload_hires(self) -> DataFrame:
         files = self.feeds.files.where(F.col("form_field") == HIRES_FEED.form_field).select(
@@ -115,6 +115,17 @@ class Load:
             .select("seq", *HIRE_COLUMNS)
         )
 
+    @property
+    def latest_hires(self) -> DataFrame:
+        """The row that the applied uploads leave for each hire they hold."""
+        latest = self.upload_hires.groupBy("id").agg(F.max_by(F.struct(*HIRE_COLUMNS[1:]), F.col("seq")).alias("r"))
+        return latest.select("id", "r.*")
+
+    @property
+    def changed_hires(self) -> DataFrame:
+        """``id, change`` and the new values of every hire that the load inserts or gives other values."""
+        return self.saved("changed_hires", lambda: merge.differing(self.latest_hires, self.hires, "id"))
+
     def _hires_table(self) -> DataFrame:
         """Stored rows not touched by any applied upload, plus each touched id's latest row.
 
@@ -122,19 +133,15 @@ class Load:
         broadcast when the updates are small), so a load does not shuffle the
         whole stored table just to keep most of it as it is.
         """
-        latest = self.upload_hires.groupBy("id").agg(
-            F.max_by(F.struct(*HIRE_COLUMNS[1:]), F.col("seq")).alias("r")
-        ).select("id", "r.*")
-        kept = self.hires.select(*HIRE_COLUMNS).join(latest.select("id"), "id", "left_anti")
-        return kept.unionByName(latest)
+        return merge.upsert(self.hires.select(*HIRE_COLUMNS), self.latest_hires, "id")
 
     @property
     def hires_table(self) -> DataFrame:
-        return self._persisted("hired_employees", self._hires_table)
+        return self.saved("hired_employees", self._hires_table)
 
     @property
     def rejects(self) -> DataFrame:
-        return self._persisted("hire_rejects", self.feeds.rejects)
+        return self.saved("hire_rejects", self.feeds.rejects)
 
     def _metrics(self) -> DataFrame:
         feeds = self.feeds
@@ -201,7 +208,7 @@ class Load:
 
     @property
     def metrics(self) -> DataFrame:
-        return self._persisted("load_metrics", self._metrics)
+        return self.saved("load_metrics", self._metrics)
 
     def _rename_log(self) -> DataFrame:
         changes = name_changes(self.assignments)
@@ -219,7 +226,7 @@ class Load:
 
     @property
     def rename_log(self) -> DataFrame:
-        return self._persisted("dimension_rename_log", self._rename_log)
+        return self.saved("dimension_rename_log", self._rename_log)
 
     def department_transfers(self) -> DataFrame:
         """Hires that an applied upload moves to another department.

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentflow.operators import exports, integrity, reports
+from talentflow.operators import exports, integrity, reports, variants
 from talentflow.sources.sinks import write_json_lines, write_text_lines
-from talentflow.sources.tables import read_stored, read_tables
+from talentflow.sources.tables import published_tables, read_stored, read_tables
 from talentflow.sources.workspace import new_output_dir
 
 YEAR = reports.REPORT_YEAR
@@ -164,3 +164,24 @@ def overlong_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored tables with their row counts."""
     return integrity.table_inventory(read_tables(spark, tables_dir))
+
+
+def dimension_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departments and jobs whose names differ only by case, outer spaces or Unicode form."""
+    _, departments, jobs = read_stored(spark, tables_dir)
+    return variants.name_variants(departments, jobs)
+
+
+def merge_name_variants_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Hires that move when such departments and jobs become one entry; publishes the merged tables below ``root``."""
+    hires, departments, jobs = read_stored(spark, tables_dir)
+    merged, changes = variants.merge_variants(departments, jobs, hires, variants.name_variants(departments, jobs))
+    tables = published_tables(spark, root or new_output_dir(spark, "merged_variants"))
+    names = ("departments", "jobs", "hired_employees")
+    tables.publish(tables.latest, replaced=dict(zip(names, merged, strict=True)))
+    return changes
+
+
+def batch_insert_requests_job(spark: SparkSession, tables_dir: str, size: int = 1000) -> DataFrame:
+    """The stored tables as JSON insert requests of up to ``size`` rows, to move them elsewhere."""
+    return exports.insert_requests(*read_stored(spark, tables_dir), size)

@@ -57,6 +57,26 @@ TABLE_SCHEMAS = {
     "feed_lines": FEED_LINES,
 }
 
+# What a load decides about each upload; see talentflow.plans.uploads.
+UPLOAD_DECISIONS = T.StructType(
+    [
+        T.StructField("upload_id", T.LongType(), False),
+        T.StructField("upload_at", T.TimestampType(), False),
+        T.StructField("seq", T.LongType(), False),
+        T.StructField("status", T.StringType(), False),
+        T.StructField("reason", T.StringType(), True),
+    ]
+)
+
+# The tables that a load publishes together, and their keys.
+PUBLISHED_SCHEMAS = {
+    "departments": DEPARTMENTS,
+    "jobs": JOBS,
+    "hired_employees": HIRED_EMPLOYEES,
+    "upload_decisions": UPLOAD_DECISIONS,
+}
+PUBLISHED_KEYS = {"departments": "id", "jobs": "id", "hired_employees": "id", "upload_decisions": "upload_id"}
+
 # Longest name the stored schema declares for department, job and hire names.
 DECLARED_NAME_LENGTH = 255
 

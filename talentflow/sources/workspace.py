@@ -54,6 +54,11 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    jvm, fs = _fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path))
+
+
 def finished_folders(spark: SparkSession, parent: str) -> dict[str, str]:
     """``{name: path}`` of the sub-folders of ``parent`` that hold ``_SUCCESS``.
 

@@ -21,13 +21,13 @@ def test_csv_files_load(spark, tmp_path):
     )
     received = spark.createDataFrame(
         [
-            (1, 1, "file_departments", str(tmp_path / "d.csv"), dt.datetime(2024, 1, 1)),
-            (2, 1, "file_jobs", str(tmp_path / "j.csv"), dt.datetime(2024, 1, 1)),
-            (3, 1, "file_hired_employees", str(tmp_path / "h.csv"), dt.datetime(2024, 1, 1)),
+            (1, 1, "file_departments", "d.csv", dt.datetime(2024, 1, 1)),
+            (2, 1, "file_jobs", "j.csv", dt.datetime(2024, 1, 1)),
+            (3, 1, "file_hired_employees", "h.csv", dt.datetime(2024, 1, 1)),
         ],
         "file_id long, upload_id long, form_field string, path string, received_at timestamp",
     )
-    files, lines = csv_upload_tables(spark, received)
+    files, lines = csv_upload_tables(spark, received, str(tmp_path))
     assert sorted((r["file_id"], r["line_no"]) for r in lines.collect()) == [
         (1, 1), (1, 2), (2, 1), (2, 2), (3, 1), (3, 2), (3, 3), (3, 4)
     ]

@@ -111,10 +111,9 @@ def test_merge_operators(spark):
     assert sorted(map(tuple, merge.upsert(target, empty, "id").collect())) == sorted(BASE_DEPARTMENTS)
     ordered = spark.createDataFrame([(5, "Finance", 1), (5, "Treasury", 2)], "id bigint, department string, o int")
     assert [tuple(r) for r in merge.latest_by_key(ordered, "id", "o").collect()] == [(5, "Treasury")]
-    with pytest.raises(merge.KeyConflict):
-        merge.append(target, batch, "id")
     new = spark.createDataFrame([(5, "Finance"), (6, "Ops")], "id bigint, department string")
-    assert merge.append(target, new, "id").count() == 6
-    with pytest.raises(merge.KeyConflict):
-        merge.append(target, new.unionByName(new), "id")
-    assert merge.append(target, empty, "id").count() == 4
+    for fits in (new, empty):
+        merge.require_new_keys(target, fits, "id")
+    for clashes in (batch, new.unionByName(new)):
+        with pytest.raises(merge.KeyConflict):
+            merge.require_new_keys(target, clashes, "id")
