@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -248,10 +249,18 @@ def count_frequent(rows: DataFrame, longest: int, least: int) -> DataFrame:
         counts: defaultdict[str, Counter[bytes]] = defaultdict(Counter)
 
         def sent() -> Iterator[pa.RecordBatch]:
+            """What was counted so far, a row for each language and part of its phrases."""
             for lang, own in counts.items():
-                phrases = pa.array(list(own), pa.binary()).cast(pa.string())
+                dealt: defaultdict[int, list[bytes]] = defaultdict(list)
+                for phrase in own:
+                    dealt[crc32(phrase) % parts].append(phrase)
                 yield pa.RecordBatch.from_pydict(
-                    {"lang": [lang] * len(own), "phrase": phrases, "n": pa.array(own.values(), pa.int64())}
+                    {
+                        "lang": pa.array([lang] * len(dealt), pa.string()),
+                        "part": pa.array(dealt, pa.int32()),
+                        "phrases": pa.array(map(b"\n".join, dealt.values()), pa.binary()),
+                        "n": [np.array([own[p] for p in some], "<i8").tobytes() for some in dealt.values()],
+                    }
                 )
             counts.clear()
 
@@ -267,9 +276,36 @@ def count_frequent(rows: DataFrame, longest: int, least: int) -> DataFrame:
                     yield from sent()
         yield from sent()
 
-    counted = rows.mapInArrow(count, "lang string, phrase string, n long")
-    found = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return stage(found.where((F.col("n") >= least) | (F.col("phrase") == "")), "phrase-counts")
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own: Counter[bytes] = Counter()
+        key = None
+
+        def frequent() -> pa.RecordBatch:
+            kept = {p: n for p, n in own.items() if n >= least or not p}
+            phrases = pa.array(list(kept), pa.binary()).cast(pa.string())
+            return pa.RecordBatch.from_pydict(
+                {
+                    "lang": pa.array([key[0]] * len(kept), pa.string()),
+                    "phrase": phrases,
+                    "n": pa.array(kept.values(), pa.int64()),
+                }
+            )
+
+        for batch in batches:
+            for lang, part, phrases, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if key != (lang, part):
+                    if key:
+                        yield frequent()
+                    own, key = Counter(), (lang, part)
+                for phrase, times in zip(phrases.split(b"\n"), np.frombuffer(n, "<i8").tolist(), strict=True):
+                    own[phrase] += times
+        if key:
+            yield frequent()
+
+    # Phrases travel packed by part: as rows of their own, each task would send one for nearly every phrase.
+    packed = rows.mapInArrow(count, "lang string, part int, phrases binary, n binary")
+    together = packed.repartition("lang", "part").sortWithinPartitions("lang", "part")
+    return stage(together.mapInArrow(total, "lang string, phrase string, n long"), "phrase-counts")
 
 
 def _joined(words: Column, start: int | Column, size: int | Column) -> Column:
