@@ -106,7 +106,8 @@ def insert_requests(hires: DataFrame, departments: DataFrame, jobs: DataFrame, s
         own = placed.groupBy("own_no").agg(
             F.count(F.lit(1)).alias("row_count"), F.to_json(body, {"ignoreNullFields": "false"}).alias("body")
         )
-        own = own.select((F.col("own_no") + before).alias("request_no"), F.lit(name).alias("table_name"), "row_count", "body")
+        number = (F.col("own_no") + before).alias("request_no")
+        own = own.select(number, F.lit(name).alias("table_name"), "row_count", "body")
         requests = own if requests is None else requests.unionByName(own)
         before += -(-rows.count() // size)
     return requests

@@ -200,7 +200,9 @@ def withdraw_uploads(load: Load, withdrawn: DataFrame) -> tuple[Load, DataFrame]
     return rest, merge.differing(now, then, "id").unionByName(gone)
 
 
-def recover_hires(load: Load, parse_time: Callable[[Column], Column] = parse_readable_timestamp) -> tuple[Load, DataFrame]:
+def recover_hires(
+    load: Load, parse_time: Callable[[Column], Column] = parse_readable_timestamp
+) -> tuple[Load, DataFrame]:
     """The load with a wider rule for hire times, and the hires that it inserts or updates.
 
     Uploads are decided as before, since hire records play no part in that.  A recovered
