@@ -15,7 +15,6 @@ a deterministic function of the inputs a rerun never applies an upload twice.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -380,9 +379,7 @@ def quarterly_hires_after_load_job(spark: SparkSession, tables_dir: str, year: i
     load = Load.read(spark, tables_dir)
     load.run()
     report = reports.quarterly_hires(load.hires_table, load.departments_table, load.jobs_table, year)
-    path = os.path.join(load.output_dir, "quarterly_hires")
-    report.write.mode("errorifexists").parquet(path)
-    return report
+    return load.saved("quarterly_hires", lambda: report).orderBy("department", "job")
 
 
 def above_average_after_load_job(spark: SparkSession, tables_dir: str, year: int = reports.REPORT_YEAR) -> DataFrame:
@@ -390,6 +387,4 @@ def above_average_after_load_job(spark: SparkSession, tables_dir: str, year: int
     load = Load.read(spark, tables_dir)
     load.run()
     report = reports.departments_above_average(load.hires_table, load.departments_table, year)
-    path = os.path.join(load.output_dir, "departments_above_average")
-    report.write.mode("errorifexists").parquet(path)
-    return report
+    return load.saved("departments_above_average", lambda: report).orderBy(F.desc("hired"), "id")
