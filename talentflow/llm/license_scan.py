@@ -3,7 +3,8 @@
 Sparse logistic regression over word n-grams scores every line, and every passage of
 neighbouring lines that holds most of a known notice, for each licence family and for
 "no licence".  Its probabilities are calibrated on examples kept out
-of the fit, and a family counts only when one of its known notices confirms it.
+of the fit, and a family counts only when one of its known notices or names confirms it.
+Machine-readable licence tags are read as they stand.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentflow.llm.common import WORD, draw, read_documents
-from talentflow.llm.license_notices import NOTICES, OTHER_NOTICES
+from talentflow.llm.license_notices import NAMES, NOTICES, OTHER_NOTICES
 from talentflow.llm.words import mix, word_hashes
 
 BITS = 16
@@ -35,6 +36,16 @@ LICENSE_LIKE = re.compile(
     r"|rechte vorbehalten|derechos reservados|droits réservés",
     re.IGNORECASE,
 )
+#: A statement that something is not under a licence, up to the end of its sentence.
+DENIED = re.compile(
+    r"\b(?:not|never|no longer)\s+(?:\w+\s+)?(?:released|licen[cs]ed|distributed|published|available|covered)\b"
+    r".*?(?:[.;](?=\s|$)|$)",
+    re.IGNORECASE,
+)
+#: Words that put a work under the licences that a line names.
+STATED = re.compile(r"\bunder\b|\blicen[cs]ed\b|\bterms of\b|\bsubject to\b", re.IGNORECASE)
+NAMED = {family: re.compile(name, re.IGNORECASE) for family, name in NAMES.items()}
+TAG = re.compile(r"SPDX-License-Identifier:\s*([\w.+() -]+)")
 #: Punctuation at the joints of words would hide known phrases.
 CLEAN = str.maketrans('.,;:()"', "       ")
 
@@ -51,6 +62,19 @@ def paragraph_features(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.nda
     return (grams >> shift).astype(np.int64), np.concatenate([line, at, line[:-2][whole]]), two, at
 
 
+def tagged(line: str) -> set[str]:
+    """The families in a line's licence tag, such as MIT and GPL in ``MIT OR GPL-2.0-only``."""
+    families = set()
+    for tag in TAG.findall(line):
+        for name in re.split(r"[\s()]+(?:OR|AND)[\s()]+", tag.strip(" ()-")):
+            name = name.split()[0] if name.split() else ""
+            if name.startswith(("CC0", "Unlicense")):
+                families.add("Public-Domain")
+            elif name:
+                families.add(max((f for f in NOTICES if name.startswith(f)), key=len, default=UNKNOWN))
+    return families
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     e = np.exp(scores - scores.max(1, keepdims=True))
     return e / e.sum(1, keepdims=True)
@@ -110,22 +134,34 @@ class LicenseModel:
     def classify(self, lines: list[str], text: np.ndarray) -> list[tuple[int, str, float]]:
         """``(line, family, probability)`` of the notices in lines of the texts numbered ``text``.
 
-        A notice over several lines is reported once, at its first line.
+        A notice over several lines is reported once, at its first line, and a line that
+        names several licences once for each.  What a sentence denies is not reported.
         """
-        found = {(line, family): chance for line, family, chance in self.judge(lines)}
-        at = {line: family for line, family in found}
+        lines = [DENIED.sub("", x) for x in lines]
+        judged = self.judge(lines)
+        found = {(line, family): chance for line, family, chance, _ in judged}
+        parts = {(line, family) for line, family, _, whole in judged if not whole}
+        for line, x in enumerate(lines):
+            if "SPDX-" in x and (families := tagged(x)):
+                found.pop((line, UNKNOWN), None)
+                found |= {(line, family): 1.0 for family in families}
         passages = self.passages(lines, text)
-        for k, family, chance in self.judge([words for _, _, words in passages]):
+        for k, family, chance, _ in self.judge([words for _, _, words in passages]):
             first, last, _ = passages[k]
-            inside = {at[line] for line in range(first, last + 1) if line in at} - {UNKNOWN}
             for line in range(first, last + 1):
                 found.pop((line, UNKNOWN), None)
+                if (line, family) in parts:
+                    found.pop((line, family), None)
+            inside = {f for line in range(first, last + 1) for f in self.families if (line, f) in found}
             if family not in inside and (family != UNKNOWN or not inside):
                 found[first, family] = chance
         return sorted((line, family, chance) for (line, family), chance in found.items())
 
-    def judge(self, lines: list[str]) -> list[tuple[int, str, float]]:
-        """``(number, family, probability)`` of the lines or passages that state a licence by themselves."""
+    def judge(self, lines: list[str]) -> list[tuple[int, str, float, bool]]:
+        """``(number, family, probability, whole)`` of the lines or passages that state a licence by themselves.
+
+        ``whole`` tells that they hold a known notice, not only a licence's name.
+        """
         if not lines:
             return []
         features, at, pairs, pair_line = paragraph_features(lines)
@@ -138,7 +174,12 @@ class LicenseModel:
             cover = [(np.isin(p, own).mean(), family) for family, p in self.notices]
             likely = self.families[1 + int(chance[k, 1:].argmax())]
             best = max((c for c, family in cover if family == likely), default=0.0)
-            found.append((k, likely if best >= CONFIRMED else UNKNOWN, float(1 - chance[k, 0])))
+            whole = {likely} if best >= CONFIRMED else set()
+            families = set(whole)
+            if STATED.search(lines[k]):
+                families |= {family for family, name in NAMED.items() if name.search(lines[k])}
+            if families or LICENSE_LIKE.search(lines[k]):
+                found += [(k, f, float(1 - chance[k, 0]), f in whole) for f in sorted(families or {UNKNOWN})]
         return found
 
 
@@ -205,7 +246,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, doc_id: str = "doc_id",
     """``doc_id, licenses, n_notices, notices`` for every document.
 
     ``notices`` lists the notices that state a licence: number of the first line from 0,
-    family (or ``unknown`` when no notice of the likeliest family confirms it) and
+    family (or ``unknown`` when neither a notice nor a name confirms one) and
     probability; ``licenses`` has the distinct families in order.  Every line of the whole text is
     scored.  A null or empty text has none.  Repeated rows give repeated results, and
     an empty table an empty one.

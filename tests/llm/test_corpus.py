@@ -304,3 +304,34 @@ def test_licenses_without_known_wording(spark, docs):
         4: ["LGPL"],
         5: [],
     }
+
+
+@pytest.mark.parametrize(
+    ("text", "licenses"),
+    [
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option", ["Apache-2.0", "MIT"]),
+        ("// SPDX-License-Identifier: MIT", ["MIT"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause */", ["BSD", "GPL"]),
+        ("# SPDX-License-Identifier: CC-BY-NC-4.0", ["CC-BY-NC"]),
+        ("# SPDX-License-Identifier: Quux-1.0", ["unknown"]),
+        (
+            'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR\n'
+            "IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,\n"
+            "FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
+            ["MIT"],
+        ),
+        ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", ["GPL"]),
+        ("This software is not released under the MIT License", []),
+        ("It is no longer licensed under the GPL. Released under the MIT License.", ["MIT"]),
+        ("The children walked to the river and came home late.", []),
+    ],
+)
+def test_license_statements(license_model, text, licenses):
+    lines = text.split("\n")
+    found = license_model.classify(lines, np.zeros(len(lines), int))
+    assert sorted({family for _, family, _ in found}) == licenses
+
+
+@pytest.fixture(scope="module")
+def license_model(docs):
+    return license_scan.train(docs)
