@@ -11,11 +11,12 @@ micro-batch is handled by ``foreachBatch``:
    lines are read (one row per file and line number).
 2. **Staging.**  Only the files touched by the batch (new lines or a new
    file row) are parsed, from all their landed lines.  Their statuses and
-   typed records are appended to staging tables, and their rejected hire
-   records to the quarantine log, all with the batch id as version.  The
-   current view of every staging table is each file's latest version, so a
-   file whose lines arrive over several batches ends with exactly one copy
-   of each record and reject, and files not touched are never parsed again.
+   typed records are appended to staging tables with the batch id as
+   version.  The current view of a staging table is each file's latest
+   version, so a file whose lines arrive over several batches ends with
+   exactly one copy of each record, and files not touched are never parsed
+   again.  The quarantine is a log of changes: a rejected hire record is
+   written once, and taken back only if later lines of its file change it.
 3. **Load and report.**  The load runs set-based (see
    :mod:`talentflow.plans.load`) on the current staging tables, and its
    tables and the quarterly report are written to a folder for the batch.
@@ -49,6 +50,7 @@ ENVELOPE = (
 FILE_COLUMNS = FEED_FILES.fieldNames()
 LINE_COLUMNS = FEED_LINES.fieldNames()
 REJECT_COLUMNS = ["file_id", "line_no", "record_no", "upload_id", "reject_reason"]
+REJECTS = "file_id bigint, line_no bigint, record_no bigint, upload_id bigint, reject_reason string"
 
 # Landed lines are partitioned by file id into this many buckets, so a batch
 # reads back only the buckets of the files it touched.
@@ -208,7 +210,7 @@ class UploadStream:
         return batch.select("file_id").distinct()
 
     def _stage(self, touched: DataFrame, name: str, batch_id: int) -> None:
-        """Parse the touched files and append their versioned statuses, records and rejects."""
+        """Parse the touched files; append their versioned statuses and records, and what changes in their rejects."""
         touched = touched.persist()
         try:
             buckets = [r[0] for r in touched.select(_bucket(F.col("file_id"))).distinct().collect()]
@@ -220,13 +222,31 @@ class UploadStream:
                 "status": lambda: feeds.status.select("*", version),
                 "dimension_records": lambda: feeds.typed_dimensions().select("*", version),
                 "hire_records": lambda: feeds.typed_hires().select("*", version),
-                "quarantine": lambda: feeds.rejects().select(*REJECT_COLUMNS, version),
+                "quarantine": lambda: self._changed_rejects(feeds.rejects(), touched).select("*", version),
             }
             for table, build in outputs.items():
                 write_once(self.spark, build, self._path("staged", table), name)
         finally:
             touched.unpersist()
 
+    def _rejects(self, upto: int | None = None) -> DataFrame:
+        """The rejects that stand after all changes, or after those of the batches up to ``upto``."""
+        paths = self._live_paths(self._path("staged", "quarantine"))
+        if not paths:
+            return self.spark.createDataFrame([], REJECTS)
+        changes = self.spark.read.parquet(*paths)
+        if upto is not None:
+            changes = changes.where(F.col("version") <= upto)
+        return changes.groupBy(*REJECT_COLUMNS).agg(F.sum("change").alias("n")).where("n > 0").drop("n")
+
+    def _changed_rejects(self, rejects: DataFrame, touched: DataFrame) -> DataFrame:
+        """Rejects that are new (``change`` 1) or no longer hold (-1); those that stay are not written again."""
+        before = self._rejects().join(touched, "file_id", "left_semi").select(*REJECT_COLUMNS)
+        both = rejects.select(*REJECT_COLUMNS, F.lit(1).alias("change")).union(
+            before.select("*", F.lit(-1).alias("change"))
+        )
+        return both.groupBy(*REJECT_COLUMNS).agg(F.sum("change").alias("change")).where("change <> 0")
+
     def _current(self, table: str, keep_version: bool = False) -> DataFrame | None:
         """Rows of a staging table from each file's latest version.
 
@@ -253,10 +273,12 @@ class UploadStream:
         """
         name = f"compact-{upto:012d}"
         staged = {}
-        for table in ("status", "dimension_records", "hire_records", "quarantine"):
+        for table in ("status", "dimension_records", "hire_records"):
             current = self._current(table, keep_version=True)
             if current is not None:
                 staged[table] = current.where(F.col("version") <= upto)
+        standing = self._rejects(upto).select("*", F.lit(1).cast("bigint").alias("change"))
+        staged["quarantine"] = standing.select("*", F.lit(upto).cast("bigint").alias("version"))
         for table, current in staged.items():
             write_once(self.spark, lambda c=current: c, self._path("staged", table), name)
         write_once(self.spark, self.landed_files, self._path("landing", "files"), name)
@@ -338,13 +360,8 @@ class UploadStream:
     # Current state of the outputs.
 
     def quarantine(self) -> DataFrame:
-        """Rejected hire records: the latest version of each file's rejects."""
-        current = self._current("quarantine")
-        if current is None:
-            return self.spark.createDataFrame(
-                [], "file_id bigint, line_no bigint, record_no bigint, upload_id bigint, reject_reason string"
-            )
-        return current.select(*REJECT_COLUMNS)
+        """Rejected hire records, as far as their files have arrived."""
+        return self._rejects()
 
     def published(self) -> str | None:
         """The load folder of the latest finished micro-batch, if any."""

@@ -54,6 +54,10 @@ def test_stream_in_pieces_with_restart(spark, data_dir, tmp_path, compact_every)
     )
     if compact_every:
         assert any("compact-" in p for p in restarted._live_paths(os.path.join(root, "staged", "status")))
+    else:
+        # Files that are delivered again do not write their rejects again.
+        log = spark.read.parquet(*restarted._live_paths(os.path.join(root, "staged", "quarantine")))
+        assert log.count() == restarted.quarantine().count() + 2 * log.where("change < 0").count()
     # Running again with nothing new changes nothing.
     before = sorted(map(tuple, restarted.quarantine().collect()))
     UploadStream(spark, str(files_dir), str(lines_dir), source, root).run()
