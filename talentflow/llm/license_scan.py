@@ -46,13 +46,18 @@ DENIED = re.compile(
 STATED = re.compile(r"\bunder\b|\blicen[cs]ed\b|\bterms of\b|\bsubject to\b", re.IGNORECASE)
 NAMED = {family: re.compile(name, re.IGNORECASE) for family, name in NAMES.items()}
 TAG = re.compile(r"SPDX-License-Identifier:\s*([\w.+() -]+)")
-#: Punctuation at the joints of words would hide known phrases.
-CLEAN = str.maketrans('.,;:()"', "       ")
+
+
+def clean(text: str) -> str:
+    """The text with blanks for punctuation, which would hide known phrases at the joints of words."""
+    for mark in '.,;:()"':
+        text = text.replace(mark, " ")
+    return text
 
 
 def paragraph_features(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(features, lines, pairs, pair_lines)``: hashed 1- to 3-grams and the word pairs."""
-    words, line = word_hashes([t.translate(CLEAN) for t in lines])
+    words, line = word_hashes([clean(t) for t in lines])
     two = mix(words[:-1] * np.uint64(3) + words[1:])[line[:-1] == line[1:]]
     at = line[:-1][line[:-1] == line[1:]]
     whole = line[:-2] == line[2:]
@@ -99,8 +104,8 @@ class LicenseModel:
 
         ``text`` numbers the text of each line; passages end with it and at blank lines.
         """
-        clean = [t.translate(CLEAN) for t in lines]
-        words, line = word_hashes(clean)
+        cleaned = [clean(t) for t in lines]
+        words, line = word_hashes(cleaned)
         if len(words) < 2:
             return []
         blank = np.bincount(line, minlength=len(lines)) == 0
@@ -127,7 +132,7 @@ class LicenseModel:
             a, b = int(line[first]), int(line[last])
             if a < b:
                 before = int(np.searchsorted(line, a))
-                own_words = re.findall(WORD, " ".join(clean[a : b + 1]))
+                own_words = re.findall(WORD, " ".join(cleaned[a : b + 1]))
                 found.append((a, b, " ".join(own_words[first - before : last - before + 1])))
         return found
 
@@ -168,7 +173,7 @@ class LicenseModel:
         chance = _softmax(self.scores(features, at, len(lines)) / self.temperature)
         found = []
         for k in np.flatnonzero(chance[:, 0] < MAX_NONE).tolist():
-            if not np.isin(word_hashes([lines[k].translate(CLEAN)])[0], self.words).any():
+            if not np.isin(word_hashes([clean(lines[k])])[0], self.words).any():
                 continue  # not one word that the model knows from a licence: only hashes that collide
             own = np.unique(pairs[np.searchsorted(pair_line, k) : np.searchsorted(pair_line, k, "right")])
             cover = [(np.isin(p, own).mean(), family) for family, p in self.notices]
@@ -195,7 +200,7 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: i
     plain = sorted({x for t in texts for x in t.split("\n") if x.strip() and not LICENSE_LIKE.search(x)})
     known = [(family, n) for family, notices in NOTICES.items() for n in notices]
     notices = [(family, np.unique(paragraph_features([n])[2])) for family, n in known]
-    stated = [n.format("").translate(CLEAN) for n in [*(n for _, n in known), *OTHER_NOTICES]]
+    stated = [clean(n.format("")) for n in [*(n for _, n in known), *OTHER_NOTICES]]
     known_words = np.unique(word_hashes(stated)[0])
     features, at, pairs, pair_line = paragraph_features(plain or [""])
     # Words of the notices themselves, out of order, are no licence either.
