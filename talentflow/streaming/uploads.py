@@ -17,12 +17,14 @@ micro-batch is handled by ``foreachBatch``:
    exactly one copy of each record, and files not touched are never parsed
    again.  The quarantine is a log of changes: a rejected hire record is
    written once, and taken back only if later lines of its file change it.
-3. **Load and report.**  The load runs set-based (see
-   :mod:`talentflow.plans.load`) on the current staging tables, and its
-   tables and the quarterly report are written to a folder for the batch.
-   Upload order and refusals depend on every earlier upload, and uploads may
-   arrive out of order, so upload decisions and the merge are recomputed
-   from the staged records rather than patched.
+3. **Load and report.**  Upload order and refusals depend on every earlier
+   upload, and uploads may arrive out of order, so all uploads are decided
+   again from the staged statuses and dimension records, which are few.  The
+   hires table is patched: each loaded hire is kept with the upload that it
+   comes from, and only hires of uploads that are new, changed or decided
+   otherwise are merged (see :mod:`talentflow.streaming.winners`).  The stored
+   table is never rewritten.  Departments, jobs and the quarterly report are
+   written to a folder for the batch.
 
 Progress lives in the streaming checkpoint under the job's folder; stopping
 and restarting at any point gives the same final tables.
@@ -36,12 +38,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentflow.operators import reports
+from talentflow.operators import merge, reports
 from talentflow.plans.feeds import Feeds
-from talentflow.plans.load import Load
-from talentflow.schemas import FEED_FILES, FEED_LINES
+from talentflow.plans.load import HIRE_COLUMNS, Load
+from talentflow.schemas import FEED_FILES, FEED_LINES, HIRES_FEED
 from talentflow.sources.tables import read_table, table_path
-from talentflow.sources.workspace import finished_folders, write_once
+from talentflow.sources.workspace import ensure_checkpoint_dir, finished_folders, write_once
+from talentflow.streaming import winners
 
 ENVELOPE = (
     "kind string, file_id bigint, line_no bigint, raw binary, upload_id bigint, "
@@ -247,8 +250,15 @@ class UploadStream:
         )
         return both.groupBy(*REJECT_COLUMNS).agg(F.sum("change").alias("change")).where("change <> 0")
 
-    def _current(self, table: str, keep_version: bool = False) -> DataFrame | None:
-        """Rows of a staging table from each file's latest version.
+    def _latest_versions(self, upto: int | None = None) -> DataFrame:
+        """``file_id, upload_id, form_field, version``: each file's latest version, of the batches up to ``upto``."""
+        versions = self.spark.read.parquet(*self._live_paths(self._path("staged", "status")))
+        if upto is not None:
+            versions = versions.where(F.col("version") <= upto)
+        return versions.groupBy("file_id", "upload_id", "form_field").agg(F.max("version").alias("version"))
+
+    def _current(self, table: str, keep_version: bool = False, upto: int | None = None) -> DataFrame | None:
+        """Rows of a staging table from each file's latest version, of the batches up to ``upto``.
 
         Every touched file with a file row gets a status row in its version,
         so the status table decides which version of a file is current, also
@@ -258,9 +268,7 @@ class UploadStream:
         if not paths:
             return None
         rows = self.spark.read.parquet(*paths)
-        versions = self.spark.read.parquet(*self._live_paths(self._path("staged", "status")))
-        latest = versions.groupBy("file_id").agg(F.max("version").alias("version"))
-        current = rows.join(latest, ["file_id", "version"], "left_semi")
+        current = rows.join(self._latest_versions(upto), ["file_id", "version"], "left_semi")
         return current if keep_version else current.drop("version")
 
     def compact(self, upto: int) -> None:
@@ -274,13 +282,15 @@ class UploadStream:
         name = f"compact-{upto:012d}"
         staged = {}
         for table in ("status", "dimension_records", "hire_records"):
-            current = self._current(table, keep_version=True)
+            current = self._current(table, keep_version=True, upto=upto)
             if current is not None:
-                staged[table] = current.where(F.col("version") <= upto)
+                staged[table] = current
         standing = self._rejects(upto).select("*", F.lit(1).cast("bigint").alias("change"))
         staged["quarantine"] = standing.select("*", F.lit(upto).cast("bigint").alias("version"))
         for table, current in staged.items():
             write_once(self.spark, lambda c=current: c, self._path("staged", table), name)
+        if self._merged_batches():
+            write_once(self.spark, lambda: self._winners(upto), self._path("winners"), name)
         write_once(self.spark, self.landed_files, self._path("landing", "files"), name)
         write_once(
             self.spark,
@@ -292,32 +302,72 @@ class UploadStream:
             partition_by=["_bucket"],
         )
 
-    def staged_feeds(self) -> Feeds:
-        """The current statuses and typed records of every landed file."""
+    def staged_feeds(self, upto: int | None = None) -> Feeds:
+        """The statuses and typed records of every landed file, as of batch ``upto`` or now."""
         return Feeds.staged(
             self.spark,
-            self.landed_files(),
-            self._current("status"),
-            self._current("dimension_records"),
-            self._current("hire_records"),
+            self.landed_files().join(self._latest_versions(upto), "file_id", "left_semi"),
+            self._current("status", upto=upto),
+            self._current("dimension_records", upto=upto),
+            self._current("hire_records", upto=upto),
         )
 
-    def _load(self, name: str) -> None:
-        load = Load(
+    def _load_of(self, batch_id: int) -> Load:
+        return Load(
             self.spark,
-            self.staged_feeds(),
-            read_table(self.spark, self.tables_dir, "departments"),
-            read_table(self.spark, self.tables_dir, "jobs"),
-            read_table(self.spark, self.tables_dir, "hired_employees"),
-            output_dir=self._path("load", name),
+            self.staged_feeds(batch_id),
+            *(read_table(self.spark, self.tables_dir, name) for name in ("departments", "jobs", "hired_employees")),
+            output_dir=self._path("load", _batch_name(batch_id)),
         )
-        load.run()
+
+    def _merged_batches(self) -> list[int]:
+        """The batches whose hires are merged."""
+        return [int(name[-12:]) for name in finished_folders(self.spark, self._path("winners"))]
+
+    def _winners(self, upto: int) -> DataFrame:
+        """The winning upload and row of each hire that uploads hold or held, after batch ``upto``."""
+        paths = self._live_paths(self._path("winners"))
+        if not paths:
+            return self.spark.createDataFrame([], winners.WINNERS)
+        rows = self.spark.read.schema(winners.WINNERS).parquet(*paths).where(F.col("version") <= upto)
+        latest = rows.groupBy("id").agg(F.max_by(F.struct(*rows.columns), F.col("version")).alias("r"))
+        return latest.select("r.*")
+
+    def _hires(self, upto: int) -> DataFrame:
+        """The hires table after batch ``upto``: stored rows, and the winners in their place."""
+        stored = read_table(self.spark, self.tables_dir, "hired_employees").select(*HIRE_COLUMNS)
+        return merge.upsert(stored, self._winners(upto).where(F.col("upload_id").isNotNull()), "id")
+
+    def _changed_winners(self, load: Load, batch_id: int) -> DataFrame:
+        """The hires that this batch decides again, with their winners."""
+        last = max((n for n in self._merged_batches() if n < batch_id), default=-1)
+        before = load.outcomes.limit(0)
+        if last >= 0:
+            before = self.spark.read.parquet(
+                finished_folders(self.spark, self._path("load", _batch_name(last)))["upload_outcomes"]
+            )
+        hire_files = self._latest_versions(batch_id).where(F.col("form_field") == HIRES_FEED.form_field)
+        touched = hire_files.where(F.col("version") > last)
+        ensure_checkpoint_dir(self.spark)
+        changed = winners.changed_uploads(load.outcomes, before, touched).checkpoint()
+        # Folders older than the oldest of these files are skipped by their statistics.
+        oldest = hire_files.join(changed, "upload_id", "left_semi").agg(F.min("version")).first()[0]
+        records = self._current("hire_records", keep_version=True, upto=batch_id)
+        recent = records.where(F.col("version") >= (batch_id if oldest is None else oldest))
+        found = winners.changed_winners(recent, records, load.applied, changed, self._winners(last))
+        return found.withColumn("version", F.lit(batch_id).cast("bigint"))
+
+    def _load(self, batch_id: int) -> None:
+        name = _batch_name(batch_id)
+        if name in finished_folders(self.spark, self._path("published")):
+            return
+        load = self._load_of(batch_id)
+        departments, jobs = load.departments_table, load.jobs_table
+        write_once(self.spark, lambda: self._changed_winners(load, batch_id), self._path("winners"), name)
         if self.report_year is not None:
             write_once(
                 self.spark,
-                lambda: reports.quarterly_hires(
-                    load.hires_table, load.departments_table, load.jobs_table, self.report_year
-                ),
+                lambda: reports.quarterly_hires(self._hires(batch_id), departments, jobs, self.report_year),
                 self._path("load", name),
                 "quarterly_hires",
             )
@@ -338,10 +388,10 @@ class UploadStream:
             self._stage(self._land(batch, name), name, batch_id)
         finally:
             batch.unpersist()
+        if self.with_load:
+            self._load(batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
-        if self.with_load:
-            self._load(name)
 
     def run(self, available_now: bool = True, timeout: float | None = None):
         """Start the streaming query; with ``available_now`` process what is there and stop."""
@@ -370,14 +420,21 @@ class UploadStream:
             return None
         return self._path("load", max(done))
 
-    def _published_table(self, name: str) -> DataFrame:
+    def _published_folder(self) -> str:
         folder = self.published()
         if folder is None:
             raise RuntimeError("no micro-batch has been loaded yet")
-        return self.spark.read.parquet(finished_folders(self.spark, folder)[name])
+        return folder
+
+    def _published_table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(finished_folders(self.spark, self._published_folder())[name])
 
     def hires_table(self) -> DataFrame:
-        return self._published_table("hired_employees")
+        return self._hires(int(self._published_folder()[-12:]))
+
+    def metrics(self) -> DataFrame:
+        """Records read, rejected, inserted and updated per applied upload and feed; counted when first asked for."""
+        return self._load_of(int(self._published_folder()[-12:])).metrics
 
     def departments_table(self) -> DataFrame:
         return self._published_table("departments")
