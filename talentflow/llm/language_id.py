@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentflow.llm import crf
-from talentflow.llm.common import read_documents, uniform
+from talentflow.llm.common import read_documents, stage, uniform
 
 FEATURES = 1 << 17
 NGRAMS = (1, 2, 3, 4)
@@ -96,7 +96,11 @@ def draw_per_language(labelled: DataFrame, sample: int, seed: int) -> DataFrame:
     placed = labelled.withColumn("place", uniform(F.col("doc_id"), seed=seed))
     number = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
     # The cut-offs are found from the hashes alone, so that only drawn texts are moved.
-    lowest = placed.select("lang", "place").withColumn("number", number).where(F.col("number") <= sample)
+    hashes = stage(placed.select("lang", "place"), "language-places")
+    # Places are uniform, so about 2 * sample + 60 of each language lie below this bound, however many rows it has.
+    bound = F.greatest(F.min("place"), (2 * sample + 60) / F.count(F.lit(1))).alias("bound")
+    low = hashes.join(F.broadcast(hashes.groupBy("lang").agg(bound)), "lang").where("place <= bound")
+    lowest = low.withColumn("number", number).where(F.col("number") <= sample)
     places = [(r[0], sorted(r[1])) for r in lowest.groupBy("lang").agg(F.collect_list("place")).collect()]
     cuts, left = [], sample
     for k, (lang, own) in enumerate(sorted(places, key=lambda x: (len(x[1]), x[0]))):

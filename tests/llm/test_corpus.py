@@ -232,6 +232,10 @@ def test_rare_languages_are_learned(spark, empty):
     docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
     drawn = language_id.draw_per_language(docs, 20, 0).collect()
     assert collections.Counter(r.lang for r in drawn) == {"en": 19, "fi": 1}
+    # Rows that all repeat one id share their place, and still stand for their language.
+    same = spark.createDataFrame([(7, "talo", "fi")] * 300 + texts[:300], docs.schema)
+    drawn_same = language_id.draw_per_language(same, 20, 0).collect()
+    assert collections.Counter(r.lang for r in drawn_same) == {"en": 10, "fi": 10}
     model = language_id.train(docs, sample=20)
     assert [name for name, _ in model.predict(["kissa ja koira", "the dog"])] == ["fi", "en"]
     assert language_id.train(empty).languages == []
