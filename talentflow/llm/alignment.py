@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,12 +27,14 @@ from talentflow.llm.packing import ByteEncoder, byte_encoder
 
 #: Texts aligned at once, in characters; one longer text is aligned alone.
 CHARS = 1 << 19
-#: Links of different ids, counted per document, that one stored block holds.
+#: Links of different ids, counted per document, that one block of documents holds.
 BLOCK_LINKS = 1 << 20
 #: A pair of ids is one number: the first tokenizer's id above these bits.
 ID_BITS = 32
 AFTER_A, AFTER_GROUP_A, AFTER_GROUP = 0, 1, 2
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
+#: A document's link: the place of its pair of ids among its block's pairs, and how often the document has it.
+LINK = np.dtype([("place", "<u4"), ("times", "<u8")])
 
 
 class PieceEncoder:
@@ -211,7 +214,8 @@ def align(
     an empty table gives an empty result.
 
     Links are counted per block of documents first, so that what is shuffled grows with
-    the vocabulary per block and not with the tokens.
+    the vocabulary per block and not with the tokens.  A stored row holds one document or
+    one pair of ids, so that memory doesn't depend on how many blocks a task gets.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
@@ -221,24 +225,29 @@ def align(
         block = TaskContext.get().partitionId() << 32
         held, links = [], []
 
-        def stored() -> pa.RecordBatch:
-            """The documents seen since the last block, their links as places in the block's list of pairs."""
-            ids, counts, digests, groups, links_of = (list(x) for x in zip(*held, strict=True))
+        def stored() -> list[pa.RecordBatch]:
+            """A row for each document seen since the last block, then one for each pair of ids they link."""
+            ids, counts, digests, groups, links_of = zip(*held, strict=True)
             pair, times = (np.concatenate([link[i] for link in links]) for i in (0, 1))
             pairs, place = np.unique(pair, return_inverse=True)
-            columns = {
-                "block": pa.array([block], pa.int64()),
-                "doc_id": pa.array([pa.chunked_array(ids).to_pylist()], pa.list_(ids[0].type)),
-                "counts": [np.concatenate(counts).tobytes()],
-                "digests": pa.array([sum(digests, [])], pa.list_(pa.string())),
-                "groups": pa.array([sum(groups, [])], pa.list_(pa.string())),
-                "links": [np.concatenate(links_of).tobytes()],
-                "pairs": [pairs.tobytes()],
-                "documents": [np.bincount(place, minlength=len(pairs)).astype("<u4").tobytes()],
-                "place": [place.astype("<u4").tobytes()],
-                "times": [times.astype("<u8").tobytes()],
+            link = np.empty(len(pair), LINK)
+            link["place"], link["times"] = place, times
+            ends = np.cumsum(np.concatenate(links_of))
+            counts = np.concatenate(counts)
+            documents = {"block": np.full(len(ends), block), "doc_id": pa.chunked_array(ids)}
+            documents |= {name: counts[:, i] for i, name in enumerate(COUNTS)}
+            documents |= {
+                "groups_sha256": pa.array(sum(digests, []), pa.string()),
+                "groups": pa.array(sum(groups, []), pa.string()),
+                "links": [zlib.compress(x.tobytes(), 1) for x in np.split(link, ends[:-1])],
             }
-            return pa.RecordBatch.from_pydict(columns)
+            linked = {
+                "block": np.full(len(pairs), block),
+                "pair": pairs,
+                "documents": np.bincount(place, minlength=len(pairs)).astype(np.int64),
+            }
+            both = pa.concat_tables([pa.table(documents), pa.table(linked)], promote_options="default")
+            return both.to_batches(max_chunksize=1 << 16)
 
         waiting = 0
         for batch in batches:
@@ -257,76 +266,52 @@ def align(
                 links.append((pair, times))
                 waiting += len(pair)
                 if waiting >= BLOCK_LINKS:
-                    yield stored()
+                    yield from stored()
                     block, waiting = block + 1, 0
                     held.clear()
                     links.clear()
         if held:
-            yield stored()
+            yield from stored()
 
+    numbers = ", ".join(f"{name} long" for name in COUNTS)
     blocks = stage(
         rows.mapInArrow(
             encode,
-            f"block long, doc_id array<{id_type}>, counts binary, digests array<string>, groups array<string>, "
-            "links binary, pairs binary, documents binary, place binary, times binary",
+            f"block long, doc_id {id_type}, {numbers}, groups_sha256 string, groups string, links binary, "
+            "pair long, documents long",
         ),
         "aligned-blocks",
     )
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, pairs, documents in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                pairs = np.frombuffer(pairs, np.int64)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "block": np.full(len(pairs), block),
-                        "place": np.arange(len(pairs)),
-                        "pair": pairs,
-                        "documents": np.frombuffer(documents, "<u4").astype(np.int64),
-                    }
-                )
-
-    in_block = blocks.select("block", "pairs", "documents").mapInArrow(
-        listed, "block long, place long, pair long, documents long"
-    )
+    in_block = blocks.where("pair is not null").select("block", "pair", "documents")
     counts = stage(in_block.groupBy("pair").agg(F.sum("documents").alias("count")), "aligned-counts")
     first_id = F.shiftright("pair", ID_BITS)
     most = counts.groupBy(first_id.alias("a")).agg(F.max("count").alias("most"))
     best = (F.col("count") == F.col("most")).alias("best")
     judged = counts.withColumn("a", first_id).join(most, "a").select("pair", "count", best)
-    of_block = (
-        in_block.select("block", "place", "pair")
-        .join(judged, "pair")
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "count", "best"))).alias("judged"))
-        .select("block", F.col("judged.count").alias("count"), F.col("judged.best").alias("best"))
-    )
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                row = {name: batch.column(name)[k] for name in batch.schema.names}
-                numbers = np.frombuffer(row["counts"].as_py(), np.int64).reshape(-1, len(COUNTS))
-                text = np.repeat(np.arange(len(numbers)), np.frombuffer(row["links"].as_py(), np.int64))
-                n_best, count_sum = (np.zeros(len(numbers), np.int64) for _ in range(2))
-                if len(text):
-                    place = np.frombuffer(row["place"].as_py(), "<u4")
-                    times = np.frombuffer(row["times"].as_py(), "<u8").astype(np.int64)
-                    best, count = (row[c].values.to_numpy(zero_copy_only=False) for c in ("best", "count"))
-                    np.add.at(n_best, text, times * best[place])
-                    np.add.at(count_sum, text, times * count[place])
-                columns = {"doc_id": row["doc_id"].values}
-                columns |= {name: numbers[:, i] for i, name in enumerate(COUNTS)}
-                columns |= {"n_best": n_best, "count_sum": count_sum, "groups_sha256": row["digests"].values}
-                yield pa.RecordBatch.from_pydict(columns | {"groups": row["groups"].values})
+    of_block = in_block.select(F.col("block").alias("linked_in"), "pair").join(judged, "pair")
+
+    def score(documents: pa.Table, pairs: pa.Table) -> pa.Table:
+        """The documents of one block, with its pairs judged."""
+        order = np.argsort(pairs["pair"].to_numpy())
+        count, best = (pairs[name].to_numpy()[order] for name in ("count", "best"))
+        links = [np.frombuffer(zlib.decompress(x), LINK) for x in documents["links"].to_pylist()]
+        text = np.repeat(np.arange(len(links)), [len(x) for x in links])
+        link = np.concatenate(links)
+        place, times = link["place"], link["times"].astype(np.int64)
+        n_best, count_sum = (np.zeros(len(links), np.int64) for _ in range(2))
+        np.add.at(n_best, text, times * best[place])
+        np.add.at(count_sum, text, times * count[place])
+        columns = {name: documents[name] for name in ("doc_id", *COUNTS)}
+        columns |= {"n_best": n_best, "count_sum": count_sum}
+        return pa.table(columns | {name: documents[name] for name in ("groups_sha256", "groups")})
 
     found = (
-        blocks.drop("pairs", "documents")
-        .join(of_block, "block", "left")
-        .mapInArrow(
-            score,
-            f"doc_id {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
-            "groups_sha256 string, groups string",
+        blocks.where("pair is null")
+        .drop("pair", "documents")
+        .groupBy("block")
+        .cogroup(of_block.groupBy("linked_in"))
+        .applyInArrow(
+            score, f"doc_id {id_type}, {numbers}, n_best long, count_sum long, groups_sha256 string, groups string"
         )
     )
     return found if keep_groups else found.drop("groups")

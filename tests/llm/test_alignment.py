@@ -97,6 +97,19 @@ def test_matches_a_walk_by_hand(spark):
     assert found(spark, TEXTS) == dict(enumerate(by_hand(TEXTS)))
 
 
+def test_no_stored_row_grows_with_a_block(spark, monkeypatch):
+    stored = {}
+
+    def kept(df, name):
+        stored[name] = stage(df, name)
+        return stored[name]
+
+    stage = alignment.stage
+    monkeypatch.setattr(alignment, "stage", kept)
+    assert found(spark, TEXTS * 3) == dict(enumerate(by_hand(TEXTS * 3)))
+    assert stored["aligned-blocks"].where("doc_id is not null").count() == 3 * len(TEXTS)
+
+
 def test_texts_aligned_in_parts(monkeypatch):
     monkeypatch.setattr(alignment, "CHARS", 30)
     aligner = alignment.Aligner(alignment.byte_encoder(FILES[0]), alignment.piece_encoder(FILES[1]))
