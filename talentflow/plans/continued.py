@@ -50,9 +50,14 @@ class ContinuedLoad:
         files = feed_files.join(decided.select("upload_id"), "upload_id", "left_anti")
         if files.isEmpty():
             return base
+        # Read back from storage, the planner knows that the list is short and sends it to the lines,
+        # instead of gathering all lines of a file in one task.
+        files_dir = new_output_dir(self.spark, "new_files")
+        files.select(*feed_files.columns).write.parquet(files_dir)
+        files = self.spark.read.schema(feed_files.schema).parquet(files_dir)
         lines = feed_lines.join(files.select("file_id"), "file_id", "left_semi")
         stored = {name: self.tables.table(name, base) for name in ("departments", "jobs", "hired_employees")}
-        feeds = Feeds(self.spark, files.select(*feed_files.columns), lines.select(*feed_lines.columns))
+        feeds = Feeds(self.spark, files, lines.select(*feed_lines.columns))
         self.load = load = Load(self.spark, feeds, *stored.values())
         before = decided.agg(F.max("seq")).first()[0] or 0
         decisions = load.outcomes.withColumn("seq", F.col("seq") + before)

@@ -59,20 +59,18 @@ def _numbered(lines: DataFrame, part: str) -> DataFrame:
     """``part, line_no, raw``: lines numbered from 1 per ``part``, in order of ``file``, then of their place in it.
 
     The text reader splits each file into blocks read by separate tasks.
-    Within a task, ``monotonically_increasing_id`` follows file order, so
-    (block start, id) orders a file's lines; line numbers are then a running
-    count per block plus the line counts of the earlier blocks, so a large
-    file is numbered by many tasks.
+    Within a task, ``monotonically_increasing_id`` counts a block's lines one by
+    one, so a line's number is its distance from the block's first line plus the
+    line counts of the earlier blocks.  Only those few totals are ordered; the
+    lines themselves are neither sorted nor moved.
     """
-    w_local = Window.partitionBy(part, "file", "block").orderBy("pos")
-    local = lines.withColumn("n", F.row_number().over(w_local))
-    counts = local.groupBy(part, "file", "block").agg(F.max("n").alias("block_lines"))
+    blocks = lines.groupBy(part, "file", "block").agg(F.min("pos").alias("first"), F.count(F.lit(1)).alias("n"))
     w_blocks = Window.partitionBy(part).orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        part, "file", "block", F.coalesce(F.sum("block_lines").over(w_blocks), F.lit(0)).alias("offset")
+    offsets = blocks.select(
+        part, "file", "block", (F.coalesce(F.sum("n").over(w_blocks), F.lit(0)) - F.col("first") + 1).alias("offset")
     )
-    return local.join(offsets, [part, "file", "block"]).select(
-        part, (F.col("n") + F.col("offset")).cast("bigint").alias("line_no"), "raw"
+    return lines.join(F.broadcast(offsets), [part, "file", "block"]).select(
+        part, (F.col("pos") + F.col("offset")).cast("bigint").alias("line_no"), "raw"
     )
 
 

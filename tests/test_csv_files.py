@@ -2,12 +2,15 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
 
 from talentflow.operators import reports
+from talentflow.plans import continued
 from talentflow.plans.feeds import Feeds
 from talentflow.plans.load import Load
 from talentflow.schemas import JOBS_FEED
-from talentflow.sources.csv_files import csv_upload_tables, file_lines, read_feed_csv
+from talentflow.sources.csv_files import csv_upload, csv_upload_tables, file_lines, read_feed_csv
 from helpers import stored_tables
 
 
@@ -62,3 +65,26 @@ def test_line_numbers_over_many_blocks(spark, tmp_path):
     assert sorted((r["line_no"], bytes(r["raw"])) for r in lines) == [
         (i, b"%d,name %d" % (i, i)) for i in range(1, 5001)
     ]
+
+
+def test_lines_of_one_file_stay_spread(spark, tmp_path, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def look(spark, feeds, *stored):
+        raise Seen(feeds.lines.count(), feeds.lines.select(F.spark_partition_id()).distinct().count())
+
+    monkeypatch.setattr(continued, "Load", look)
+    (tmp_path / "hires.csv").write_text("".join(f"{i},name {i}\n" for i in range(5000)))
+    load = continued.ContinuedLoad(spark, str(tmp_path / "tables"))
+    load.start()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        with pytest.raises(Seen) as seen:
+            load.apply(
+                *csv_upload(spark, {"file_hired_employees": str(tmp_path / "hires.csv")}, 1, dt.datetime(2024, 1, 1))
+            )
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    lines, tasks = seen.value.args
+    assert lines == 5000 and tasks > 10
