@@ -1,8 +1,8 @@
 """What the uploads did to the hires over time, read from a finished load.
 
 Each upload that holds a hire is a step in that hire's history; the stored row is step 0.
-Only hires that an upload touches are looked at, and each step is compared with the one
-before it, so the work follows the uploads and not the stored table.
+Stored rows and steps are brought together by id once, and each step is compared with the
+one before it.  A hire has at most one step per upload.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentflow.functions.parsing import parse_readable_timestamp
-from talentflow.operators import cleaning, merge, prefix
+from talentflow.operators import cleaning, merge
 from talentflow.plans.load import HIRE_COLUMNS, Load
 from talentflow.plans.uploads import independent_refusals
 from talentflow.schemas import DEPARTMENTS_FEED, HIRES_FEED, JOBS_FEED
@@ -22,16 +22,20 @@ VALUES = HIRE_COLUMNS[1:]
 
 
 def hire_steps(load: Load) -> DataFrame:
-    """``id, seq, row, before``: every change of a touched hire's values, and its stored row as seq 0.
+    """``id, seq, row, before, last``: every stored row as seq 0, and every change of a hire's values.
 
-    ``before`` is null where the hire is new.
+    ``before`` is null where the hire is new; ``last`` is the hire's last upload, 0 without one.
     """
     touched = load.upload_hires.select("id", "seq", F.struct(*VALUES).alias("row"))
-    stored = load.hires.join(touched.select("id").distinct(), "id", "left_semi")
-    first = stored.select("id", F.lit(0).cast("bigint").alias("seq"), F.struct(*VALUES).alias("row"))
-    compared = prefix.previous_value(first.unionByName(touched), ["id"], "seq", "row", "before")
-    changed = ~F.col("before_found") | ~F.col("row").eqNullSafe(F.col("before"))
-    return compared.where(changed).select("id", "seq", "row", "before")
+    stored = load.hires.select("id", F.lit(0).cast("bigint").alias("seq"), F.struct(*VALUES).alias("row"))
+    of_hire = Window.partitionBy("id")
+    compared = (
+        stored.unionByName(touched)
+        .withColumn("before", F.lag("row").over(of_hire.orderBy("seq")))
+        .withColumn("last", F.max("seq").over(of_hire))
+    )
+    # Hires that no upload touches stay as they are.
+    return compared.where((F.col("last") == 0) | ~F.col("row").eqNullSafe(F.col("before")))
 
 
 def hire_history(load: Load) -> DataFrame:
@@ -40,23 +44,16 @@ def hire_history(load: Load) -> DataFrame:
     ``valid_to`` is null for the current version, and the current versions together are
     the loaded table.  Stored rows have no upload and no ``valid_from``.
     """
-    steps = load.saved("hire_steps", lambda: hire_steps(load))
     uploads = load.outcomes.select("seq", "upload_id", F.col("upload_at").alias("valid_from"))
     in_order = Window.partitionBy("id").orderBy("seq")
-    versions = (
-        steps.join(uploads, "seq", "left")
-        .withColumn("version", F.row_number().over(in_order).cast("bigint"))
+    version = F.when(F.col("last") == 0, 1).otherwise(F.row_number().over(in_order))
+    return (
+        hire_steps(load)
+        .join(uploads, "seq", "left")
+        .withColumn("version", version.cast("bigint"))
         .withColumn("valid_to", F.lead("valid_from").over(in_order))
         .select("id", "version", "row.*", "upload_id", "valid_from", "valid_to")
     )
-    none = {"upload_id": "bigint", "valid_from": "timestamp", "valid_to": "timestamp"}
-    untouched = load.hires.join(steps.select("id").distinct(), "id", "left_anti").select(
-        "id",
-        F.lit(1).cast("bigint").alias("version"),
-        *VALUES,
-        *[F.lit(None).cast(kind).alias(name) for name, kind in none.items()],
-    )
-    return versions.unionByName(untouched)
 
 
 def quarter_restatements(load: Load) -> DataFrame:
@@ -65,7 +62,7 @@ def quarter_restatements(load: Load) -> DataFrame:
     A hire that moves is removed from one place and added to another; other changes don't
     show.  Stored counts plus all added minus all removed are the counts after the load.
     """
-    steps = load.saved("hire_steps", lambda: hire_steps(load)).where("seq > 0")
+    steps = hire_steps(load).where("seq > 0")
 
     def place(row: str) -> Column:
         quarter = F.to_date(F.date_trunc("quarter", F.col(row)["hire_datetime"]))

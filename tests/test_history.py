@@ -168,3 +168,9 @@ def test_recovered_hires(load, tables, expect, monkeypatch):
     after, before = simulate(tables)["hires"], expect["hires"]
     want = {i: ("update" if i in before else "insert", *row) for i, row in after.items() if before.get(i) != row}
     assert want and {r.id: tuple(r)[1:] for r in history.recover_hires(load)[1].collect()} == want
+
+
+def test_history_reads_each_table_once(load):
+    plan = history.hire_history(load)._jdf.queryExecution().optimizedPlan().toString()
+    # The stored hires, what the uploads hold, and the uploads.
+    assert plan.count("Relation [") == 3
