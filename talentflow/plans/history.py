@@ -180,6 +180,30 @@ def sender_conflicts(load: Load) -> DataFrame:
     )
 
 
+def changed_between(now: Load, then: Load) -> DataFrame:
+    """``id, change`` and the new values of the hires that differ between two loads into the same stored tables.
+
+    ``change`` is 'delete', 'insert' or 'update'; a deleted hire's other columns are null.
+    The uploads' rows are compared first; a stored row counts only where one load has no other.
+    """
+    rows = [
+        load.latest_hires.select("id", F.struct(*VALUES).alias(name)) for load, name in ((now, "now"), (then, "then"))
+    ]
+    differ = ~F.col("now").eqNullSafe(F.col("then"))
+    alone = F.col("now").isNull() | F.col("then").isNull()
+    stored = then.hires.select(F.col("id").alias("stored_id"), F.struct(*VALUES).alias("stored"))
+    change = F.when(F.col("now").isNull(), "delete").when(F.col("then").isNull(), "insert").otherwise("update")
+    return (
+        rows[0]
+        .join(rows[1], "id", "full")
+        .where(differ)
+        .join(stored, alone & (F.col("id") == F.col("stored_id")), "left")
+        .select("id", *[F.coalesce(name, "stored").alias(name) for name in ("now", "then")])
+        .where(differ)
+        .select("id", change.alias("change"), "now.*")
+    )
+
+
 def withdraw_uploads(load: Load, withdrawn: DataFrame) -> tuple[Load, DataFrame]:
     """The load without the uploads ``withdrawn`` (``upload_id``), and the hires that differ from ``load``.
 
@@ -188,13 +212,7 @@ def withdraw_uploads(load: Load, withdrawn: DataFrame) -> tuple[Load, DataFrame]
     """
     rest = Load(load.spark, load.feeds.without(withdrawn), load.departments, load.jobs, load.hires)
     rest.run()
-    # Only hires that some upload holds can differ.
-    touched = load.upload_hires.select("id").union(rest.upload_hires.select("id")).distinct()
-    now, then = (t.hires_table.join(touched, "id", "left_semi") for t in (rest, load))
-    gone = then.join(now.select("id"), "id", "left_anti").select(
-        "id", F.lit("delete").alias("change"), *[F.lit(None).cast(then.schema[c].dataType).alias(c) for c in VALUES]
-    )
-    return rest, merge.differing(now, then, "id").unionByName(gone)
+    return rest, changed_between(rest, load)
 
 
 def recover_hires(

@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import os
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -170,6 +171,23 @@ def test_recovered_hires(load, tables, expect, monkeypatch):
     assert want and {r.id: tuple(r)[1:] for r in history.recover_hires(load)[1].collect()} == want
 
 
+def test_changes_are_found_without_the_loaded_tables(spark):
+    def hires(*rows):
+        at = dt.datetime(2021, 1, 1)
+        return spark.createDataFrame(
+            [(i, name, at, 1, None) for i, name in rows],
+            "id long, name string, hire_datetime timestamp_ntz, department_id long, job_id long",
+        )
+
+    stored = hires((1, "a"), (2, "b"), (3, "c"), (4, "d"))
+    then = SimpleNamespace(hires=stored, latest_hires=hires((1, "x"), (2, "b"), (5, "e"), (6, "f"), (7, "g")))
+    now = SimpleNamespace(hires=stored, latest_hires=hires((3, "y"), (6, "f"), (7, "h"), (8, "i"), (4, "d")))
+    found = {r["id"]: (r["change"], r["name"]) for r in history.changed_between(now, then).collect()}
+    assert found == {
+        1: ("update", "a"), 3: ("update", "y"), 5: ("delete", None), 7: ("update", "h"), 8: ("insert", "i")
+    }
+
+
 def test_history_reads_each_table_once(load):
     plan = history.hire_history(load)._jdf.queryExecution().optimizedPlan().toString()
     # The stored hires, what the uploads hold, and the uploads.
