@@ -102,7 +102,9 @@ def parse_readable_timestamp(text: Column) -> Column:
     local = parse_feed_timestamp(F.concat(part(1), F.lit("T"), part(2), F.lit("Z")))
     minutes = F.coalesce(part(4).try_cast("int"), F.lit(0)) * 60 + F.coalesce(part(5).try_cast("int"), F.lit(0))
     ahead = F.when(part(3) == "-", -minutes).otherwise(minutes)
-    return F.when(trimmed.rlike(_READABLE_PATTERN), F.timestamp_add("MINUTE", -ahead, local))
+    other = F.when(trimmed.rlike(_READABLE_PATTERN), F.timestamp_add("MINUTE", -ahead, local))
+    # Nearly all times have the feed's own form, which is cheaper to read.
+    return F.coalesce(parse_feed_timestamp(text), other)
 
 
 def coerce_timestamp(text: Column) -> Column:

@@ -73,12 +73,9 @@ class Feeds:
         )
 
     def reparsed(self, parse_time: Callable[[Column], Column]) -> "Feeds":
-        """The same feeds with another rule for hire times; files and dimensions stay as they are."""
-        hires = cleaning.hire_records(self.records, self.ok_files, keep_empty=True, parse_time=parse_time)
-        path = new_output_dir(self.spark, "reparsed_hires")
-        hires.write.mode("errorifexists").parquet(path)
-        staged = self.spark.read.parquet(path)
-        return Feeds.staged(self.spark, self.files, self.status, self._typed_dimensions, staged)
+        """The same feeds with another rule for hire times; only these are parsed again."""
+        hires = cleaning.with_hire_times(self._typed_hires, parse_time)
+        return Feeds.staged(self.spark, self.files, self.status, self._typed_dimensions, hires)
 
     def without(self, uploads: DataFrame) -> "Feeds":
         """The same feeds as if ``uploads`` (``upload_id``) had never arrived; nothing is parsed again."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentflow.functions.parsing import parse_readable_timestamp
-from talentflow.operators import cleaning, merge
+from talentflow.operators import cleaning
 from talentflow.plans.load import HIRE_COLUMNS, Load
 from talentflow.plans.uploads import independent_refusals
 from talentflow.schemas import DEPARTMENTS_FEED, HIRES_FEED, JOBS_FEED
@@ -227,7 +227,7 @@ def recover_hires(
     wider.saved("upload_outcomes", lambda: load.outcomes)
     wider.rejects
     wider.hires_table
-    return wider, merge.differing(wider.latest_hires, load.hires_table, "id")
+    return wider, changed_between(wider, load)
 
 
 def hire_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 import brute
 from talentflow.plans import history
+from talentflow.plans.feeds import Feeds
 from talentflow.plans.load import Load
 from test_load_brute import _read
 
@@ -188,6 +189,16 @@ def test_changes_are_found_without_the_loaded_tables(spark):
     }
 
 
+def test_times_are_read_again_without_the_lines(spark):
+    typed = spark.createDataFrame(
+        [(1, None, "2021-01-02 03:04:05", 1, 1, "hire_datetime"), (2, None, "soon", 1, 1, "hire_datetime")],
+        "id long, hire_datetime timestamp_ntz, datetime_text string, department_id long, job_id long, reject_reason string",
+    )
+    feeds = Feeds.staged(spark, None, None, None, typed).reparsed(history.parse_readable_timestamp)
+    found = [(r["id"], r["hire_datetime"], r["reject_reason"]) for r in feeds.typed_hires().orderBy("id").collect()]
+    assert found == [(1, dt.datetime(2021, 1, 2, 3, 4, 5), None), (2, None, "hire_datetime")]
+
+
 def test_history_reads_each_table_once(load):
     plan = history.hire_history(load)._jdf.queryExecution().optimizedPlan().toString()
     # The stored hires, what the uploads hold, and the uploads.
